@@ -152,12 +152,15 @@ def resumable_client_totals(spark: SparkSession, source_folder: str, work_dir: s
     return jobs.latest_per_key(changes, ["client_id"], ["total"])
 
 
+_PANES_DDL = "symbol string, pane_start timestamp, volume bigint, orders bigint"
+
+
 def _order_time_windows(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
     work = work_dir or scratch_path(spark, "symbol-volume")
     stream = jobs.pane_volumes(jobs.drop_redeliveries(_valid_stream(spark, data_dir)), "order_time")
     jobs.run_stream(stream, jobs.ChangelogSink(f"{work}/panes"), f"{work}/checkpoint")
-    changes = jobs.read_changelog(spark, f"{work}/panes", "symbol string, pane_start timestamp, volume bigint")
-    return jobs.windows_from_panes(jobs.latest_per_key(changes, ["symbol", "pane_start"], ["volume"]))
+    changes = jobs.read_changelog(spark, f"{work}/panes", _PANES_DDL)
+    return jobs.windows_from_panes(jobs.latest_per_key(changes, ["symbol", "pane_start"], ["volume", "orders"]))
 
 
 def sliding_symbol_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -192,8 +195,9 @@ def sliding_symbol_volume_by_arrival(spark: SparkSession, data_dir: str,
     sink = jobs.ChangelogSink(f"{work}/panes",
                               lambda b: jobs.pane_volumes(jobs.fresh_orders(b), "arrived_at"))
     jobs.run_stream(jobs.first_deliveries(_valid_stream(spark, data_dir)), sink, f"{work}/checkpoint")
-    changes = jobs.read_changelog(spark, f"{work}/panes", "symbol string, pane_start timestamp, volume bigint")
-    panes = changes.groupBy("symbol", "pane_start").agg(F.sum("volume").alias("volume"))
+    changes = jobs.read_changelog(spark, f"{work}/panes", _PANES_DDL)
+    panes = changes.groupBy("symbol", "pane_start").agg(F.sum("volume").alias("volume"),
+                                                        F.sum("orders").alias("orders"))
     return jobs.windows_from_panes(panes)
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,29 +79,78 @@ def floor_time(col: Column, seconds: int) -> Column:
 
 
 def pane_volumes(orders: DataFrame, time_col: str, pane_seconds: int = PANE_SECONDS) -> DataFrame:
-    """Shares per symbol and pane of ``time_col``, as a streaming-friendly aggregation."""
+    """Shares and orders per symbol and pane of ``time_col`` (a streaming-friendly aggregation)."""
     return (orders.groupBy(F.window(time_col, f"{pane_seconds} seconds").alias("_pane"), "symbol")
-            .agg(F.sum("amount").alias("volume"))
-            .select("symbol", F.col("_pane.start").alias("pane_start"), "volume"))
+            .agg(F.sum("amount").alias("volume"), F.count(F.lit(1)).alias("orders"))
+            .select("symbol", F.col("_pane.start").alias("pane_start"), "volume", "orders"))
+
+
+def _pane_slots(panes: DataFrame, slide_us: int) -> DataFrame:
+    slot = F.floor(F.unix_micros("pane_start") / F.lit(slide_us)).cast("bigint")
+    return panes.select("symbol", slot.alias("slot"), "volume", "orders")
+
+
+def _windows_by_expansion(p: DataFrame, n: int) -> DataFrame:
+    """Reference method: each pane added to the n windows holding it, summed per end."""
+    ends = p.select("symbol", "volume", "orders",
+                    F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + n)).alias("_end"))
+    return ends.groupBy("symbol", "_end").agg(F.sum("volume").alias("_v"), F.sum("orders").alias("_c"))
+
+
+def _windows_by_sweep(p: DataFrame, n: int) -> DataFrame:
+    """Sweep line: a pane at slot s adds its volume from end slot s + 1 and removes it at s + n + 1.
+
+    Between consecutive event slots the window sums are constant, so each
+    constant segment is expanded straight into output rows.  Running sums are
+    taken per (symbol, bucket of n slots), at most 2n + 1 event slots per
+    group however many orders arrive; what earlier buckets leave active is
+    carried in by a running sum over each symbol's buckets (one row per bucket).
+    """
+    plus = p.select("symbol", (F.col("slot") + 1).alias("t"), F.col("volume").alias("dv"),
+                    F.col("orders").alias("dc"))
+    minus = p.select("symbol", (F.col("slot") + n + 1).alias("t"), (-F.col("volume")).alias("dv"),
+                     (-F.col("orders")).alias("dc"))
+    events = plus.unionByName(minus).withColumn("b", F.floor(F.col("t") / n))
+    per_bucket = events.groupBy("symbol", "b").agg(F.sum("dv").alias("bv"), F.sum("dc").alias("bc"))
+    earlier = Window.partitionBy("symbol").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select("symbol", "b", F.coalesce(F.sum("bv").over(earlier), F.lit(0)).alias("cv"),
+                              F.coalesce(F.sum("bc").over(earlier), F.lit(0)).alias("cc"))
+    starts = carry.select("symbol", (F.col("b") * n).alias("t"), F.lit(0).cast("bigint").alias("dv"),
+                          F.lit(0).cast("bigint").alias("dc"), "b")
+    points = (events.unionByName(starts).groupBy("symbol", "b", "t")
+              .agg(F.sum("dv").alias("dv"), F.sum("dc").alias("dc")))
+    order = Window.partitionBy("symbol", "b").orderBy("t")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    run = points.join(carry, ["symbol", "b"]).select(
+        "symbol", "t",
+        (F.col("cv") + F.sum("dv").over(upto)).alias("_v"),
+        (F.col("cc") + F.sum("dc").over(upto)).alias("_c"),
+        F.coalesce(F.lead("t").over(order), (F.col("b") + 1) * n).alias("_next"))
+    live = run.where(F.col("_c") > 0)
+    return live.select("symbol", "_v", "_c", F.explode(F.sequence("t", F.col("_next") - 1)).alias("_end"))
 
 
 def windows_from_panes(panes: DataFrame, length_seconds: int = WINDOW_SECONDS,
-                       slide_seconds: int = PANE_SECONDS) -> DataFrame:
+                       slide_seconds: int = PANE_SECONDS, method: str = "sweep") -> DataFrame:
     """Sliding-window volumes [end - length, end) for every end on the slide grid.
 
-    A pane starting at p lies in the windows ending at p + slide ... p + length;
-    each pane is expanded to those ends and summed per (symbol, end), so the
-    aggregation keys spread a busy symbol over many tasks.  Only windows that
-    hold at least one order appear.
+    ``panes`` holds (symbol, pane_start, volume, orders) with slide-sized
+    panes.  Only windows holding at least one order appear.  ``sweep`` (the
+    default) does work in proportion to panes plus output rows; ``expand``
+    adds each pane to all n = length / slide windows holding it (n x panes
+    rows before aggregation) and serves as a simple reference.
     """
-    first = F.col("pane_start") + F.make_interval(secs=F.lit(slide_seconds))
-    last = F.col("pane_start") + F.make_interval(secs=F.lit(length_seconds))
-    step = F.make_interval(secs=F.lit(slide_seconds))
-    ends = panes.select("symbol", "volume",
-                        F.explode(F.sequence(first, last, step)).alias("window_end"))
-    return (ends.groupBy("symbol", "window_end").agg(F.sum("volume").alias("volume"))
-            .select("symbol", (F.col("window_end") - F.make_interval(secs=F.lit(length_seconds)))
-                    .alias("window_start"), "window_end", F.col("volume").cast("bigint")))
+    if length_seconds % slide_seconds:
+        raise ValueError("the window length must be a multiple of the slide")
+    n = length_seconds // slide_seconds
+    slide_us = slide_seconds * 1_000_000
+    p = _pane_slots(panes, slide_us)
+    build = {"expand": _windows_by_expansion, "sweep": _windows_by_sweep}[method]
+    sums = build(p, n)
+    end = F.timestamp_micros(F.col("_end") * F.lit(slide_us))
+    return (sums.where(F.col("_c") > 0)
+            .select("symbol", (end - F.make_interval(secs=F.lit(length_seconds))).alias("window_start"),
+                    end.alias("window_end"), F.col("_v").cast("bigint").alias("volume")))
 
 
 class ChangelogSink:

@@ -75,3 +75,13 @@ def test_hourly_window_membership(spark):
 def test_console_preview_reports_batches(spark, sf0001):
     df = trading.order_console_preview(spark, sf0001)
     assert df.agg(F.sum("input_rows")).first()[0] > 0
+
+
+def test_window_methods_agree(spark, odd):
+    from quarry.streaming.jobs import pane_volumes, windows_from_panes
+    orders = trading.parsed_orders(spark, odd)
+    panes = pane_volumes(orders, "order_time").persist()
+    a = Counter(spark_rows(windows_from_panes(panes, method="expand")))
+    b = Counter(spark_rows(windows_from_panes(panes, method="sweep")))
+    assert a == b and len(a) > 0
+    panes.unpersist()
