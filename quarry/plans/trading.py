@@ -218,13 +218,13 @@ WHERE rank <= 5
 
 
 def run_dashboard(spark: SparkSession, feed: DataFrame, work_dir: str, publish=None,
-                  processing_time: str | None = None) -> TradingDashboard:
+                  processing_time: str | None = None, k: int = 5) -> TradingDashboard:
     """Start the dashboard and the quarantine of rejected lines on one feed stream."""
     parsed = parse_orders(feed)
     rejects = (rejected_lines(parsed).writeStream.format("parquet")
                .option("path", f"{work_dir}/rejected")
                .option("checkpointLocation", f"{work_dir}/checkpoint-rejected"))
-    dashboard = TradingDashboard(f"{work_dir}/state", f"{work_dir}/metrics", publish=publish)
+    dashboard = TradingDashboard(f"{work_dir}/state", f"{work_dir}/metrics", k=k, publish=publish)
     if processing_time:
         rejects.trigger(processingTime=processing_time).start()
     else:

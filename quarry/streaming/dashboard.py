@@ -118,14 +118,18 @@ class TradingDashboard:
         finally:
             fresh.unpersist()
 
-    def latest_metrics(self, spark: SparkSession) -> DataFrame:
-        """The metrics of the most recent batch."""
+    def all_metrics(self, spark: SparkSession) -> DataFrame:
+        """Every published batch: (batch_id, metric, items)."""
         try:
-            all_batches = spark.read.option("basePath", self.metrics_dir).parquet(
-                f"{self.metrics_dir}/batch_id=*")
+            return spark.read.option("basePath", self.metrics_dir).parquet(
+                f"{self.metrics_dir}/batch_id=*").select("batch_id", "metric", "items")
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err):
-                return spark.createDataFrame([], METRIC_DDL)
+                return spark.createDataFrame([], f"batch_id int, {METRIC_DDL}")
             raise
+
+    def latest_metrics(self, spark: SparkSession) -> DataFrame:
+        """The metrics of the most recent batch."""
+        all_batches = self.all_metrics(spark)
         last = all_batches.agg(F.max("batch_id")).first()[0]
         return all_batches.where(F.col("batch_id") == F.lit(last)).select("metric", "items")
