@@ -147,3 +147,30 @@ def activity_json_roundtrip(spark: SparkSession, data_dir: str,
 
 
 ACTIVITY_JSON_ROUNDTRIP_SQL = "SELECT * FROM activity_log"
+
+
+def member_commit_counts(spark: SparkSession, data_dir: str, event_type: str = "PushEvent") -> DataFrame:
+    """Per listed member: distinct push events and the commits they carry.
+
+    The commit count of an event is the length of the ``commits`` array in its
+    JSON payload (0 when absent); copies of one event count once.
+    """
+    events = ops.events_of_type(tables.load(spark, data_dir, "activity_log"), event_type)
+    commits = F.coalesce(F.json_array_length(F.get_json_object("payload", "$.commits")), F.lit(0))
+    per_event = (events.where(ops.login_col().isNotNull())
+                 .groupBy(ops.login_col().alias("login"), "event_id")
+                 .agg(F.max(commits).alias("commits")))
+    per_login = per_event.groupBy("login").agg(F.count(F.lit(1)).alias("pushes"),
+                                               F.sum("commits").cast("bigint").alias("commits"))
+    return per_login.join(_members(spark, data_dir), "login", "left_semi")
+
+
+MEMBER_COMMIT_COUNTS_SQL = f"""
+SELECT login, count(*) AS pushes, CAST(sum(commits) AS BIGINT) AS commits
+FROM (SELECT actor.login AS login, event_id,
+             max(coalesce(json_array_length(payload, '$.commits'), 0)) AS commits
+      FROM activity_log WHERE type = 'PushEvent' AND actor.login IS NOT NULL
+      GROUP BY actor.login, event_id)
+WHERE login IN ({MEMBERS_SQL})
+GROUP BY login
+"""

@@ -361,3 +361,33 @@ def tag_count_udf(spark: SparkSession, data_dir: str, name: str = "count_tags")
     fn = register_udf(spark, name, count_escaped_tags, T.IntegerType())
     return forum.questions(_posts(spark, data_dir)).select("id", "tags", fn("tags").alias("tag_count"))
 
+
+
+# Vote types counted in their own column, in id order: 1 accepted, 2 up, 3 down, 5 favourite.
+VOTE_TYPE_COLUMNS = {1: "accepted", 2: "up", 3: "down", 5: "favourite"}
+
+
+def votes_by_type_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per voted post: distinct votes of each common type and of all other types.
+
+    Copies of a vote share its id and count once.  The pivot values are a
+    fixed list, so no extra pass is needed to find them.
+    """
+    votes = tables.load(spark, data_dir, "votes").select("id", "post_id", "vote_type_id").distinct()
+    kind = F.coalesce(*[F.when(F.col("vote_type_id") == t, F.lit(name))
+                        for t, name in VOTE_TYPE_COLUMNS.items()], F.lit("other"))
+    names = [*VOTE_TYPE_COLUMNS.values(), "other"]
+    counts = votes.withColumn("kind", kind).groupBy("post_id").pivot("kind", names).agg(F.count(F.lit(1)))
+    return counts.select("post_id", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+
+
+VOTES_BY_TYPE_PER_POST_SQL = """
+SELECT post_id,
+       count(*) FILTER (WHERE vote_type_id = 1) AS accepted,
+       count(*) FILTER (WHERE vote_type_id = 2) AS up,
+       count(*) FILTER (WHERE vote_type_id = 3) AS down,
+       count(*) FILTER (WHERE vote_type_id = 5) AS favourite,
+       count(*) FILTER (WHERE vote_type_id NOT IN (1, 2, 3, 5)) AS other
+FROM (SELECT DISTINCT id, post_id, vote_type_id FROM votes)
+GROUP BY post_id
+"""

@@ -305,3 +305,20 @@ def data_files(path: str) -> list[str]:
 
 
 PURCHASES_SQL = "SELECT * FROM purchases"
+
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction date: rows, units, revenue (returns subtract) and return rows."""
+    return (_purchases(spark, data_dir).groupBy("txn_date")
+            .agg(F.count(F.lit(1)).alias("txns"),
+                 F.sum(F.col("quantity").cast("bigint")).alias("units"),
+                 F.sum("amount").alias("revenue"),
+                 F.count_if(F.col("quantity") < 0).alias("returns"))
+            .orderBy("txn_date"))
+
+
+DAILY_SALES_SQL = """
+SELECT txn_date, count(*) AS txns, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS revenue, count(*) FILTER (WHERE quantity < 0) AS returns
+FROM purchases GROUP BY txn_date ORDER BY txn_date
+"""

@@ -16,7 +16,7 @@ from quarry.operators.relational import top_k, top_k_per_group
 from quarry.session import scratch_path
 from quarry.streaming import jobs
 from quarry.streaming.dashboard import TradingDashboard, metric_payload
-from quarry.streaming.orders import parse_orders, rejected_lines, valid_orders, first_arrivals
+from quarry.streaming.orders import first_arrivals, parse_orders, rejected_lines, traded_value, valid_orders
 from quarry.streaming.sources import stream_table_files
 
 FEED = "order_feed"
@@ -281,3 +281,21 @@ def order_console_preview(spark: SparkSession, data_dir: str, n: int = 10,
     query.awaitTermination()
     progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
     return spark.createDataFrame(progress, "batch_id bigint, input_rows bigint")
+
+
+def hourly_traded_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order-time hour and side: orders, shares and traded value of distinct valid orders."""
+    orders = parsed_orders(spark, data_dir)
+    return (orders.groupBy(F.date_trunc("hour", "order_time").alias("hour"),
+                           F.when(F.col("buy"), "BUY").otherwise("SELL").alias("side"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum(F.col("amount").cast("bigint")).alias("shares"),
+                 F.sum(traded_value()).cast("decimal(38,2)").alias("value")))
+
+
+HOURLY_TRADED_VALUE_SQL = f"""
+SELECT date_trunc('hour', order_time) AS hour, CASE WHEN buy THEN 'BUY' ELSE 'SELL' END AS side,
+       count(*) AS orders, CAST(sum(amount) AS BIGINT) AS shares,
+       CAST(sum(amount * price) AS DECIMAL(38,2)) AS value
+FROM ({PARSED_ORDERS_SQL}) GROUP BY ALL
+"""
