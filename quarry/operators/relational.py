@@ -32,6 +32,20 @@ def count_rows(df: DataFrame, condition: Column | None = None) -> DataFrame:
     return df.agg(*aggs)
 
 
+def aggregate_by_key(df: DataFrame, keys: Sequence[str],
+                     spec: Sequence[Column] | dict[str, str]) -> DataFrame:
+    """Group by ``keys`` and aggregate, given column expressions or a column-to-function map.
+
+    With a map such as ``{"score": "max"}`` the result column is named
+    ``max_score``.  NULL keys form their own group.
+    """
+    if isinstance(spec, dict):
+        exprs = [getattr(F, fn)(F.col(c)).alias(f"{fn}_{c}") for c, fn in spec.items()]
+    else:
+        exprs = list(spec)
+    return df.groupBy(*keys).agg(*exprs)
+
+
 def grouping_counts(df: DataFrame, keys: Sequence[str], kind: str,
                     count_col: str = "count") -> DataFrame:
     """Row counts over a rollup or cube of ``keys`` with a ``grouping_id`` column.
@@ -89,7 +103,8 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str], order: Seq
     (group, order) so a hot group spans many partitions, each partition numbers
     its rows locally, and a small per-(partition, group) table of row counts
     supplies each partition's offset inside the group.  NULL group keys form
-    their own group.
+    their own group.  ``order`` should be a total order inside each group;
+    rows that tie on it receive their positions in no particular order.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import glob
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -299,11 +296,6 @@ def purchases_compacted_write(spark: SparkSession, data_dir: str, n_files: int =
     return spark.read.parquet(path)
 
 
-def data_files(path: str) -> list[str]:
-    """Data files (not markers) in a local output folder."""
-    return [p for p in glob.glob(os.path.join(path, "*")) if os.path.basename(p).startswith("part-")]
-
-
 PURCHASES_SQL = "SELECT * FROM purchases"
 
 

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from quarry.plans import activity
 from tests.oracle import assert_same_rows, spark_rows
 

@@ -1,4 +1,5 @@
-from collections import Counter
+import glob
+import os
 from decimal import Decimal
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import retail as ops
 from quarry.plans import retail
-from tests.oracle import assert_same_rows, duck_rows, spark_rows
+from tests.oracle import assert_same_rows
 
 CASES = [
     ("promotion_run", False), ("promotion_export_lines", False), ("most_frequent_customer", True),
@@ -37,7 +38,8 @@ def test_approx_distinct_within_bound(spark, odd, sf001):
 def test_compacted_write_file_count(spark, odd, tmp_path):
     target = str(tmp_path / "out")
     assert retail.purchases_compacted_write(spark, odd, n_files=5, output_path=target).count() > 0
-    assert len(retail.data_files(target)) == 5
+    data_files = [p for p in glob.glob(os.path.join(target, "*")) if os.path.basename(p).startswith("part-")]
+    assert len(data_files) == 5
 
 
 def _txns(spark, rows):

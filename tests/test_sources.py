@@ -87,3 +87,11 @@ def test_kafka_options():
     opts = kafka_reader_options("b:9092", "orders", max_offsets_per_trigger=10000)
     assert opts["subscribe"] == "orders" and opts["startingOffsets"] == "earliest"
     assert opts["maxOffsetsPerTrigger"] == "10000"
+
+
+def test_aggregate_by_key_both_spellings(spark):
+    from quarry.operators.relational import aggregate_by_key
+    df = spark.createDataFrame([(1, 3), (1, 5), (None, 2)], "k int, score int")
+    by_map = {r["k"]: r["max_score"] for r in aggregate_by_key(df, ["k"], {"score": "max"}).collect()}
+    by_expr = {r["k"]: r["best"] for r in aggregate_by_key(df, ["k"], [F.max("score").alias("best")]).collect()}
+    assert by_map == by_expr == {1: 5, None: 2}
