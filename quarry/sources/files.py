@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import split_literal, strip_space
+from quarry.session import configure
 
 # Microsecond timestamps survive a JSON or CSV round trip only with a
 # six-digit fraction; Spark's default text format keeps milliseconds.
@@ -23,6 +24,7 @@ WRITABLE_FORMATS = ("json", "csv", "parquet", "orc")
 
 def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read line-delimited JSON; the nested schema is declared or inferred."""
+    configure(spark)
     reader = spark.read.option("timestampFormat", MICROS_TIMESTAMP_FORMAT)
     if schema is not None:
         reader = reader.schema(schema)
@@ -32,6 +34,7 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None
 def scan_csv(spark: SparkSession, path: str, sep: str = ",",
              schema: T.StructType | None = None) -> DataFrame:
     """Read CSV with a header; types are inferred unless a schema is given."""
+    configure(spark)
     reader = (spark.read.option("header", True).option("sep", sep)
               .option("multiLine", True).option("timestampFormat", MICROS_TIMESTAMP_FORMAT))
     if schema is None:

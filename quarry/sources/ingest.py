@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.parse import strict_timestamp, whole_number
+from quarry.session import configure
 from quarry.sources.files import split_fields
 
 _INTEGRAL = {T.IntegerType: "int", T.LongType: "bigint", T.ShortType: "smallint",
@@ -51,6 +52,7 @@ def type_fields(fields: DataFrame, schema: T.StructType,
 def ingest_lenient(spark: SparkSession, path: str, sep: str, schema: T.StructType,
                    required: Sequence[str] = ()) -> DataFrame:
     """Read headerless delimited text and type it with :func:`type_fields`."""
+    configure(spark)
     lines = spark.read.text(path).withColumnRenamed("value", "line")
     return type_fields(split_fields(lines, sep, schema.fieldNames()), schema, required)
 
@@ -66,6 +68,7 @@ def ingest_strict(spark: SparkSession, path: str, sep: str, schema: T.StructType
     FAILFAST rejects values that do not parse; file sources ignore
     ``nullable=False``, so empty fields are caught by :func:`require_all`.
     """
+    configure(spark)
     df = (spark.read.schema(schema).option("sep", sep).option("quote", "")
           .option("mode", "FAILFAST").option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
           .csv(path))

@@ -52,7 +52,9 @@ def first_deliveries(valid: DataFrame) -> DataFrame:
 
     Each batch emits (update mode) every order id it touched, with the batch
     time of the order's first and latest sighting; :func:`fresh_orders` keeps
-    those first seen in the current batch.
+    those first seen in the current batch.  The batch time is the
+    micro-batch's own timestamp, kept in the checkpoint, so a replayed batch
+    sees the same value and later batches see later ones.
     """
     stamped = valid.withColumn("_batch_time", F.current_timestamp())
     first = F.min(F.struct("arrived_at", *[c for c in ORDER_COLUMNS if c != "order_id"]))

@@ -85,3 +85,19 @@ def test_window_methods_agree(spark, odd):
     b = Counter(spark_rows(windows_from_panes(panes, method="sweep")))
     assert a == b and len(a) > 0
     panes.unpersist()
+
+
+def test_stream_parsing_ignores_session_zone(spark, odd):
+    from quarry.plans import trading as t
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = t.running_client_totals(spark, odd)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(df, odd, t.RUNNING_CLIENT_TOTALS_SQL)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = t.sliding_symbol_volume(spark, odd).agg(F.min("window_end")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows is not None
