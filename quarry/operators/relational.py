@@ -128,21 +128,33 @@ def previous_and_next(df: DataFrame, group_cols: Sequence[str], order: Sequence[
                       value_col: str, prev_col: str, next_col: str) -> DataFrame:
     """Value of the row just before and just after each row inside its group.
 
-    NULL at either end.  Built on :func:`positions_within_groups` and an
-    equi-join on (group, position + 1), so no group has to fit in one task.
+    NULL at either end.  After :func:`positions_within_groups`, every row
+    sends three messages keyed by (group, position): itself, its value as the
+    "previous" of position + 1 and as the "next" of position - 1.  One
+    aggregation on those unique keys gathers each row with its neighbours, so
+    no group has to fit in one task and no self-join is needed.
     """
     pos = positions_within_groups(df, group_cols, order, "_pos")
-    nxt = pos.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols],
-                     (F.col("_pos") - 1).alias("_npos"), F.col(value_col).alias(next_col))
-    prv = pos.select(*[F.col(g).alias(f"_h_{g}") for g in group_cols],
-                     (F.col("_pos") + 1).alias("_ppos"), F.col(value_col).alias(prev_col))
-    on_next = reduce(lambda a, b: a & b, [pos[g].eqNullSafe(nxt[f"_g_{g}"]) for g in group_cols]
-                     ) & (pos["_pos"] == nxt["_npos"])
-    out = pos.join(nxt, on_next, "left")
-    on_prev = reduce(lambda a, b: a & b, [out[g].eqNullSafe(prv[f"_h_{g}"]) for g in group_cols]
-                     ) & (out["_pos"] == prv["_ppos"])
-    out = out.join(prv, on_prev, "left")
-    return out.select(*df.columns, prev_col, next_col)
+    row_type = pos.select(F.struct(*df.columns)).schema[0].dataType
+    value_type = df.schema[value_col].dataType
+
+    def message(offset: int, self_row: Column | None, prev: Column | None, nxt: Column | None) -> Column:
+        return F.struct((F.col("_pos") + offset).alias("p"),
+                        (self_row if self_row is not None else F.lit(None).cast(row_type)).alias("row"),
+                        (prev if prev is not None else F.lit(None).cast(value_type)).alias("prev"),
+                        (nxt if nxt is not None else F.lit(None).cast(value_type)).alias("next"))
+
+    value = F.col(value_col)
+    messages = pos.select(*group_cols, F.explode(F.array(
+        message(0, F.struct(*df.columns), None, None),
+        message(1, None, value, None),
+        message(-1, None, None, value))).alias("_m"))
+    gathered = messages.groupBy(*[F.col(g) for g in group_cols], F.col("_m.p").alias("_p")).agg(
+        F.first("_m.row", ignorenulls=True).alias("_row"),
+        F.first("_m.prev", ignorenulls=True).alias(prev_col),
+        F.first("_m.next", ignorenulls=True).alias(next_col))
+    return gathered.where(F.col("_row").isNotNull()).select(
+        *[F.col(f"_row.{c}").alias(c) for c in df.columns], prev_col, next_col)
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
@@ -191,16 +203,17 @@ def zip_padded(left: DataFrame, right: DataFrame, group_cols: Sequence[str],
 
     The shorter side is padded with the fill text; the pair is the two values
     joined by ``sep``.  One row per group and position up to the longer side.
+    Both sides are numbered with :func:`positions_within_groups` and gathered
+    by one aggregation on (group, position), which also keeps NULL groups.
     """
     lp = positions_within_groups(left, group_cols, left_order, "position")
     rp = positions_within_groups(right, group_cols, right_order, "position")
-    l = lp.select(*group_cols, "position", F.col(left_value).cast("string").alias("_l"))
-    r = rp.select(*[F.col(g).alias(f"_r_{g}") for g in group_cols], F.col("position").alias("_rpos"),
-                  F.col(right_value).cast("string").alias("_r"))
-    cond = reduce(lambda a, b: a & b, [l[g].eqNullSafe(r[f"_r_{g}"]) for g in group_cols]
-                  ) & (l["position"] == r["_rpos"])
-    joined = l.join(r, cond, "full")
-    keys = [F.coalesce(F.col(g), F.col(f"_r_{g}")).alias(g) for g in group_cols]
-    return joined.select(*keys, F.coalesce("position", "_rpos").alias("position"),
-                         F.concat_ws(sep, F.coalesce("_l", F.lit(left_fill)),
-                                     F.coalesce("_r", F.lit(right_fill))).alias(out))
+    sides = (lp.select(*group_cols, "position", F.col(left_value).cast("string").alias("_l"),
+                       F.lit(None).cast("string").alias("_r"))
+             .unionByName(rp.select(*group_cols, "position", F.lit(None).cast("string").alias("_l"),
+                                    F.col(right_value).cast("string").alias("_r"))))
+    gathered = sides.groupBy(*group_cols, "position").agg(F.first("_l", ignorenulls=True).alias("_l"),
+                                                         F.first("_r", ignorenulls=True).alias("_r"))
+    return gathered.select(*group_cols, "position",
+                           F.concat_ws(sep, F.coalesce("_l", F.lit(left_fill)),
+                                       F.coalesce("_r", F.lit(right_fill))).alias(out))
