@@ -93,7 +93,7 @@ def _pane_slots(panes: DataFrame, slide_us: int) -> DataFrame:
 
 
 def _windows_by_expansion(p: DataFrame, n: int) -> DataFrame:
-    """Reference method: each pane added to the n windows holding it, summed per end."""
+    """Direct method: each pane added to the n windows holding it, summed per end."""
     ends = p.select("symbol", "volume", "orders",
                     F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + n)).alias("_end"))
     return ends.groupBy("symbol", "_end").agg(F.sum("volume").alias("_v"), F.sum("orders").alias("_c"))
@@ -140,7 +140,7 @@ def windows_from_panes(panes: DataFrame, length_seconds: int = WINDOW_SECONDS,
     panes.  Only windows holding at least one order appear.  ``sweep`` (the
     default) does work in proportion to panes plus output rows; ``expand``
     adds each pane to all n = length / slide windows holding it (n x panes
-    rows before aggregation) and serves as a simple reference.
+    rows before aggregation) and serves as a simple cross-check.
     """
     if length_seconds % slide_seconds:
         raise ValueError("the window length must be a multiple of the slide")
