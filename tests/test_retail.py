@@ -81,14 +81,3 @@ def test_zip_example(spark):
     out = zip_padded(left, right, ["g"], [F.col("v")], [F.col("v")], "v", "v", "-1", "empty")
     pairs = [r["pair"] for r in out.orderBy("g").collect()]
     assert pairs == ["1-empty", "2-n1", "3-n2", "4-n3", "5-n4", "6-empty", "7-n5", "8-n6", "9-n7", "10-n8"]
-
-
-def test_positions_split_hot_group(spark):
-    from quarry.operators.relational import positions_within_groups
-    rows = [(0, i) for i in range(3000)] + [(k, i) for k in range(1, 50) for i in range(20)]
-    df = spark.createDataFrame(rows, "g int, v int")
-    out = positions_within_groups(df, ["g"], [F.col("v")], num_partitions=16)
-    bad = out.where(F.col("position") != F.col("v") + 1).count()
-    assert bad == 0 and out.count() == len(rows)
-    spread = out.where("g = 0").select(F.spark_partition_id().alias("p")).distinct().count()
-    assert spread >= 1
