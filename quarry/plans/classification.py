@@ -71,15 +71,18 @@ def _built_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of a fixed logistic score of f01 - f02 against the label."""
     return ml.accuracy(_built_scores(spark, data_dir))
 
 
 def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the precision-recall curve of the fixed logistic score."""
     value = ml.area_under_pr(_built_scores(spark, data_dir))
     return spark.createDataFrame([(value,)], "area_under_pr double")
 
 
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve of the fixed logistic score."""
     value = ml.area_under_roc(_built_scores(spark, data_dir))
     return spark.createDataFrame([(value,)], "area_under_roc double")
 

@@ -107,6 +107,7 @@ POSTS_SQL = "SELECT * FROM posts"
 
 
 def post_id_body(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's id and body, the body still escaped."""
     return _posts(spark, data_dir).select("id", "body")
 
 
@@ -123,6 +124,7 @@ POSTS_CONTAINING_WORD_SQL = "SELECT count(*) AS posts FROM posts WHERE contains(
 
 
 def unanswered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions (post type 1) with no accepted answer id."""
     return forum.unanswered_questions(_posts(spark, data_dir))
 
 
@@ -130,6 +132,7 @@ UNANSWERED_QUESTIONS_SQL = "SELECT * FROM posts WHERE post_type_id = 1 AND accep
 
 
 def owner_range_posts(spark: SparkSession, data_dir: str, lo: int = 13, hi: int = 15) -> DataFrame:
+    """Posts whose owner id lies between lo and hi, both included."""
     return _posts(spark, data_dir).where(F.col("owner_user_id").between(lo, hi))
 
 
@@ -137,6 +140,7 @@ OWNER_RANGE_POSTS_SQL = "SELECT * FROM posts WHERE owner_user_id BETWEEN 13 AND
 
 
 def view_score_ratio(spark: SparkSession, data_dir: str, threshold: float = 35) -> DataFrame:
+    """Questions whose views per score point are below a threshold, highest ratio first."""
     return forum.view_score_ratio(_posts(spark, data_dir), threshold)
 
 
@@ -149,6 +153,7 @@ WHERE ratio < 35 ORDER BY ratio DESC, id
 
 
 def posts_without_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts with a value in every column."""
     return cleaning.drop_nulls_any(_posts(spark, data_dir))
 
 
@@ -157,6 +162,7 @@ POSTS_WITHOUT_NULLS_SQL = "SELECT * FROM posts WHERE " + " AND ".join(
 
 
 def posts_with_accepted_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts whose accepted answer id is present."""
     return cleaning.drop_nulls_in(_posts(spark, data_dir), ["accepted_answer_id"])
 
 
@@ -164,6 +170,7 @@ POSTS_WITH_ACCEPTED_ANSWER_SQL = "SELECT * FROM posts WHERE accepted_answer_id I
 
 
 def posts_views_filled(spark: SparkSession, data_dir: str, default_views: int = 0) -> DataFrame:
+    """Posts with a missing view count replaced by a default."""
     return cleaning.fill_nulls(_posts(spark, data_dir), {"view_count": default_views})
 
 
@@ -172,6 +179,7 @@ POSTS_VIEWS_FILLED_SQL = "SELECT * REPLACE (coalesce(view_count, 0) AS view_coun
 
 def posts_ids_replaced(spark: SparkSession, data_dir: str, old: int = 1177,
                        new: int = 3300) -> DataFrame:
+    """Posts with one id value replaced in the id and accepted-answer columns only."""
     return cleaning.replace_values(_posts(spark, data_dir), ["id", "accepted_answer_id"], old, new)
 
 
@@ -184,6 +192,7 @@ FROM posts
 
 
 def posts_with_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post joined to every vote cast on it."""
     return forum.posts_with_votes(_posts(spark, data_dir), tables.load(spark, data_dir, "votes"))
 
 
@@ -194,6 +203,7 @@ FROM posts p JOIN votes v ON p.id = v.post_id
 
 
 def post_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average, maximum and count of the non-NULL scores over all posts."""
     return forum.score_summary(_posts(spark, data_dir))
 
 
@@ -219,6 +229,7 @@ FROM posts
 
 
 def post_counts_by_owner_tags_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per (owner, unescaped tags, post type), NULL keys grouped, owners descending."""
     posts = _unescaped(spark, data_dir)
     return (posts.groupBy(*forum.GROUP_KEYS).agg(F.count(F.lit(1)).alias("posts"))
             .orderBy(F.col("owner_user_id").desc()))
@@ -231,11 +242,13 @@ FROM posts GROUP BY ALL ORDER BY owner_user_id DESC NULLS LAST
 
 
 def post_rollup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post counts at every prefix level of (owner, tags, type) with a grouping id."""
     return rel.grouping_counts(_unescaped(spark, data_dir), forum.GROUP_KEYS, "rollup", "posts"
                                ).select(*forum.GROUP_KEYS, "grouping_id", "posts")
 
 
 def post_cube_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post counts for all eight subsets of (owner, tags, type) with a grouping id."""
     return rel.grouping_counts(_unescaped(spark, data_dir), forum.GROUP_KEYS, "cube", "posts"
                                ).select(*forum.GROUP_KEYS, "grouping_id", "posts")
 
@@ -254,6 +267,7 @@ POST_CUBE_COUNTS_SQL = _grouping_sql("CUBE")
 
 
 def owner_latest_best(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner, the latest activity time and the best score."""
     return forum.latest_and_best(_posts(spark, data_dir))
 
 
@@ -264,6 +278,7 @@ FROM posts GROUP BY owner_user_id
 
 
 def owner_score_flag(spark: SparkSession, data_dir: str, threshold: int = 5) -> DataFrame:
+    """Per owner, the latest activity and whether the best score exceeds a threshold."""
     return forum.score_flag(_posts(spark, data_dir), threshold)
 
 
@@ -274,6 +289,7 @@ FROM posts GROUP BY owner_user_id
 
 
 def owner_score_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question with its owner's best question score and the distance to it."""
     return forum.owner_score_gap(_posts(spark, data_dir))
 
 
@@ -286,6 +302,7 @@ FROM posts WHERE post_type_id = 1
 
 
 def owner_question_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question with its owner's previous and next question by creation time."""
     return forum.owner_question_neighbors(_posts(spark, data_dir))
 
 
@@ -299,6 +316,7 @@ ORDER BY owner_user_id NULLS FIRST, id
 
 
 def top_questions_per_owner(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each owner's k best-scored questions, NULL scores last."""
     return forum.top_questions_per_owner(_posts(spark, data_dir), k)
 
 
@@ -313,6 +331,7 @@ WHERE rank <= 5
 
 
 def question_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions with the UTC calendar days from creation to last activity, longest first."""
     return (forum.active_days(_posts(spark, data_dir))
             .select("id", "creation_date", "last_activity_date", "active_days")
             .orderBy(F.col("active_days").desc(), F.col("id")))
@@ -327,6 +346,7 @@ FROM posts WHERE post_type_id = 1 ORDER BY active_days DESC, id
 
 
 def longest_active_questions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k questions active for the most days."""
     days = forum.active_days(_posts(spark, data_dir))
     return rel.top_k(days, [F.col("active_days").desc(), F.col("id")], k
                      ).select("rank", "id", "title", "active_days")
@@ -340,6 +360,7 @@ ORDER BY active_days DESC, id LIMIT 3
 
 
 def question_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags per question, counted in the escaped tag text."""
     return forum.tag_counts(_posts(spark, data_dir))
 
 

@@ -94,12 +94,14 @@ def promotion_export_lines(spark: SparkSession, data_dir: str,
 
 
 def most_frequent_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer with the most transaction rows; ties go to the lowest id."""
     per_customer = _purchases(spark, data_dir).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("txns"))
     return retail.best_customer(per_customer, "txns")
 
 
 def top_spender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer with the largest total after discount and gift rules; ties go to the lowest id."""
     promoted = retail.add_gift_rows(retail.apply_discount(_purchases(spark, data_dir)))
     per_customer = promoted.groupBy("customer_id").agg(F.sum("amount").alias("total"))
     return retail.best_customer(per_customer, "total")
@@ -107,11 +109,13 @@ def top_spender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discounted_purchases(spark: SparkSession, data_dir: str, product: int = 25,
                          min_quantity: int = 1, factor: str = "0.95") -> DataFrame:
+    """Transactions with the percentage discount applied where product and quantity qualify."""
     return retail.apply_discount(_purchases(spark, data_dir), product, min_quantity, factor)
 
 
 def gift_rows(spark: SparkSession, data_dir: str, trigger_product: int = 81,
               min_quantity: int = 5, gift_product: int = 70) -> DataFrame:
+    """Transactions plus one free gift row after each bulk purchase of the trigger product."""
     return retail.add_gift_rows(_purchases(spark, data_dir), trigger_product, min_quantity,
                                 gift_product)
 
@@ -125,6 +129,7 @@ FROM purchases WHERE product_id = 81 AND quantity >= 5
 
 
 def customer_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's product ids, one entry per row, sorted."""
     return retail.baskets(_purchases(spark, data_dir))
 
 
@@ -134,6 +139,7 @@ SELECT customer_id, list(product_id ORDER BY product_id) AS product_ids FROM pur
 
 
 def baskets_after_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's product ids after the gift rule, before rewards."""
     return retail.baskets(retail.add_gift_rows(retail.apply_discount(_purchases(spark, data_dir))))
 
 
@@ -164,6 +170,7 @@ SELECT * FROM purchases WHERE customer_id = (SELECT customer_id FROM ({MOST_FREQ
 
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct customers."""
     return _purchases(spark, data_dir).agg(F.count_distinct("customer_id").alias("customers"))
 
 
@@ -181,6 +188,7 @@ def distinct_customers_approx(spark: SparkSession, data_dir: str, rsd: float = 0
 
 
 def txns_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction rows per customer."""
     return _purchases(spark, data_dir).groupBy("customer_id").agg(F.count(F.lit(1)).alias("txns"))
 
 
@@ -188,6 +196,7 @@ TXNS_PER_CUSTOMER_SQL = "SELECT customer_id, count(*) AS txns FROM purchases GRO
 
 
 def spend_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact total amount per customer, returns subtracting."""
     return _purchases(spark, data_dir).groupBy("customer_id").agg(F.sum("amount").alias("total_amount"))
 
 
@@ -197,6 +206,7 @@ SELECT customer_id, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount FROM purc
 
 
 def customer_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: cheapest and dearest unit price, total quantity and amount, average unit price."""
     return retail.unit_price_stats(_purchases(spark, data_dir))
 
 
@@ -214,6 +224,7 @@ FROM purchases GROUP BY customer_id
 
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales total of each sold catalogue product, largest first."""
     totals = retail.sales_totals(_purchases(spark, data_dir))
     return (_products(spark, data_dir).join(totals, "product_id", "inner")
             .select("product_id", "name", "price", "stock", "total_amount")
@@ -229,6 +240,7 @@ ORDER BY total_amount DESC, product_id
 
 
 def product_sales_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogue product with its sales total, NULL when unsold."""
     totals = retail.sales_totals(_purchases(spark, data_dir))
     return (_products(spark, data_dir).join(totals, "product_id", "left")
             .select("product_id", "name", "price", "stock", "total_amount"))
@@ -254,6 +266,7 @@ SELECT * FROM products p WHERE NOT EXISTS (SELECT 1 FROM purchases t WHERE t.pro
 
 
 def product_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product id on either side: purchase amounts and catalogue names as sorted lists."""
     return rel.cogroup_by_key(_purchases(spark, data_dir), _products(spark, data_dir), "product_id",
                               "amount", "name", "amounts", "names")
 
@@ -269,6 +282,7 @@ FROM a FULL JOIN n ON a.product_id = n.product_id
 
 def zip_padded_purchases(spark: SparkSession, data_dir: str, first: str = "2026-01",
                          second: str = "2026-02") -> DataFrame:
+    """Each customer's n-th purchase of one month paired with the n-th of the next, padded."""
     return retail.zip_months(_purchases(spark, data_dir), first, second)
 
 

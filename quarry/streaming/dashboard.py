@@ -101,7 +101,6 @@ class TradingDashboard:
                      .unionByName(fresh.select("symbol", F.col("order_time").alias("second"),
                                                F.col("amount").cast("bigint").alias("volume")))
                      .groupBy("symbol", "second").agg(F.sum("volume").alias("volume")))
-            panes = self._store(panes, "panes_all", batch_id)
             latest = panes.agg(F.max("second")).first()[0]
             if latest is not None:
                 start = F.lit(latest) - F.make_interval(secs=F.lit(self.window_seconds))
