@@ -105,9 +105,14 @@ def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label"
 
 def classification_report(cases: DataFrame, features: Sequence[str], id_col: str,
                           label: str = "label", ratio: float = 0.7, seed: int = SEED) -> dict:
-    """Split, train, score and evaluate; returns counts, metrics and timings."""
+    """Split, train, score and evaluate; returns counts, metrics and timings.
+
+    The forest caches its own training input; only the narrow scored test
+    rows (id, label, prediction, probability) are persisted, as three
+    metrics read them.
+    """
     usable = usable_rows(cases, features, label)
-    sided = split_side(usable, id_col, ratio, seed).persist()
+    sided = split_side(usable, id_col, ratio, seed)
     train = sided.where(F.col("side") == "train")
     test = sided.where(F.col("side") == "test")
     started = time.perf_counter()
@@ -121,7 +126,6 @@ def classification_report(cases: DataFrame, features: Sequence[str], id_col: str
     eval_seconds = time.perf_counter() - started
     counts = {r["side"]: r["count"] for r in sided.groupBy("side").count().collect()}
     scored.unpersist()
-    sided.unpersist()
     log.info("forest trained in %.2f s, evaluated in %.2f s", train_seconds, eval_seconds)
     return {"train_rows": counts.get("train", 0), "test_rows": counts.get("test", 0),
             "accuracy": acc["accuracy"], "area_under_pr": pr, "area_under_roc": roc,
