@@ -177,11 +177,12 @@ class ChangelogSink:
 
 def read_changelog(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
     """All batches of a changelog folder, with their ``batch_id`` column."""
+    schema = f"{schema_ddl}, batch_id int"
     try:
-        return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch_id=*")
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], f"{schema_ddl}, batch_id int")
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schema)
         raise
 
 
