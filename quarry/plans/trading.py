@@ -84,16 +84,19 @@ def _slot_counts(fresh: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
-def side_counts_per_slot(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def side_counts_per_slot(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                         horizon: str | None = None) -> DataFrame:
     """Buy and sell counts per 5-second slot of first arrival.
 
     Each batch's counts are written to their own folder as a single file; a
     slot that straddles two batches is the sum of its two partial counts.
+    ``horizon`` bounds the redelivery state (see ``jobs.first_deliveries``).
     """
     work = work_dir or scratch_path(spark, "side-counts")
     sink = jobs.ChangelogSink(f"{work}/batches", lambda b: _slot_counts(jobs.fresh_orders(b)),
                               single_file=True)
-    jobs.run_stream(jobs.first_deliveries(_valid_stream(spark, data_dir)), sink, f"{work}/checkpoint")
+    jobs.run_stream(jobs.first_deliveries(_valid_stream(spark, data_dir), horizon), sink,
+                    f"{work}/checkpoint", output_mode=jobs.first_delivery_mode(horizon))
     changes = jobs.read_changelog(spark, f"{work}/batches", "slot_start timestamp, side string, orders bigint")
     return changes.groupBy("slot_start", "side").agg(F.sum("orders").cast("bigint").alias("orders"))
 
@@ -105,17 +108,22 @@ FROM ({PARSED_ORDERS_SQL}) GROUP BY ALL
 """
 
 
-def _client_totals(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
+def _client_totals(spark: SparkSession, data_dir: str, work_dir: str | None,
+                   horizon: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "client-totals")
-    stream = jobs.client_totals(jobs.drop_redeliveries(_valid_stream(spark, data_dir)))
+    stream = jobs.client_totals(jobs.drop_redeliveries(_valid_stream(spark, data_dir), horizon))
     jobs.run_stream(stream, jobs.ChangelogSink(f"{work}/changes"), f"{work}/checkpoint")
     changes = jobs.read_changelog(spark, f"{work}/changes", "client_id bigint, total decimal(38,2)")
     return jobs.latest_per_key(changes, ["client_id"], ["total"])
 
 
-def running_client_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """All-time traded value per client, kept as streaming state (update mode)."""
-    return _client_totals(spark, data_dir, work_dir)
+def running_client_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                          horizon: str | None = None) -> DataFrame:
+    """All-time traded value per client, kept as streaming state (update mode).
+
+    ``horizon`` bounds the redelivery state (see ``jobs.drop_redeliveries``).
+    """
+    return _client_totals(spark, data_dir, work_dir, horizon)
 
 
 RUNNING_CLIENT_TOTALS_SQL = f"""
@@ -124,9 +132,10 @@ GROUP BY client_id
 """
 
 
-def top_clients(spark: SparkSession, data_dir: str, k: int = 5, work_dir: str | None = None) -> DataFrame:
+def top_clients(spark: SparkSession, data_dir: str, k: int = 5, work_dir: str | None = None,
+                horizon: str | None = None) -> DataFrame:
     """The k clients with the largest running traded value."""
-    totals = _client_totals(spark, data_dir, work_dir)
+    totals = _client_totals(spark, data_dir, work_dir, horizon)
     return top_k(totals, [F.col("total").desc(), F.col("client_id")], k).select("rank", "client_id", "total")
 
 
@@ -155,21 +164,23 @@ def resumable_client_totals(spark: SparkSession, source_folder: str, work_dir: s
 _PANES_DDL = "symbol string, pane_start timestamp, volume bigint, orders bigint"
 
 
-def _order_time_windows(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
+def _order_time_windows(spark: SparkSession, data_dir: str, work_dir: str | None,
+                        horizon: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "symbol-volume")
-    stream = jobs.pane_volumes(jobs.drop_redeliveries(_valid_stream(spark, data_dir)), "order_time")
+    stream = jobs.pane_volumes(jobs.drop_redeliveries(_valid_stream(spark, data_dir), horizon), "order_time")
     jobs.run_stream(stream, jobs.ChangelogSink(f"{work}/panes"), f"{work}/checkpoint")
     changes = jobs.read_changelog(spark, f"{work}/panes", _PANES_DDL)
     return jobs.windows_from_panes(jobs.latest_per_key(changes, ["symbol", "pane_start"], ["volume", "orders"]))
 
 
-def sliding_symbol_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def sliding_symbol_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                          horizon: str | None = None) -> DataFrame:
     """Shares per symbol over one-hour windows sliding every 5 seconds, by order time.
 
     Late orders update their panes whenever they arrive, so every valid order
-    counts.
+    counts.  ``horizon`` bounds the redelivery state.
     """
-    return _order_time_windows(spark, data_dir, work_dir)
+    return _order_time_windows(spark, data_dir, work_dir, horizon)
 
 
 def _windows_sql(time_col: str) -> str:
@@ -189,21 +200,26 @@ SLIDING_SYMBOL_VOLUME_BY_ARRIVAL_SQL = _windows_sql("arrived_at")
 
 
 def sliding_symbol_volume_by_arrival(spark: SparkSession, data_dir: str,
-                                     work_dir: str | None = None) -> DataFrame:
-    """The same windows timed by each order's first arrival instead of its order time."""
+                                     work_dir: str | None = None, horizon: str | None = None) -> DataFrame:
+    """The same windows timed by each order's first arrival instead of its order time.
+
+    ``horizon`` bounds the redelivery state (see ``jobs.first_deliveries``).
+    """
     work = work_dir or scratch_path(spark, "symbol-volume-arrival")
     sink = jobs.ChangelogSink(f"{work}/panes",
                               lambda b: jobs.pane_volumes(jobs.fresh_orders(b), "arrived_at"))
-    jobs.run_stream(jobs.first_deliveries(_valid_stream(spark, data_dir)), sink, f"{work}/checkpoint")
+    jobs.run_stream(jobs.first_deliveries(_valid_stream(spark, data_dir), horizon), sink,
+                    f"{work}/checkpoint", output_mode=jobs.first_delivery_mode(horizon))
     changes = jobs.read_changelog(spark, f"{work}/panes", _PANES_DDL)
     panes = changes.groupBy("symbol", "pane_start").agg(F.sum("volume").alias("volume"),
                                                         F.sum("orders").alias("orders"))
     return jobs.windows_from_panes(panes)
 
 
-def top_symbols(spark: SparkSession, data_dir: str, k: int = 5, work_dir: str | None = None) -> DataFrame:
+def top_symbols(spark: SparkSession, data_dir: str, k: int = 5, work_dir: str | None = None,
+                horizon: str | None = None) -> DataFrame:
     """The k symbols with the highest volume in each sliding one-hour window."""
-    volumes = _order_time_windows(spark, data_dir, work_dir)
+    volumes = _order_time_windows(spark, data_dir, work_dir, horizon)
     ranked = top_k_per_group(volumes, ["window_end"], [F.col("volume").desc(), F.col("symbol")], k)
     return ranked.select("window_end", "rank", "symbol", "volume")
 
@@ -218,8 +234,13 @@ WHERE rank <= 5
 
 
 def run_dashboard(spark: SparkSession, feed: DataFrame, work_dir: str, publish=None,
-                  processing_time: str | None = None, k: int = 5) -> TradingDashboard:
-    """Start the dashboard and the quarantine of rejected lines on one feed stream."""
+                  processing_time: str | None = None, k: int = 5,
+                  horizon: str | None = None) -> TradingDashboard:
+    """Start the dashboard and the quarantine of rejected lines on one feed stream.
+
+    ``publish`` receives each batch's metrics (e.g. ``kafka_publisher``);
+    ``horizon`` bounds the redelivery state (see ``jobs.first_deliveries``).
+    """
     parsed = parse_orders(feed)
     rejects = (rejected_lines(parsed).writeStream.format("parquet")
                .option("path", f"{work_dir}/rejected")
@@ -229,8 +250,9 @@ def run_dashboard(spark: SparkSession, feed: DataFrame, work_dir: str, publish=N
         rejects.trigger(processingTime=processing_time).start()
     else:
         rejects.trigger(availableNow=True).start().awaitTermination()
-    jobs.run_stream(jobs.first_deliveries(valid_orders(parsed)), dashboard,
-                    f"{work_dir}/checkpoint-dashboard", processing_time=processing_time)
+    jobs.run_stream(jobs.first_deliveries(valid_orders(parsed), horizon), dashboard,
+                    f"{work_dir}/checkpoint-dashboard", output_mode=jobs.first_delivery_mode(horizon),
+                    processing_time=processing_time)
     return dashboard
 
 

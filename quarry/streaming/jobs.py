@@ -47,17 +47,36 @@ def drop_redeliveries(valid: DataFrame, horizon: str | None = None) -> DataFrame
     return valid.dropDuplicates(["order_id"])
 
 
-def first_deliveries(valid: DataFrame) -> DataFrame:
+def first_delivery_mode(horizon: str | None = None) -> str:
+    """The output mode that :func:`first_deliveries` needs."""
+    return "append" if horizon else "update"
+
+
+def first_deliveries(valid: DataFrame, horizon: str | None = None) -> DataFrame:
     """Streaming aggregation keeping the earliest delivery of each order id.
 
-    Each batch emits (update mode) every order id it touched, with the batch
-    time of the order's first and latest sighting; :func:`fresh_orders` keeps
-    those first seen in the current batch.  The batch time is the
-    micro-batch's own timestamp, kept in the checkpoint, so a replayed batch
-    sees the same value and later batches see later ones.
+    Without ``horizon`` every order id stays in state.  Each batch emits
+    (update mode) every order id it touched, with the batch time of the
+    order's first and latest sighting; :func:`fresh_orders` keeps those first
+    seen in the current batch.  The batch time is the micro-batch's own
+    timestamp, kept in the checkpoint, so a replayed batch sees the same value
+    and later batches see later ones.
+
+    With ``horizon`` (e.g. '10 minutes') deliveries of one order that arrive
+    within the horizon of each other form one session window; a session is
+    emitted once (append mode) when the arrival-time watermark passes it, and
+    its state is then dropped, so state stays bounded.  Orders are published
+    one horizon late, and a copy arriving after a longer gap counts again.
     """
-    stamped = valid.withColumn("_batch_time", F.current_timestamp())
     first = F.min(F.struct("arrived_at", *[c for c in ORDER_COLUMNS if c != "order_id"]))
+    if horizon:
+        sessions = (valid.withWatermark("arrived_at", horizon)
+                    .groupBy("order_id", F.session_window("arrived_at", horizon))
+                    .agg(first.alias("_first")))
+        stamp = F.current_timestamp()
+        return sessions.select("order_id", "_first", stamp.alias("_first_batch"),
+                               stamp.alias("_last_batch"))
+    stamped = valid.withColumn("_batch_time", F.current_timestamp())
     return stamped.groupBy("order_id").agg(first.alias("_first"),
                                           F.min("_batch_time").alias("_first_batch"),
                                           F.max("_batch_time").alias("_last_batch"))

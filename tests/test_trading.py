@@ -101,3 +101,28 @@ def test_stream_parsing_ignores_session_zone(spark, odd):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert rows is not None
+
+
+def test_bounded_first_deliveries(spark, tmp_path):
+    from quarry.streaming import jobs
+    from quarry.streaming.sources import stream_table_files
+    from quarry.tables import ORDER_FEED_SCHEMA
+    src = str(tmp_path / "feed")
+    t0 = dt.datetime(2026, 3, 2, 14, 0, 0)
+    # made-up deliveries for the test: orders 1 and 2 arrive twice within the horizon
+    line = "2026-03-02 14:30:00,{},7,KX,100,12.50,B"
+    first = [(t0, line.format(1)), (t0 + dt.timedelta(seconds=30), line.format(1)),
+             (t0 + dt.timedelta(seconds=10), line.format(2))]
+    later = [(t0 + dt.timedelta(seconds=50), line.format(2)), (t0 + dt.timedelta(hours=2), line.format(3))]
+    for rows in (first, later):
+        spark.createDataFrame(rows, ORDER_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    stream = valid_orders(parse_orders(stream_table_files(spark, src, max_files_per_trigger=1)))
+    sink = jobs.ChangelogSink(str(tmp_path / "fresh"), jobs.fresh_orders)
+    jobs.run_stream(jobs.first_deliveries(stream, "2 minutes"), sink, str(tmp_path / "ck"),
+                    output_mode=jobs.first_delivery_mode("2 minutes"))
+    fresh = jobs.read_changelog(spark, str(tmp_path / "fresh"),
+                                "order_time timestamp, order_id bigint, client_id bigint, symbol string, "
+                                "amount int, price decimal(18,2), buy boolean, arrived_at timestamp")
+    got = sorted((r.order_id, r.arrived_at) for r in fresh.collect())
+    # order 3 is still inside the horizon of the latest arrival, so it is not published yet
+    assert got == [(1, t0), (2, t0 + dt.timedelta(seconds=10))]
