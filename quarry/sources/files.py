@@ -22,23 +22,35 @@ MICROS_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 WRITABLE_FORMATS = ("json", "csv", "parquet", "orc")
 
 
-def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read line-delimited JSON; the nested schema is declared or inferred."""
+def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None,
+              sampling_ratio: float = 1.0) -> DataFrame:
+    """Read line-delimited JSON; the nested schema is declared or inferred.
+
+    Inference reads the input once more before the query runs; on large
+    inputs declare the schema, or infer it from a sample with
+    ``sampling_ratio`` below 1.
+    """
     configure(spark)
     reader = spark.read.option("timestampFormat", MICROS_TIMESTAMP_FORMAT)
     if schema is not None:
         reader = reader.schema(schema)
+    else:
+        reader = reader.option("samplingRatio", sampling_ratio)
     return reader.json(path)
 
 
 def scan_csv(spark: SparkSession, path: str, sep: str = ",",
-             schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV with a header; types are inferred unless a schema is given."""
+             schema: T.StructType | None = None, sampling_ratio: float = 1.0) -> DataFrame:
+    """Read CSV with a header; types are inferred unless a schema is given.
+
+    Quoted fields may span lines.  As with JSON, inference costs an extra
+    pass; ``sampling_ratio`` below 1 infers from a sample.
+    """
     configure(spark)
     reader = (spark.read.option("header", True).option("sep", sep)
               .option("multiLine", True).option("timestampFormat", MICROS_TIMESTAMP_FORMAT))
     if schema is None:
-        reader = reader.option("inferSchema", True)
+        reader = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio)
     else:
         reader = reader.schema(schema)
     return reader.csv(path)
