@@ -47,10 +47,11 @@ def assemble_features(df: DataFrame, features: Sequence[str], id_col: str,
 def hash_fraction(key: Column, seed: int = SEED) -> Column:
     """A uniform number in [0, 1) from the key and seed.
 
-    It depends only on the key, so copies of a case land on the same side and
-    the split does not change with partitioning or row order.
+    It depends only on the key's text, so copies of a case land on the same
+    side and the split does not change with partitioning, row order or the
+    key's integer width (a CSV reader may infer int where Parquet has bigint).
     """
-    return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return F.pmod(F.xxhash64(F.lit(seed), key.cast("string")), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
 def split_side(df: DataFrame, key: str, ratio: float = 0.7, seed: int = SEED) -> DataFrame:
