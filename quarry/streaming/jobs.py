@@ -178,20 +178,27 @@ class ChangelogSink:
     """``foreachBatch`` target writing each batch's rows to ``<path>/batch_id=<n>``.
 
     A replayed batch overwrites its own folder, so the folder always holds
-    exactly one copy of every committed batch.
+    exactly one copy of every committed batch.  ``fmt`` is any file format;
+    with ``text`` the columns are joined by ``sep`` into one line per row.
+    ``single_file`` writes each batch as one file (for small per-batch results).
     """
 
     def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
-                 single_file: bool = False):
+                 single_file: bool = False, fmt: str = "parquet", sep: str = ","):
         self.path = path.rstrip("/")
         self.transform = transform
         self.single_file = single_file
+        self.fmt = fmt
+        self.sep = sep
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         out = self.transform(batch) if self.transform else batch
+        if self.fmt == "text":
+            fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in out.columns]
+            out = out.select(F.concat_ws(self.sep, *fields).alias("value"))
         if self.single_file:
             out = out.coalesce(1)
-        out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        out.write.mode("overwrite").format(self.fmt).save(f"{self.path}/batch_id={batch_id}")
 
 
 def read_changelog(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:

@@ -126,3 +126,16 @@ def test_bounded_first_deliveries(spark, tmp_path):
     got = sorted((r.order_id, r.arrived_at) for r in fresh.collect())
     # order 3 is still inside the horizon of the latest arrival, so it is not published yet
     assert got == [(1, t0), (2, t0 + dt.timedelta(seconds=10))]
+
+
+def test_batch_folders_as_text(spark, tmp_path):
+    import glob
+    import os
+    from quarry.streaming.jobs import ChangelogSink
+    sink = ChangelogSink(str(tmp_path / "out"), single_file=True, fmt="text", sep="#")
+    batch = spark.createDataFrame([("BUYS", 2), ("SELLS", None)], "metric string, n int").repartition(3)
+    sink(batch, 0)
+    sink(batch, 0)
+    files = [p for p in glob.glob(str(tmp_path / "out" / "batch_id=0" / "*")) if os.path.basename(p).startswith("part-")]
+    assert len(files) == 1
+    assert sorted(open(files[0]).read().splitlines()) == ["BUYS#2", "SELLS#"]
