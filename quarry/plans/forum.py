@@ -412,3 +412,28 @@ SELECT post_id,
 FROM (SELECT DISTINCT id, post_id, vote_type_id FROM votes)
 GROUP BY post_id
 """
+
+
+def question_answer_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per question with an accepted answer present in the table: hours from question to answer.
+
+    A self-join of questions to answers on the accepted answer id; ids are
+    unique, so the join has no hot key.  Accepted ids pointing to posts that
+    are not stored give no row.
+    """
+    posts = _posts(spark, data_dir)
+    q = forum.questions(posts).where(F.col("accepted_answer_id").isNotNull()).select(
+        "id", "owner_user_id", "accepted_answer_id", F.col("creation_date").alias("asked_at"))
+    a = posts.select(F.col("id").alias("answer_id"), F.col("creation_date").alias("answered_at"))
+    joined = q.join(a, q["accepted_answer_id"] == a["answer_id"], "inner")
+    hours = (F.unix_micros("answered_at") - F.unix_micros("asked_at")) / F.lit(3_600_000_000.0)
+    return joined.select("id", "owner_user_id", "accepted_answer_id", "asked_at", "answered_at",
+                         hours.alias("delay_hours"))
+
+
+QUESTION_ANSWER_DELAY_SQL = """
+SELECT q.id, q.owner_user_id, q.accepted_answer_id, q.creation_date AS asked_at, a.creation_date AS answered_at,
+       (epoch_us(a.creation_date) - epoch_us(q.creation_date)) / 3600000000.0 AS delay_hours
+FROM posts q JOIN posts a ON q.accepted_answer_id = a.id
+WHERE q.post_type_id = 1
+"""

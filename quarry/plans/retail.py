@@ -328,3 +328,22 @@ SELECT txn_date, count(*) AS txns, CAST(sum(quantity) AS BIGINT) AS units,
        CAST(sum(amount) AS DECIMAL(28,2)) AS revenue, count(*) FILTER (WHERE quantity < 0) AS returns
 FROM purchases GROUP BY txn_date ORDER BY txn_date
 """
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sold product: rows, return rows (negative quantity), their share and the amount returned."""
+    stats = _purchases(spark, data_dir).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("txns"),
+        F.count_if(F.col("quantity") < 0).alias("returns"),
+        F.sum(F.when(F.col("quantity") < 0, -F.col("amount")).otherwise(F.lit(0))).alias("returned_amount"))
+    return stats.select("product_id", "txns", "returns",
+                        (F.col("returns") / F.col("txns")).alias("return_share"),
+                        F.col("returned_amount").cast("decimal(28,2)").alias("returned_amount"))
+
+
+PRODUCT_RETURN_RATES_SQL = """
+SELECT product_id, count(*) AS txns, count(*) FILTER (WHERE quantity < 0) AS returns,
+       CAST(count(*) FILTER (WHERE quantity < 0) AS DOUBLE) / count(*) AS return_share,
+       CAST(sum(CASE WHEN quantity < 0 THEN -amount ELSE 0 END) AS DECIMAL(28,2)) AS returned_amount
+FROM purchases GROUP BY product_id
+"""

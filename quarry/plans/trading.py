@@ -321,3 +321,22 @@ SELECT date_trunc('hour', order_time) AS hour, CASE WHEN buy THEN 'BUY' ELSE 'SE
        CAST(sum(amount * price) AS DECIMAL(38,2)) AS value
 FROM ({PARSED_ORDERS_SQL}) GROUP BY ALL
 """
+
+
+def client_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client and symbol: shares bought, shares sold and the net position, over distinct valid orders."""
+    orders = parsed_orders(spark, data_dir)
+    shares = F.col("amount").cast("bigint")
+    return (orders.groupBy("client_id", "symbol")
+            .agg(F.sum(F.when(F.col("buy"), shares).otherwise(F.lit(0))).alias("bought"),
+                 F.sum(F.when(~F.col("buy"), shares).otherwise(F.lit(0))).alias("sold"))
+            .withColumn("net", F.col("bought") - F.col("sold")))
+
+
+CLIENT_NET_POSITIONS_SQL = f"""
+SELECT client_id, symbol, bought, sold, bought - sold AS net FROM (
+  SELECT client_id, symbol,
+         CAST(sum(CASE WHEN buy THEN amount ELSE 0 END) AS BIGINT) AS bought,
+         CAST(sum(CASE WHEN NOT buy THEN amount ELSE 0 END) AS BIGINT) AS sold
+  FROM ({PARSED_ORDERS_SQL}) GROUP BY client_id, symbol)
+"""

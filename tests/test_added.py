@@ -4,7 +4,9 @@ from quarry.plans import activity, forum, retail, trading
 from tests.oracle import assert_same_rows
 
 CASES = [(activity, "member_commit_counts", False), (forum, "votes_by_type_per_post", False),
-         (retail, "daily_sales", True), (trading, "hourly_traded_value", False)]
+         (retail, "daily_sales", True), (trading, "hourly_traded_value", False),
+         (forum, "question_answer_delay", False), (retail, "product_return_rates", False),
+         (trading, "client_net_positions", False)]
 
 
 @pytest.mark.parametrize("module,name,ordered", CASES)
