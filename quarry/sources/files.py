@@ -7,6 +7,7 @@ when the target exists.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,8 +124,22 @@ def write_delimited(df: DataFrame, path: str, sep: str) -> None:
 
 
 def write_table(df: DataFrame, name: str) -> None:
-    """Save as a catalog table, replacing a table of the same name."""
-    df.write.mode("overwrite").saveAsTable(name)
+    """Save as a catalog table, replacing a table of the same name.
+
+    A managed table is used when possible.  With a per-session catalog, a
+    folder left under the warehouse by an earlier session blocks the managed
+    name although no table owns it; the table is then saved as an external
+    table in a new folder beside it, leaving the old files untouched.
+    """
+    try:
+        df.write.mode("overwrite").saveAsTable(name)
+    except Exception as err:
+        if "LOCATION_ALREADY_EXISTS" not in str(err):
+            raise
+        spark = df.sparkSession
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        location = f"{warehouse}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("overwrite").option("path", location).saveAsTable(name)
 
 
 def sql_query(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:

@@ -95,3 +95,17 @@ def test_aggregate_by_key_both_spellings(spark):
     by_map = {r["k"]: r["max_score"] for r in aggregate_by_key(df, ["k"], {"score": "max"}).collect()}
     by_expr = {r["k"]: r["best"] for r in aggregate_by_key(df, ["k"], [F.max("score").alias("best")]).collect()}
     assert by_map == by_expr == {1: 5, None: 2}
+
+
+def test_write_table_beside_an_orphaned_folder(spark):
+    import os
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").replace("file:", "")
+    orphan = os.path.join(warehouse, "orphaned_table")
+    os.makedirs(orphan, exist_ok=True)
+    with open(os.path.join(orphan, "left-by-another-session.txt"), "w") as f:
+        f.write("kept")
+    files.write_table(spark.range(4), "orphaned_table")
+    assert spark.table("orphaned_table").count() == 4
+    assert os.path.exists(os.path.join(orphan, "left-by-another-session.txt"))
+    files.write_table(spark.range(2), "orphaned_table")
+    assert spark.table("orphaned_table").count() == 2
