@@ -91,3 +91,14 @@ def test_neighbors_survive_repartition(spark, odd):
     a = Counter(spark_rows(ops.owner_question_neighbors(posts)))
     b = Counter(spark_rows(ops.owner_question_neighbors(posts.repartition(13))))
     assert a == b
+
+
+def test_udf_column_equals_native(spark, odd):
+    from pyspark.sql import types as T
+    from quarry import tables
+    from quarry.functions.udfs import udf_column
+    from quarry.operators import forum as ops
+    questions = ops.questions(tables.load(spark, odd, "posts"))
+    by_udf = udf_column(questions, forum.count_escaped_tags, T.IntegerType(), ["tags"], "tag_count")
+    assert Counter(spark_rows(by_udf.select("id", "tags", "tag_count"))) == Counter(
+        spark_rows(ops.tag_counts(questions)))
