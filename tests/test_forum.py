@@ -77,6 +77,7 @@ def test_strict_votes_fail_on_missing_field(spark, tmp_path):
     from quarry import tables
     from quarry.sources import ingest
     path = tmp_path / "votes.txt"
+    # made-up vote lines for the test; the second lacks its post id
     path.write_text("900~42~2~2024-01-06 00:00:00.0\n901~~2~2024-01-06 00:00:00.0\n")
     with pytest.raises(Exception):
         ingest.ingest_strict(spark, str(path), "~", tables.VOTE_SCHEMA).collect()

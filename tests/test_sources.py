@@ -23,6 +23,7 @@ def test_delimited_lines_keep_fields(spark, tmp_path):
 
 def test_scan_delimited_short_lines(spark, tmp_path):
     path = tmp_path / "rows.txt"
+    # made-up lines for the test: a trailing empty field and a short line
     path.write_text("1#x#\n2\n")
     rows = files.scan_delimited(spark, str(path), "#", ["a", "b", "c"]).collect()
     assert [tuple(r) for r in rows] == [("1", "x", ""), ("2", None, None)]
@@ -40,6 +41,7 @@ def test_write_format_refuses_existing_path(spark, tmp_path):
 
 def test_csv_with_header_infers_numbers(spark, tmp_path):
     path = tmp_path / "cases.csv"
+    # made-up labelled cases for the test, one number quoted
     path.write_text('id,f1,label\n1,0.5,0\n2,"1.5",1\n')
     df = files.scan_csv(spark, str(path))
     assert dict(df.dtypes) == {"id": "int", "f1": "double", "label": "int"}
@@ -47,6 +49,7 @@ def test_csv_with_header_infers_numbers(spark, tmp_path):
 
 def test_json_inferred_nested_schema(spark, tmp_path):
     path = tmp_path / "events.json"
+    # made-up events for the test, one with a NULL actor
     path.write_text('{"type": "PushEvent", "actor": {"login": "u7"}}\n{"type": "WatchEvent", "actor": null}\n')
     df = files.scan_json(spark, str(path))
     assert [r["login"] for r in df.select("actor.login").collect()] == ["u7", None]
@@ -73,6 +76,7 @@ def test_text_stream_stamps_lines(spark, tmp_path):
     from quarry.streaming.sources import stream_text_files
     src = tmp_path / "in"
     src.mkdir()
+    # a made-up order line for the test
     (src / "a.txt").write_text("2026-03-02 14:30:00,1,7,KX,100,12.50,B\n")
     stream = stream_text_files(spark, str(src))
     seen = []
