@@ -62,3 +62,21 @@ def test_replayed_batch_does_not_double_count(spark, tmp_path):
     d(batch, 0)
     totals = spark.read.parquet(str(tmp_path / "state" / "totals" / "slot=0")).collect()
     assert [(r["client_id"], str(r["total"])) for r in totals] == [(7, "200.00")]
+
+
+def test_publish_hook_receives_each_batch(spark, tmp_path):
+    import json
+    import os
+    from quarry.streaming.dashboard import metric_payload
+    src, work, sent = str(tmp_path / "feed"), str(tmp_path / "work"), str(tmp_path / "sent")
+    _drop_file(spark, src, [("1", "A", 3, "2.00", "B"), ("2", "B", 1, "1.00", "S")], 100)
+    _drop_file(spark, src, [("3", "C", 4, "1.00", "B")], 200)
+
+    def publish(metrics, batch_id):
+        metric_payload(metrics).coalesce(1).write.mode("overwrite").json(f"{sent}/{batch_id}")
+
+    feed = stream_table_files(spark, src, max_files_per_trigger=1)
+    trading.run_dashboard(spark, feed, work, publish=publish)
+    assert sorted(os.listdir(sent)) == ["0", "1"]
+    records = {r["key"]: json.loads(r["value"]) for r in spark.read.json(f"{sent}/1").collect()}
+    assert records == {"BUYS": ["1"], "TOP5CLIENTS": ["1", "3", "2"], "TOP5STOCKS": ["C", "A", "B"]}
