@@ -240,6 +240,8 @@ def run_dashboard(spark: SparkSession, feed: DataFrame, work_dir: str, publish=N
 
     ``publish`` receives each batch's metrics (e.g. ``kafka_publisher``);
     ``horizon`` bounds the redelivery state (see ``jobs.first_deliveries``).
+    With ``processing_time`` both queries keep running; their handles are in
+    the returned dashboard's ``queries``.
     """
     parsed = parse_orders(feed)
     rejects = (rejected_lines(parsed).writeStream.format("parquet")
@@ -247,12 +249,15 @@ def run_dashboard(spark: SparkSession, feed: DataFrame, work_dir: str, publish=N
                .option("checkpointLocation", f"{work_dir}/checkpoint-rejected"))
     dashboard = TradingDashboard(f"{work_dir}/state", f"{work_dir}/metrics", k=k, publish=publish)
     if processing_time:
-        rejects.trigger(processingTime=processing_time).start()
+        quarantine = rejects.trigger(processingTime=processing_time).start()
     else:
-        rejects.trigger(availableNow=True).start().awaitTermination()
-    jobs.run_stream(jobs.first_deliveries(valid_orders(parsed), horizon), dashboard,
-                    f"{work_dir}/checkpoint-dashboard", output_mode=jobs.first_delivery_mode(horizon),
-                    processing_time=processing_time)
+        quarantine = rejects.trigger(availableNow=True).start()
+        quarantine.awaitTermination()
+    metrics = jobs.run_stream(jobs.first_deliveries(valid_orders(parsed), horizon), dashboard,
+                              f"{work_dir}/checkpoint-dashboard",
+                              output_mode=jobs.first_delivery_mode(horizon),
+                              processing_time=processing_time)
+    dashboard.queries = [quarantine, metrics]
     return dashboard
 
 

@@ -68,6 +68,7 @@ class TradingDashboard:
         self.k = k
         self.window_seconds = window_seconds
         self.publish = publish
+        self.queries: list = []
 
     def _slot(self, name: str, batch_id: int) -> str:
         return f"{self.state_dir}/{name}/slot={batch_id % 2}"

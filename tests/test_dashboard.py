@@ -80,3 +80,23 @@ def test_publish_hook_receives_each_batch(spark, tmp_path):
     assert sorted(os.listdir(sent)) == ["0", "1"]
     records = {r["key"]: json.loads(r["value"]) for r in spark.read.json(f"{sent}/1").collect()}
     assert records == {"BUYS": ["1"], "TOP5CLIENTS": ["1", "3", "2"], "TOP5STOCKS": ["C", "A", "B"]}
+
+
+def test_live_trigger_runs_until_stopped(spark, tmp_path):
+    src, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    _drop_file(spark, src, [("1", "A", 2, "1.00", "B")], 100)
+    feed = stream_table_files(spark, src)
+    dashboard = trading.run_dashboard(spark, feed, work, processing_time="1 second")
+    try:
+        for q in dashboard.queries:
+            assert q.isActive
+            q.processAllAvailable()
+        _drop_file(spark, src, [("2", "B", 5, "1.00", "S")], 200)
+        for q in dashboard.queries:
+            q.processAllAvailable()
+    finally:
+        for q in dashboard.queries:
+            q.stop()
+    m = _metrics(dashboard, spark)
+    last = m[max(m)]
+    assert last["TOP5CLIENTS"] == ["2", "1"] and last["SELLS"] == ["1"]
