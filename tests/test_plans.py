@@ -80,3 +80,19 @@ def test_results_survive_repartition(spark, odd):
     keys = ["owner_user_id", "tags", "post_type_id"]
     assert Counter(spark_rows(rel.grouping_counts(posts, keys, "cube"))) == Counter(
         spark_rows(rel.grouping_counts(posts.repartition(5), keys, "cube")))
+
+
+def test_filters_and_columns_reach_the_scan(spark, sf0001):
+    plan = _plan(activity.pushes_per_login(spark, sf0001))
+    assert "EqualTo(type,PushEvent)" in plan
+    assert "ReadSchema: struct<event_id:bigint,type:string,actor:struct<login:string>>" in plan
+    plan = _plan(forum.owner_range_posts(spark, sf0001))
+    assert "GreaterThanOrEqual(owner_user_id,13)" in plan and "LessThanOrEqual(owner_user_id,15)" in plan
+    plan = _plan(retail.customer_lookup(spark, sf0001, customer_id=53))
+    assert "EqualTo(customer_id,53)" in plan
+
+
+def test_top_k_per_owner_limits_before_the_shuffle(spark, sf0001):
+    plan = _plan(forum.top_questions_per_owner(spark, sf0001))
+    head = plan.split("\n\n")[0]
+    assert head.count("WindowGroupLimit") == 2
