@@ -437,3 +437,23 @@ SELECT q.id, q.owner_user_id, q.accepted_answer_id, q.creation_date AS asked_at,
 FROM posts q JOIN posts a ON q.accepted_answer_id = a.id
 WHERE q.post_type_id = 1
 """
+
+
+def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions per individual tag, most used first.
+
+    The escaped tag text ('&lt;spark&gt;&lt;sql&gt;') is unescaped and split
+    into its tags; a tag repeated on one question counts once.
+    """
+    q = cleaning.unescape_markup(forum.questions(_posts(spark, data_dir)), ["tags"])
+    tags = q.select("id", F.explode(F.regexp_extract_all("tags", F.lit(r"<([^<>]+)>"), 1)).alias("tag"))
+    return (tags.groupBy("tag").agg(F.count_distinct("id").alias("questions"))
+            .orderBy(F.col("questions").desc(), F.col("tag")))
+
+
+TAG_POPULARITY_SQL = r"""
+SELECT tag, count(DISTINCT id) AS questions
+FROM (SELECT id, unnest(regexp_extract_all(replace(replace(tags, '&lt;', '<'), '&gt;', '>'), '<([^<>]+)>', 1)) AS tag
+      FROM posts WHERE post_type_id = 1)
+GROUP BY tag ORDER BY questions DESC, tag
+"""

@@ -345,3 +345,22 @@ SELECT client_id, symbol, bought, sold, bought - sold AS net FROM (
          CAST(sum(CASE WHEN NOT buy THEN amount ELSE 0 END) AS BIGINT) AS sold
   FROM ({PARSED_ORDERS_SQL}) GROUP BY client_id, symbol)
 """
+
+
+def symbol_daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and order date: orders, shares and the volume-weighted average price."""
+    orders = parsed_orders(spark, data_dir)
+    shares = F.col("amount").cast("bigint")
+    daily = (orders.groupBy("symbol", F.to_date("order_time").alias("trade_date"))
+             .agg(F.count(F.lit(1)).alias("orders"), F.sum(shares).alias("shares"),
+                  F.sum(traded_value()).alias("_value")))
+    vwap = F.try_divide(F.col("_value").cast("double"), F.col("shares").cast("double"))
+    return daily.select("symbol", "trade_date", "orders", "shares",
+                        F.when(F.col("shares") != 0, vwap).alias("vwap"))
+
+
+SYMBOL_DAILY_VWAP_SQL = f"""
+SELECT symbol, CAST(order_time AS DATE) AS trade_date, count(*) AS orders, CAST(sum(amount) AS BIGINT) AS shares,
+       CAST(sum(amount * price) AS DOUBLE) / CAST(NULLIF(sum(amount), 0) AS DOUBLE) AS vwap
+FROM ({PARSED_ORDERS_SQL}) GROUP BY ALL
+"""

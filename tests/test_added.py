@@ -6,7 +6,8 @@ from tests.oracle import assert_same_rows
 CASES = [(activity, "member_commit_counts", False), (forum, "votes_by_type_per_post", False),
          (retail, "daily_sales", True), (trading, "hourly_traded_value", False),
          (forum, "question_answer_delay", False), (retail, "product_return_rates", False),
-         (trading, "client_net_positions", False)]
+         (trading, "client_net_positions", False), (forum, "tag_popularity", True),
+         (trading, "symbol_daily_vwap", False)]
 
 
 @pytest.mark.parametrize("module,name,ordered", CASES)
