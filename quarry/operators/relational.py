@@ -105,6 +105,7 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str], order: Seq
     supplies each partition's offset inside the group.  NULL group keys form
     their own group.  ``order`` should be a total order inside each group;
     rows that tie on it receive their positions in no particular order.
+    Positions are ``bigint``: a single hot group may exceed 2**31 rows.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -120,7 +121,7 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str], order: Seq
     cond = (F.col("t._pid") == F.col("s._pid")) & reduce(
         lambda a, b: a & b, [F.col(f"t.{g}").eqNullSafe(F.col(f"s.{g}")) for g in group_cols])
     joined = t.join(s, cond)
-    position = (F.col("s._offset") + F.col("t._mid") - F.col("s._first") + 1).cast("int")
+    position = (F.col("s._offset") + F.col("t._mid") - F.col("s._first") + 1).cast("bigint")
     return joined.select(*[F.col(f"t.{c}") for c in df.columns], position.alias(position_col))
 
 
@@ -214,6 +215,6 @@ def zip_padded(left: DataFrame, right: DataFrame, group_cols: Sequence[str],
                                     F.col(right_value).cast("string").alias("_r"))))
     gathered = sides.groupBy(*group_cols, "position").agg(F.first("_l", ignorenulls=True).alias("_l"),
                                                          F.first("_r", ignorenulls=True).alias("_r"))
-    return gathered.select(*group_cols, "position",
+    return gathered.select(*group_cols, F.col("position").cast("int").alias("position"),
                            F.concat_ws(sep, F.coalesce("_l", F.lit(left_fill)),
                                        F.coalesce("_r", F.lit(right_fill))).alias(out))
