@@ -7,6 +7,7 @@ row-at-a-time pickling.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 import pandas as pd
@@ -32,17 +33,31 @@ def udf_column(df: DataFrame, fn: Callable, return_type: T.DataType, cols: Itera
     return df.withColumn(out, f(*[F.col(c) for c in cols]))
 
 
+# Per Python worker: key-set token -> index over the broadcast keys, built once.
+_KEY_INDEXES: dict[str, pd.Index] = {}
+
+
+def _key_index(token: str, shared) -> pd.Index:
+    index = _KEY_INDEXES.get(token)
+    if index is None:
+        index = pd.Index(sorted(shared.value))
+        _KEY_INDEXES[token] = index
+    return index
+
+
 def membership_udf(spark: SparkSession, keys: Iterable[str]):
     """A vectorised user function testing membership in a broadcast set.
 
-    The set is shipped once to every executor as a broadcast variable; the
-    function reads its local copy.  NULL gives false.
+    The set is shipped once to every executor as a broadcast variable.  Each
+    Python worker builds a hash index over it on first use, so a batch of n
+    values costs n lookups, however large the set.  NULL gives false.
     """
     shared = spark.sparkContext.broadcast(frozenset(keys))
+    token = uuid.uuid4().hex
 
     @F.pandas_udf(T.BooleanType())
     def is_member(values: pd.Series) -> pd.Series:
-        return values.isin(shared.value).fillna(False).astype(bool)
+        return pd.Series(_key_index(token, shared).get_indexer(values) >= 0, index=values.index)
 
     return is_member
 

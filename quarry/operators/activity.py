@@ -22,9 +22,9 @@ def login_col() -> Column:
     return F.col("actor.login")
 
 
-# Largest member set shipped to executors as a broadcast variable; beyond it
-# the member filter runs as a semi join instead.
-MAX_BROADCAST_MEMBERS = 2_000_000
+# Largest member set shipped to executors as a broadcast variable (each Python
+# worker holds a copy); beyond it the member filter runs as a semi join instead.
+MAX_BROADCAST_MEMBERS = 500_000
 
 
 def events_of_type(events: DataFrame, event_type: str) -> DataFrame:
