@@ -7,18 +7,31 @@ row-at-a-time pickling.
 
 from __future__ import annotations
 
-import uuid
+import sys
 from collections.abc import Callable, Iterable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def ship_by_value(fn: Callable) -> Callable:
+    """Send a function defined in this package to executors by value.
+
+    Executor Python workers then need not import the package themselves
+    (when it is not installed there or not shipped with ``--py-files``).
+    """
+    module = getattr(fn, "__module__", None) or ""
+    if module.split(".")[0] == __name__.split(".")[0] and module in sys.modules:
+        cloudpickle.register_pickle_by_value(sys.modules[module])
+    return fn
+
+
 def arrow_udf(fn: Callable, return_type: T.DataType):
     """Wrap a scalar Python function as an Arrow-batched user function."""
-    return F.udf(fn, return_type, useArrow=True)
+    return F.udf(ship_by_value(fn), return_type, useArrow=True)
 
 
 def register_udf(spark: SparkSession, name: str, fn: Callable, return_type: T.DataType):
@@ -33,31 +46,19 @@ def udf_column(df: DataFrame, fn: Callable, return_type: T.DataType, cols: Itera
     return df.withColumn(out, f(*[F.col(c) for c in cols]))
 
 
-# Per Python worker: key-set token -> index over the broadcast keys, built once.
-_KEY_INDEXES: dict[str, pd.Index] = {}
-
-
-def _key_index(token: str, shared) -> pd.Index:
-    index = _KEY_INDEXES.get(token)
-    if index is None:
-        index = pd.Index(sorted(shared.value))
-        _KEY_INDEXES[token] = index
-    return index
-
-
 def membership_udf(spark: SparkSession, keys: Iterable[str]):
     """A vectorised user function testing membership in a broadcast set.
 
-    The set is shipped once to every executor as a broadcast variable.  Each
-    Python worker builds a hash index over it on first use, so a batch of n
-    values costs n lookups, however large the set.  NULL gives false.
+    The keys are shipped once to every executor as a broadcast pandas index.
+    A worker unpickles it once and the index builds its hash table on first
+    use, so a batch of n values costs n lookups, however large the set.
+    NULL gives false.
     """
-    shared = spark.sparkContext.broadcast(frozenset(keys))
-    token = uuid.uuid4().hex
+    shared = spark.sparkContext.broadcast(pd.Index(sorted(set(keys))))
 
     @F.pandas_udf(T.BooleanType())
     def is_member(values: pd.Series) -> pd.Series:
-        return pd.Series(_key_index(token, shared).get_indexer(values) >= 0, index=values.index)
+        return pd.Series(shared.value.get_indexer(values) >= 0, index=values.index)
 
     return is_member
 
