@@ -108,13 +108,15 @@ FROM ({PARSED_ORDERS_SQL}) GROUP BY ALL
 """
 
 
+_TOTALS_DDL = "client_id bigint, total decimal(38,2)"
+
+
 def _client_totals(spark: SparkSession, data_dir: str, work_dir: str | None,
                    horizon: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "client-totals")
     stream = jobs.client_totals(jobs.drop_redeliveries(_valid_stream(spark, data_dir), horizon))
     jobs.run_stream(stream, jobs.ChangelogSink(f"{work}/changes"), f"{work}/checkpoint")
-    changes = jobs.read_changelog(spark, f"{work}/changes", "client_id bigint, total decimal(38,2)")
-    return jobs.latest_per_key(changes, ["client_id"], ["total"])
+    return jobs.read_latest(spark, f"{work}/changes", _TOTALS_DDL, ["client_id"], ["total"])
 
 
 def running_client_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -157,8 +159,7 @@ def resumable_client_totals(spark: SparkSession, source_folder: str, work_dir: s
     feed = stream_table_files(spark, source_folder, file_glob, max_files_per_trigger)
     stream = jobs.client_totals(jobs.drop_redeliveries(valid_orders(parse_orders(feed))))
     jobs.run_stream(stream, jobs.ChangelogSink(f"{work_dir}/changes"), f"{work_dir}/checkpoint")
-    changes = jobs.read_changelog(spark, f"{work_dir}/changes", "client_id bigint, total decimal(38,2)")
-    return jobs.latest_per_key(changes, ["client_id"], ["total"])
+    return jobs.read_latest(spark, f"{work_dir}/changes", _TOTALS_DDL, ["client_id"], ["total"])
 
 
 _PANES_DDL = "symbol string, pane_start timestamp, volume bigint, orders bigint"
@@ -169,8 +170,8 @@ def _order_time_windows(spark: SparkSession, data_dir: str, work_dir: str | None
     work = work_dir or scratch_path(spark, "symbol-volume")
     stream = jobs.pane_volumes(jobs.drop_redeliveries(_valid_stream(spark, data_dir), horizon), "order_time")
     jobs.run_stream(stream, jobs.ChangelogSink(f"{work}/panes"), f"{work}/checkpoint")
-    changes = jobs.read_changelog(spark, f"{work}/panes", _PANES_DDL)
-    return jobs.windows_from_panes(jobs.latest_per_key(changes, ["symbol", "pane_start"], ["volume", "orders"]))
+    panes = jobs.read_latest(spark, f"{work}/panes", _PANES_DDL, ["symbol", "pane_start"], ["volume", "orders"])
+    return jobs.windows_from_panes(panes)
 
 
 def sliding_symbol_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None,

@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -219,6 +220,52 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], values: Sequence[str
                                                                         for v in values])
 
 
+def _snapshots(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids covered by the snapshots of a changelog folder, oldest first."""
+    try:
+        listed = spark.read.parquet(f"{path}/snapshots").inputFiles()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return []
+        raise
+    found = (re.search(r"/upto=(\d+)/", name) for name in listed)
+    return sorted({int(m.group(1)) for m in found if m})
+
+
+def read_latest(spark: SparkSession, path: str, schema_ddl: str, keys: Sequence[str],
+                values: Sequence[str], upto_batch: int | None = None) -> DataFrame:
+    """Each key's latest values, from the newest snapshot plus only the batches after it."""
+    changes = read_changelog(spark, path, schema_ddl)
+    if upto_batch is not None:
+        changes = changes.where(F.col("batch_id") <= upto_batch)
+    covered = [b for b in _snapshots(spark, path) if upto_batch is None or b <= upto_batch]
+    if covered:
+        base = spark.read.schema(schema_ddl).parquet(f"{path}/snapshots/upto={covered[-1]}")
+        changes = base.withColumn("batch_id", F.lit(-1)).unionByName(
+            changes.where(F.col("batch_id") > covered[-1]))
+    return latest_per_key(changes, keys, values)
+
+
+def compact_changelog(spark: SparkSession, path: str, schema_ddl: str, keys: Sequence[str],
+                      values: Sequence[str]) -> int | None:
+    """Write a snapshot of each key's latest values; later reads start from it.
+
+    For an update-mode changelog of a long-running query, reads then cost the
+    snapshot plus the batches since, not the whole history.  The snapshot
+    goes to a new folder named after the last batch it covers and no batch
+    folder is touched.  Returns that batch id (None for an empty changelog).
+    """
+    last = read_changelog(spark, path, schema_ddl).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    covered = _snapshots(spark, path)
+    if covered and covered[-1] >= last:
+        return covered[-1]
+    latest = read_latest(spark, path, schema_ddl, keys, values, upto_batch=last)
+    latest.write.mode("errorifexists").parquet(f"{path}/snapshots/upto={last}")
+    return last
+
+
 def run_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "update", processing_time: str | None = None,
                query_name: str | None = None) -> StreamingQuery:

@@ -1,4 +1,5 @@
 import datetime as dt
+from decimal import Decimal
 from collections import Counter
 
 import pytest
@@ -139,3 +140,23 @@ def test_batch_folders_as_text(spark, tmp_path):
     files = [p for p in glob.glob(str(tmp_path / "out" / "batch_id=0" / "*")) if os.path.basename(p).startswith("part-")]
     assert len(files) == 1
     assert sorted(open(files[0]).read().splitlines()) == ["BUYS#2", "SELLS#"]
+
+
+def test_compacted_changelog_reads_the_same(spark, tmp_path):
+    from quarry.streaming import jobs
+    path = str(tmp_path / "changes")
+    sink = jobs.ChangelogSink(path)
+    ddl = "client_id bigint, total decimal(38,2)"
+    batches = [[(1, "5.00"), (2, "1.00")], [(1, "7.00")], [(3, "2.00"), (2, "4.00")]]
+    for i, rows in enumerate(batches[:2]):
+        sink(spark.createDataFrame([(c, Decimal(t)) for c, t in rows], ddl), i)
+    assert jobs.compact_changelog(spark, path, ddl, ["client_id"], ["total"]) == 1
+    assert jobs.compact_changelog(spark, path, ddl, ["client_id"], ["total"]) == 1
+    sink(spark.createDataFrame([(c, Decimal(t)) for c, t in batches[2]], ddl), 2)
+    got = {r.client_id: str(r.total) for r in jobs.read_latest(spark, path, ddl, ["client_id"], ["total"]).collect()}
+    full = {r.client_id: str(r.total) for r in jobs.latest_per_key(
+        jobs.read_changelog(spark, path, ddl), ["client_id"], ["total"]).collect()}
+    assert got == full == {1: "7.00", 2: "4.00", 3: "2.00"}
+    assert jobs.compact_changelog(spark, path, ddl, ["client_id"], ["total"]) == 2
+    again = {r.client_id: str(r.total) for r in jobs.read_latest(spark, path, ddl, ["client_id"], ["total"]).collect()}
+    assert again == full
