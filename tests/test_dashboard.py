@@ -100,3 +100,20 @@ def test_live_trigger_runs_until_stopped(spark, tmp_path):
     m = _metrics(dashboard, spark)
     last = m[max(m)]
     assert last["TOP5CLIENTS"] == ["2", "1"] and last["SELLS"] == ["1"]
+
+
+def test_dashboard_with_bounded_redelivery_state(spark, tmp_path):
+    src, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    # made-up deliveries for the test: order 100 twice, then an order two hours later
+    line = "2026-03-02 14:30:00,{},{},KX,10,1.00,B"
+    rows = [(T0, line.format(100, 1)), (T0 + dt.timedelta(seconds=20), line.format(100, 1)),
+            (T0 + dt.timedelta(seconds=40), line.format(101, 2))]
+    spark.createDataFrame(rows, ORDER_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    later = [(T0 + dt.timedelta(hours=2), line.format(102, 3))]
+    spark.createDataFrame(later, ORDER_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    feed = stream_table_files(spark, src, max_files_per_trigger=1)
+    dashboard = trading.run_dashboard(spark, feed, work, horizon="1 minute")
+    m = _metrics(dashboard, spark)
+    published = [b for b in sorted(m) if "BUYS" in m[b]]
+    assert [m[b]["BUYS"] for b in published] == [["2"]]
+    assert m[max(m)]["TOP5CLIENTS"] == ["1", "2"]
