@@ -73,22 +73,37 @@ class TradingDashboard:
     def _slot(self, name: str, batch_id: int) -> str:
         return f"{self.state_dir}/{name}/slot={batch_id % 2}"
 
+    def _marker(self, name: str, batch_id: int) -> str:
+        return f"{self.state_dir}/{name}-written/slot={batch_id % 2}"
+
     def _previous(self, spark: SparkSession, name: str, batch_id: int, ddl: str) -> DataFrame:
-        empty = spark.createDataFrame([], ddl)
+        """State as left by batch ``batch_id - 1``; a missing or stale slot is an error.
+
+        A batch commits only after its ``foreachBatch`` call returns, so the
+        previous batch's slot is always complete; anything else means the state
+        folder was lost or belongs to another query.
+        """
         if batch_id == 0:
-            return empty
+            return spark.createDataFrame([], ddl)
         try:
-            prev = spark.read.parquet(self._slot(name, batch_id - 1))
+            written = spark.read.parquet(self._marker(name, batch_id - 1)).first()
         except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return empty
-            raise
-        return prev.where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            written = None
+        if written is None or written["batch_id"] != batch_id - 1:
+            raise RuntimeError(f"dashboard state {name!r} of batch {batch_id - 1} is missing from "
+                               f"{self.state_dir}; restore it or restart with a new checkpoint")
+        return spark.read.schema(ddl).parquet(self._slot(name, batch_id - 1))
 
     def _store(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Write this batch's state to its slot, then the marker naming the batch."""
+        spark = df.sparkSession
         path = self._slot(name, batch_id)
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(path)
-        return df.sparkSession.read.parquet(path).drop("batch_id")
+        df.write.mode("overwrite").parquet(path)
+        (spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1)
+         .write.mode("overwrite").parquet(self._marker(name, batch_id)))
+        return spark.read.parquet(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -62,6 +62,23 @@ def test_replayed_batch_does_not_double_count(spark, tmp_path):
     d(batch, 0)
     totals = spark.read.parquet(str(tmp_path / "state" / "totals" / "slot=0")).collect()
     assert [(r["client_id"], str(r["total"])) for r in totals] == [(7, "200.00")]
+    d(batch.limit(0), 1)
+    totals = spark.read.parquet(str(tmp_path / "state" / "totals" / "slot=1")).collect()
+    assert [(r["client_id"], str(r["total"])) for r in totals] == [(7, "200.00")]
+
+
+def test_lost_state_fails_loudly(spark, tmp_path):
+    import pytest
+    from quarry.streaming.dashboard import TradingDashboard
+    from quarry.streaming.jobs import first_deliveries
+    from quarry.streaming.orders import parse_orders, valid_orders
+    feed = spark.createDataFrame([(T0, "2026-03-02 14:30:00,1,7,KX,100,2.00,B")], ORDER_FEED_SCHEMA)
+    batch = first_deliveries(valid_orders(parse_orders(feed))).withColumn(
+        "_first_batch", F.lit(T0)).withColumn("_last_batch", F.lit(T0))
+    d = TradingDashboard(str(tmp_path / "state"), str(tmp_path / "metrics"))
+    d(batch, 0)
+    with pytest.raises(RuntimeError, match="missing"):
+        d(batch, 2)
 
 
 def test_publish_hook_receives_each_batch(spark, tmp_path):
