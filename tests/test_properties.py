@@ -78,3 +78,27 @@ def test_range_partitioning_splits_a_hot_group(spark):
     out = positions_within_groups(df, ["g"], [F.col("v")], num_partitions=16)
     assert out.where(F.col("position") != F.col("v") + 1).count() == 0
     assert out.count() == len(rows)
+
+
+def test_sweep_windows_equal_direct_expansion(spark):
+    import datetime as dt
+    from collections import Counter
+    from quarry.streaming.jobs import windows_from_panes
+    rng = random.Random(5)
+    epoch = dt.datetime(2026, 3, 2, 0, 0, 0)
+    for length, slide in ((20, 5), (60, 5), (3600, 5)):
+        n = length // slide
+        rows = []
+        for symbol in ("A", "B", "C"):
+            slots = set()
+            for _ in range(40):
+                h = rng.randint(0, 6)
+                # slots at, just before and just after bucket edges, plus random ones
+                slots.add(h * n + rng.choice([0, 1, n - 1, rng.randint(0, n - 1)]))
+            for slot in slots:
+                rows.append((symbol, epoch + dt.timedelta(seconds=slot * slide),
+                             rng.choice([0, 0, 1, 5, 100]), rng.randint(1, 3)))
+        panes = spark.createDataFrame(rows, "symbol string, pane_start timestamp, volume bigint, orders bigint")
+        sweep = Counter(tuple(r) for r in windows_from_panes(panes, length, slide, "sweep").collect())
+        direct = Counter(tuple(r) for r in windows_from_panes(panes, length, slide, "expand").collect())
+        assert sweep == direct and len(sweep) > 0, (length, slide)
