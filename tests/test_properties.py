@@ -102,3 +102,18 @@ def test_sweep_windows_equal_direct_expansion(spark):
         sweep = Counter(tuple(r) for r in windows_from_panes(panes, length, slide, "sweep").collect())
         direct = Counter(tuple(r) for r in windows_from_panes(panes, length, slide, "expand").collect())
         assert sweep == direct and len(sweep) > 0, (length, slide)
+
+
+def test_positions_equal_row_number(spark):
+    from collections import Counter
+    from pyspark.sql import Window
+    from quarry.operators.relational import positions_within_groups
+    rng = random.Random(9)
+    rows = [(rng.choice([None, 1, 2, 3, 0, 0, 0]), rng.randint(0, 50), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g int, v int, id int")
+    order = [F.col("v"), F.col("id")]
+    want = Counter(tuple(r) for r in df.withColumn(
+        "position", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect())
+    for parts in (1, 7, 32):
+        got = Counter(tuple(r) for r in positions_within_groups(df, ["g"], order, num_partitions=parts).collect())
+        assert got == want, parts
