@@ -160,3 +160,22 @@ def test_compacted_changelog_reads_the_same(spark, tmp_path):
     assert jobs.compact_changelog(spark, path, ddl, ["client_id"], ["total"]) == 2
     again = {r.client_id: str(r.total) for r in jobs.read_latest(spark, path, ddl, ["client_id"], ["total"]).collect()}
     assert again == full
+
+
+def test_bounded_redelivery_drop(spark, tmp_path):
+    from quarry.streaming import jobs
+    from quarry.streaming.sources import stream_table_files
+    from quarry.tables import ORDER_FEED_SCHEMA
+    src = str(tmp_path / "feed")
+    t0 = dt.datetime(2026, 3, 2, 14, 0, 0)
+    # made-up deliveries for the test: order 1 arrives again 30 s later, in the next file
+    line = "2026-03-02 14:30:00,{},7,KX,10,2.00,B"
+    for rows in ([(t0, line.format(1)), (t0 + dt.timedelta(seconds=5), line.format(2))],
+                 [(t0 + dt.timedelta(seconds=30), line.format(1))]):
+        spark.createDataFrame(rows, ORDER_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    stream = valid_orders(parse_orders(stream_table_files(spark, src, max_files_per_trigger=1)))
+    totals = jobs.client_totals(jobs.drop_redeliveries(stream, "10 minutes"))
+    jobs.run_stream(totals, jobs.ChangelogSink(str(tmp_path / "changes")), str(tmp_path / "ck"))
+    got = jobs.read_latest(spark, str(tmp_path / "changes"), "client_id bigint, total decimal(38,2)",
+                           ["client_id"], ["total"]).collect()
+    assert [(r.client_id, str(r.total)) for r in got] == [(7, "40.00")]
