@@ -77,12 +77,36 @@ ORDER_FEED_SCHEMA = T.StructType([
 
 FEATURE_COLUMNS = [f"f{i:02d}" for i in range(1, 11)]
 
+TRAINING_SCHEMA = T.StructType(
+    [T.StructField("sample_id", T.LongType())]
+    + [T.StructField(f, T.DoubleType()) for f in FEATURE_COLUMNS]
+    + [T.StructField("label", T.IntegerType())])
+
+LINES_SCHEMA = T.StructType([T.StructField("line", T.StringType())])
+
+# Declared schemas of the named tables: reading with them skips schema
+# inference (a footer read on the driver for every load).
+KNOWN_SCHEMAS = {
+    "activity_log": ACTIVITY_SCHEMA,
+    "member_roster": LINES_SCHEMA,
+    "products": PRODUCT_SCHEMA,
+    "purchases": PURCHASE_SCHEMA,
+    "posts": POST_SCHEMA,
+    "post_export": LINES_SCHEMA,
+    "votes": VOTE_SCHEMA,
+    "order_feed": ORDER_FEED_SCHEMA,
+    "training_set": TRAINING_SCHEMA,
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one named Parquet table from a data folder."""
+    """Read one named Parquet table from a data folder, with its declared schema if known."""
     configure(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read
+    if name in KNOWN_SCHEMAS:
+        reader = reader.schema(KNOWN_SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))

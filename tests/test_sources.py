@@ -113,3 +113,11 @@ def test_write_table_beside_an_orphaned_folder(spark):
     assert os.path.exists(os.path.join(orphan, "left-by-another-session.txt"))
     files.write_table(spark.range(2), "orphaned_table")
     assert spark.table("orphaned_table").count() == 2
+
+
+def test_declared_table_schemas_match_the_files(spark, odd, sf0001):
+    from quarry import tables
+    for data_dir in (odd, sf0001):
+        for name, schema in tables.KNOWN_SCHEMAS.items():
+            inferred = spark.read.parquet(tables.table_path(data_dir, name)).schema
+            assert [(f.name, f.dataType) for f in inferred] == [(f.name, f.dataType) for f in schema], name
