@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import split_literal, strip_space
-from quarry.session import configure
+from quarry.session import configure, scratch_path
 
 # Microsecond timestamps survive a JSON or CSV round trip only with a
 # six-digit fraction; Spark's default text format keeps milliseconds.
@@ -129,16 +129,22 @@ def write_table(df: DataFrame, name: str) -> None:
     A managed table is used when possible.  With a per-session catalog, a
     folder left under the warehouse by an earlier session blocks the managed
     name although no table owns it; the table is then saved as an external
-    table in a new folder beside it, leaving the old files untouched.
+    table in a new folder beside it, leaving the old files untouched.  When
+    the warehouse folder cannot be written, the table is saved as an external
+    table under the shared checkpoint folder.
     """
     try:
         df.write.mode("overwrite").saveAsTable(name)
     except Exception as err:
-        if "LOCATION_ALREADY_EXISTS" not in str(err):
-            raise
+        message = str(err)
         spark = df.sparkSession
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        location = f"{warehouse}/{name}-{uuid.uuid4().hex[:12]}"
+        if "LOCATION_ALREADY_EXISTS" in message:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            location = f"{warehouse}/{name}-{uuid.uuid4().hex[:12]}"
+        elif "Permission denied" in message or "Mkdirs failed" in message:
+            location = scratch_path(spark, f"table-{name}")
+        else:
+            raise
         df.write.mode("overwrite").option("path", location).saveAsTable(name)
 
 
