@@ -51,15 +51,19 @@ def forest_classification_report(spark: SparkSession, data_dir: str, csv_path: s
     """Split 70/30, train a 3-tree forest, report accuracy and both curve areas.
 
     ``csv_path`` reads the labelled cases from a headed CSV file instead of the
-    table.  Training and evaluation times are logged.
+    table.  Training and evaluation times are logged and kept as metadata of
+    the ``accuracy`` column (``train_seconds``, ``eval_seconds``).
     """
     report = ml.classification_report(_cases(spark, data_dir, csv_path), FEATURES, ID,
                                       ratio=ratio, seed=seed)
-    return spark.createDataFrame(
+    result = spark.createDataFrame(
         [(report["train_rows"], report["test_rows"], report["accuracy"],
           report["area_under_pr"], report["area_under_roc"])],
         "train_rows bigint, test_rows bigint, accuracy double, area_under_pr double, "
         "area_under_roc double")
+    timings = {"train_seconds": round(report["train_seconds"], 3),
+               "eval_seconds": round(report["eval_seconds"], 3)}
+    return result.withMetadata("accuracy", timings)
 
 
 def _built_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,10 @@ def test_split_share_on_many_samples(spark):
 
 def test_report_invariants(spark, sf001):
     from quarry import tables
-    (r,) = cls.forest_classification_report(spark, sf001).collect()
+    report = cls.forest_classification_report(spark, sf001)
+    timings = report.schema["accuracy"].metadata
+    assert timings["train_seconds"] > 0 and timings["eval_seconds"] > 0
+    (r,) = report.collect()
     usable = ml.usable_rows(tables.load(spark, sf001, "training_set"), cls.FEATURES).count()
     assert r.train_rows + r.test_rows == usable
     if usable >= 1000:
