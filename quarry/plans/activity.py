@@ -174,3 +174,21 @@ FROM (SELECT actor.login AS login, event_id,
 WHERE login IN ({MEMBERS_SQL})
 GROUP BY login
 """
+
+
+def member_activity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed member, UTC day and event type: distinct events (copies count once)."""
+    events = tables.load(spark, data_dir, "activity_log").where(F.col("type").isNotNull())
+    members = _members(spark, data_dir)
+    mine = ops.keep_members(events, members)
+    return (mine.groupBy(ops.login_col().alias("login"), F.to_date("created_at").alias("day"), "type")
+            .agg(F.count_distinct("event_id").alias("events")))
+
+
+MEMBER_ACTIVITY_BY_DAY_SQL = f"""
+SELECT actor.login AS login, CAST(timezone('UTC', created_at) AS DATE) AS day, type,
+       count(DISTINCT event_id) AS events
+FROM activity_log
+WHERE type IS NOT NULL AND actor.login IN ({MEMBERS_SQL})
+GROUP BY ALL
+"""

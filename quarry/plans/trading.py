@@ -365,3 +365,23 @@ SELECT symbol, CAST(order_time AS DATE) AS trade_date, count(*) AS orders, CAST(
        CAST(sum(amount * price) AS DOUBLE) / CAST(NULLIF(sum(amount), 0) AS DOUBLE) AS vwap
 FROM ({PARSED_ORDERS_SQL}) GROUP BY ALL
 """
+
+
+def symbol_session_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and order date: first, last, highest and lowest price of distinct valid orders.
+
+    First and last follow order time, ties broken by order id.
+    """
+    orders = parsed_orders(spark, data_dir)
+    when = F.struct("order_time", "order_id")
+    return (orders.groupBy("symbol", F.to_date("order_time").alias("trade_date"))
+            .agg(F.min_by("price", when).alias("first_price"), F.max_by("price", when).alias("last_price"),
+                 F.max("price").alias("high"), F.min("price").alias("low")))
+
+
+SYMBOL_SESSION_PRICES_SQL = f"""
+SELECT symbol, CAST(order_time AS DATE) AS trade_date,
+       arg_min(price, (order_time, order_id)) AS first_price, arg_max(price, (order_time, order_id)) AS last_price,
+       max(price) AS high, min(price) AS low
+FROM ({PARSED_ORDERS_SQL}) GROUP BY ALL
+"""

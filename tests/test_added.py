@@ -7,7 +7,8 @@ CASES = [(activity, "member_commit_counts", False), (forum, "votes_by_type_per_p
          (retail, "daily_sales", True), (trading, "hourly_traded_value", False),
          (forum, "question_answer_delay", False), (retail, "product_return_rates", False),
          (trading, "client_net_positions", False), (forum, "tag_popularity", True),
-         (trading, "symbol_daily_vwap", False)]
+         (trading, "symbol_daily_vwap", False), (activity, "member_activity_by_day", False),
+         (trading, "symbol_session_prices", False)]
 
 
 @pytest.mark.parametrize("module,name,ordered", CASES)
