@@ -121,3 +121,13 @@ def test_declared_table_schemas_match_the_files(spark, odd, sf0001):
         for name, schema in tables.KNOWN_SCHEMAS.items():
             inferred = spark.read.parquet(tables.table_path(data_dir, name)).schema
             assert [(f.name, f.dataType) for f in inferred] == [(f.name, f.dataType) for f in schema], name
+
+
+def test_strict_ingest_rejects_unparsable_values(spark, tmp_path):
+    from quarry import tables
+    from quarry.sources import ingest
+    path = tmp_path / "votes.txt"
+    # made-up vote lines for the test; the vote type of the second is not a number
+    path.write_text("900~42~2~2024-01-06 00:00:00.0\n901~42~up~2024-01-06 00:00:00.0\n")
+    with pytest.raises(Exception):
+        ingest.ingest_strict(spark, str(path), "~", tables.VOTE_SCHEMA).collect()
