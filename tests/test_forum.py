@@ -103,3 +103,13 @@ def test_udf_column_equals_native(spark, odd):
     by_udf = udf_column(questions, forum.count_escaped_tags, T.IntegerType(), ["tags"], "tag_count")
     assert Counter(spark_rows(by_udf.select("id", "tags", "tag_count"))) == Counter(
         spark_rows(ops.tag_counts(questions)))
+
+
+def test_view_score_ratio_examples(spark):
+    from quarry import tables
+    from quarry.operators import forum as ops
+    rows = [(70, 2, 1), (68, 2, 2), (5, 0, 3), (9, -3, 4), (None, 4, 5), (8, None, 6)]
+    data = [(0, None, None, "", s, None, v, "t", "", None, None, 1, i) for v, s, i in rows]
+    posts = spark.createDataFrame(data, tables.POST_SCHEMA)
+    got = [(r["id"], r["ratio"]) for r in ops.view_score_ratio(posts).collect()]
+    assert got == [(2, 34.0), (4, -3.0)]
