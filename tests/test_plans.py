@@ -96,3 +96,11 @@ def test_top_k_per_owner_limits_before_the_shuffle(spark, sf0001):
     plan = _plan(forum.top_questions_per_owner(spark, sf0001))
     head = plan.split("\n\n")[0]
     assert head.count("WindowGroupLimit") == 2
+
+
+def test_every_job_is_documented():
+    import inspect
+    for module in (activity, classification, forum, retail, trading):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and not name.startswith("_"):
+                assert (fn.__doc__ or "").strip(), f"{module.__name__}.{name}"
