@@ -9,7 +9,7 @@ grouped by their hash.  A false positive costs one shuffled row and never change
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,19 +36,33 @@ def _cells(keys: np.ndarray, bits: int) -> np.ndarray:
     return np.stack([(keys + np.uint64(i) * step) & np.uint64(bits - 1) for i in range(PROBES)])
 
 
+def touched(repeated: np.ndarray, keys: np.ndarray, bits: int) -> np.ndarray:
+    """Whether all cells of each key are set in the bitmap."""
+    cells = _cells(keys, bits).astype(np.int64)
+    return ((repeated[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1).all(axis=0)
+
+
 def _merge(once: np.ndarray, again: np.ndarray, more_once: np.ndarray, more_again: np.ndarray) -> None:
     again |= more_again | (once & more_once)
     once |= more_once
 
 
-def repeated_cells(keys: DataFrame, bits: int) -> np.ndarray:
-    """Bitmap of the filter cells that more than one row of ``keys`` (one BIGINT column) touches."""
+def first_column(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (batch.column(0).to_numpy() for batch in batches if batch.num_rows)
+
+
+def repeated_cells(rows: DataFrame, bits: int, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]] = first_column) -> np.ndarray:
+    """Bitmap of the filter cells that more than one key touches.
+
+    ``keys_of`` gets the record batches of a task and yields arrays of 64-bit keys; by default they are
+    the first column.
+    """
     size = min(SEGMENT_BITS, bits)
 
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         notes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            cells = _cells(batch.column(0).to_numpy(), bits)
+        for keys in keys_of(batches):
+            cells = _cells(keys, bits)
             # Two probes of one key can meet in one cell; that must not look like two rows.
             cells = np.concatenate([cells[0], cells[1][cells[1] != cells[0]]])
             values, counts = np.unique(cells, return_counts=True)
@@ -78,7 +92,7 @@ def repeated_cells(keys: DataFrame, bits: int) -> np.ndarray:
                              "again": [zlib.compress(again.tobytes(), 1)]})
 
     schema = "segment int, once binary, again binary"
-    notes = keys.mapInArrow(note, schema).withColumn("part", F.spark_partition_id() % 64)
+    notes = rows.mapInArrow(note, schema).withColumn("part", F.spark_partition_id() % 64)
     merged = notes.groupBy("segment", "part").applyInPandas(merge, schema).groupBy("segment").applyInPandas(merge, schema)
     out = np.zeros(bits // 8, np.uint8)
     for row in merged.select("segment", "again").toLocalIterator():
@@ -105,9 +119,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     @F.pandas_udf("boolean")
     def may_repeat(keys: pd.Series) -> pd.Series:
-        cells = _cells(keys.to_numpy(), bits).astype(np.int64)
-        found = (repeated.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1
-        return pd.Series(found.all(axis=0))
+        return pd.Series(touched(repeated.value, keys.to_numpy(), bits))
 
     tested = materialize(hashed.withColumn("maybe", may_repeat("key")), "tested")
     groups = materialize(tested.where("maybe").groupBy("sha").agg(

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.decontamination import benchmark_overlap
 from quarry.llm.exact_dedup import exact_duplicates
+from quarry.llm.lm_scoring import cross_entropy_difference
 from quarry.llm.mixing import mix_sources
+from quarry.llm.passage_dedup import repeated_passages
+from quarry.llm.pseudonyms import pseudonymise_texts
 from quarry.llm.quality import fit_quality, quality_scores
+from quarry.llm.secrets import find_secrets, labelled_findings, train_network
 from quarry.llm.simhash import simhash_groups
 from quarry.llm.token_files import token_index, write_token_files
 from quarry.session import scratch_path
@@ -53,3 +58,30 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is worth keeping, from its text and from its page."""
     docs = load(spark, data_dir, "documents")
     return quality_scores(docs, fit_quality(docs, load(spark, data_dir, "labels")))
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better a model of the documents labelled good predicts each document than one of all documents."""
+    good = load(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
+    return cross_entropy_difference(load(spark, data_dir, "documents"), good)
+
+
+def private_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with personal values replaced by pseudonyms.
+
+    The secret key comes from the session setting ``spark.quarry.pseudonymKey`` (hexadecimal).  Without
+    it each run makes a key of its own, so values are linked within the run only.
+    """
+    given = spark.conf.get("spark.quarry.pseudonymKey", None)
+    return pseudonymise_texts(load(spark, data_dir, "documents"), bytes.fromhex(given) if given else secrets.token_bytes(32))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, tokens and keys in the documents."""
+    docs = load(spark, data_dir, "documents")
+    return find_secrets(docs, train_network(labelled_findings(docs)))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that stand in several documents, and which copy of each stays."""
+    return repeated_passages(load(spark, data_dir, "documents"))
