@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number with optional sign, optionally padded with spaces.
-_WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *$"
-# Full date and time with an optional fraction of up to six digits.
-TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+_WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
+# Full date and time with an optional fraction of up to nine digits.
+TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]"
 ORDER_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -29,5 +29,5 @@ def strict_timestamp(col: Column, pattern: str = TIMESTAMP_PATTERN) -> Column:
 def fitting_decimal(col: Column, precision: int = 18, scale: int = 2) -> Column:
     """Parse a plain decimal number that fits DECIMAL(precision, scale), else NULL."""
     integer_digits = precision - scale
-    pattern = rf"^[+-]?[0-9]{{1,{integer_digits}}}(\.[0-9]{{1,{scale}}})?$"
+    pattern = rf"^[+-]?[0-9]{{1,{integer_digits}}}(\.[0-9]{{1,{scale}}})?\z"
     return F.when(col.rlike(pattern), col.try_cast(f"decimal({precision},{scale})"))

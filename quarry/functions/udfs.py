@@ -10,6 +10,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,19 +47,39 @@ def udf_column(df: DataFrame, fn: Callable, return_type: T.DataType, cols: Itera
     return df.withColumn(out, f(*[F.col(c) for c in cols]))
 
 
-def membership_udf(spark: SparkSession, keys: Iterable[str]):
-    """A vectorised user function testing membership in a broadcast set.
+FILTER_BITS = 1 << 24
 
-    The keys are shipped once to every executor as a broadcast pandas index.
-    A worker unpickles it once and the index builds its hash table on first
-    use, so a batch of n values costs n lookups, however large the set.
-    NULL gives false.
+
+def filter_slots(values: pd.Series) -> np.ndarray:
+    """Two filter slots for each text, from 1 on; one row per slot choice."""
+    hashes = pd.util.hash_array(values.fillna("").to_numpy(dtype=object), categorize=False)
+    return np.stack([hashes % FILTER_BITS, (hashes >> 32) % FILTER_BITS]).astype(np.int64) + 1
+
+
+def membership_udf(keys: DataFrame, key: str):
+    """A vectorised user function that tells whether a text may be among the keys.
+
+    Executors set the bits of a Bloom filter of 2 MB, whose pieces are collected and broadcast.  All
+    keys pass; of other texts about one in 70 does at a million keys, and NULL never.
     """
-    shared = spark.sparkContext.broadcast(pd.Index(sorted(set(keys))))
+    @F.pandas_udf("array<bigint>")
+    def slots(values: pd.Series) -> pd.Series:
+        return pd.Series(list(filter_slots(values).T))
+
+    bits = keys.where(F.col(key).isNotNull()).select(F.explode(slots(key)).alias("slot"))
+    pieces = bits.groupBy(F.bitmap_bucket_number("slot").alias("piece")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    found = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in pieces.collect():
+        found[row["piece"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(found.reshape(-1))
+    slots_of = ship_by_value(filter_slots)
 
     @F.pandas_udf(T.BooleanType())
     def is_member(values: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.get_indexer(values) >= 0, index=values.index)
+        at = slots_of(values) - 1
+        passed = (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1
+        return pd.Series(passed.all(axis=0), index=values.index) & values.notna()
 
     return is_member
 

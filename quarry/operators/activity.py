@@ -22,11 +22,6 @@ def login_col() -> Column:
     return F.col("actor.login")
 
 
-# Largest member set shipped to executors as a broadcast variable (each Python
-# worker holds a copy); beyond it the member filter runs as a semi join instead.
-MAX_BROADCAST_MEMBERS = 500_000
-
-
 def events_of_type(events: DataFrame, event_type: str) -> DataFrame:
     """Events whose type equals ``event_type`` exactly (case-sensitive)."""
     return events.where(F.col("type") == F.lit(event_type))
@@ -82,32 +77,22 @@ def event_counts(events: DataFrame, event_type: str = "PushEvent") -> DataFrame:
 
 
 def events_per_type_like(events: DataFrame, pattern: str) -> DataFrame:
-    """Distinct events per type for the types matching a SQL LIKE pattern."""
-    return (events.where(F.col("type").like(pattern))
+    """Distinct events per type for the types matching a LIKE pattern; a backslash in it stands for itself."""
+    return (events.where(F.col("type").like(pattern.replace("\\", "\\\\")))
             .groupBy("type").agg(F.count_distinct("event_id").alias("events")))
 
 
-def _bounded_members(members: DataFrame, limit: int) -> list[str] | None:
-    rows = members.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [r["login"] for r in rows]
-
-
 def keep_members_sql_udf(events: DataFrame, members: DataFrame,
                          udf_name: str = "is_member", view: str = "activity_events") -> DataFrame:
-    """Member filter through a user function registered by name and called from SQL."""
-    spark = events.sparkSession
-    keys = _bounded_members(members, MAX_BROADCAST_MEMBERS)
-    if keys is None:
-        return keep_members(events, members)
-    spark.udf.register(udf_name, membership_udf(spark, keys))
-    return udf_sql_filter(events, view, f"{udf_name}(actor.login)")
+    """Member filter through a user function registered by name and called from SQL.
+
+    The function tests a Bloom filter of fixed size, whatever the number of members; the few other
+    rows that pass it are removed by an exact semi join.
+    """
+    events.sparkSession.udf.register(udf_name, membership_udf(members, "login"))
+    return keep_members(udf_sql_filter(events, view, f"{udf_name}(actor.login)"), members)
 
 
 def keep_members_broadcast_udf(events: DataFrame, members: DataFrame) -> DataFrame:
-    """Member filter through a user function reading a broadcast member set."""
-    keys = _bounded_members(members, MAX_BROADCAST_MEMBERS)
-    if keys is None:
-        return keep_members(events, members)
-    return events.where(membership_udf(events.sparkSession, keys)(login_col()))
+    """Member filter through a user function reading a broadcast Bloom filter, made exact by a semi join."""
+    return keep_members(events.where(membership_udf(members, "login")(login_col())), members)

@@ -54,10 +54,23 @@ def hash_fraction(key: Column, seed: int = SEED) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), key.cast("string")), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
+SPLIT_BUCKETS = 8192
+
+
 def split_side(df: DataFrame, key: str, ratio: float = 0.7, seed: int = SEED) -> DataFrame:
-    """Add ``side`` = 'train' or 'test' by a seeded hash of the case key."""
-    return df.withColumn("side", F.when(hash_fraction(F.col(key), seed) < F.lit(ratio), "train")
-                         .otherwise("test"))
+    """Add ``side`` = 'train' or 'test' by a seeded hash of the case key.
+
+    Distinct keys are counted in a fixed number of hash buckets, and the cut is the bucket border whose
+    share is nearest to ``ratio``, so the share holds for any set of keys large enough to meet it.
+    """
+    bucket = F.floor(hash_fraction(F.col(key), seed) * SPLIT_BUCKETS).cast("int")
+    counts = {r["b"]: r["n"] for r in df.select(key).distinct().groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    total, below, cut, error = sum(counts.values()), 0, 0, ratio
+    for b in sorted(counts):
+        below += counts[b]
+        if abs(below / total - ratio) < error:
+            cut, error = b + 1, abs(below / total - ratio)
+    return df.withColumn("side", F.when(bucket < cut, "train").otherwise("test"))
 
 
 def forest(trees: int = 3, depth: int = 4, bins: int = 32, seed: int = SEED,

@@ -14,16 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition that treats NULL keys as equal (a NULL key is a group)."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def count_rows(df: DataFrame, condition: Column | None = None) -> DataFrame:
     """All rows and, optionally, the rows meeting a condition, in one pass."""
     aggs = [F.count(F.lit(1)).alias("rows")]
@@ -82,13 +79,14 @@ def cogroup_by_key(left: DataFrame, right: DataFrame, key: str, left_value: str,
                    right_value: str, left_out: str, right_out: str) -> DataFrame:
     """For each key on either side, both sides' values as sorted lists.
 
-    A side without the key contributes an empty list, never NULL.
+    A side without the key contributes an empty list, never NULL.  A NULL key is a key like any other.
     """
-    lv = sorted_list_per_key(left.where(F.col(key).isNotNull()), key, left_value, left_out)
-    rv = sorted_list_per_key(right.where(F.col(key).isNotNull()), key, right_value, right_out)
-    joined = lv.join(rv, key, "full")
+    lv = sorted_list_per_key(left, key, left_value, left_out)
+    rv = sorted_list_per_key(right, key, right_value, right_out)
+    rv = rv.withColumnRenamed(key, "_right_key")
+    joined = lv.join(rv, lv[key].eqNullSafe(rv["_right_key"]), "full")
     return joined.select(
-        key,
+        F.coalesce(F.col(key), F.col("_right_key")).alias(key),
         F.coalesce(F.col(left_out), F.array().cast(lv.schema[left_out].dataType)).alias(left_out),
         F.coalesce(F.col(right_out), F.array().cast(rv.schema[right_out].dataType)).alias(right_out))
 
@@ -110,9 +108,10 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str], order: Seq
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*_cols(group_cols), *order]
-    tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    # Range boundaries come from a sample, so the rows and the counts must come from one run of it.
+    tagged = materialize(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()), "positions")
     spans = tagged.groupBy("_pid", *group_cols).agg(F.min("_mid").alias("_first"),
                                                      F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

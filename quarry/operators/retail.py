@@ -55,14 +55,15 @@ def best_customer(per_customer: DataFrame, measure: str) -> DataFrame:
     return per_customer.orderBy(F.col(measure).desc(), F.col("customer_id").asc()).limit(1)
 
 
-def reward_rows(winner: DataFrame, product: int, reward_date: dt.date | str,
+def reward_rows(per_customer: DataFrame, products: dict[str, int], reward_date: dt.date | str,
                 reward_time: str, amount_type: str = PROMO_AMOUNT) -> DataFrame:
-    """One free line of ``product`` for the winning customer."""
-    return winner.select(F.lit(str(reward_date)).cast("date").alias("txn_date"),
-                         F.lit(reward_time).alias("txn_time"), F.col("customer_id"),
-                         F.lit(product).cast("bigint").alias("product_id"),
-                         F.lit(1).cast("int").alias("quantity"),
-                         F.lit(0).cast(amount_type).alias("amount"))
+    """A free line for the best customer by each measure (``products``: measure to product), all from one aggregate."""
+    best = per_customer.agg(*[F.max(F.struct(measure, (-F.col("customer_id")).alias("c"))).alias(f"_{measure}") for measure in products])
+    lines = F.array(*[F.struct((-F.col(f"_{measure}.c")).alias("customer_id"), F.lit(product).cast("bigint").alias("product_id"))
+                      for measure, product in products.items()])
+    return best.select(F.inline(lines)).where("customer_id is not null").select(
+        F.lit(str(reward_date)).cast("date").alias("txn_date"), F.lit(reward_time).alias("txn_time"), "customer_id", "product_id",
+        F.lit(1).cast("int").alias("quantity"), F.lit(0).cast(amount_type).alias("amount"))
 
 
 def run_promotions(txns: DataFrame, reward_date: dt.date | str = "2026-03-31",
@@ -76,29 +77,22 @@ def run_promotions(txns: DataFrame, reward_date: dt.date | str = "2026-03-31",
     """
     discounted = apply_discount(txns)
     promoted = add_gift_rows(discounted)
-    per_customer = customer_activity(discounted)
-    rewards = [reward_rows(best_customer(per_customer, "txns"), frequent_reward, reward_date, reward_time),
-               reward_rows(best_customer(per_customer, "total"), spender_reward, reward_date, reward_time)]
-    out = promoted
-    for extra in rewards:
-        out = out.unionByName(extra)
-    return out
+    rewards = reward_rows(customer_activity(discounted), {"txns": frequent_reward, "total": spender_reward}, reward_date, reward_time)
+    return promoted.unionByName(rewards)
 
 
 def unit_price_stats(txns: DataFrame) -> DataFrame:
     """Per customer: cheapest and dearest unit price, totals and average unit price.
 
-    Unit prices are compared as exact decimals (``min_by``/``max_by``) and
-    reported as doubles; quantity 0 gives no unit price.
+    A unit price is the quotient of two whole numbers, cents and quantity times 100, rounded once, so
+    larger prices never compare as smaller; quantity 0 gives no unit price.
     """
-    exact = F.try_divide(F.col("amount"), F.col("quantity"))
-    approx = F.try_divide(F.col("amount").cast("double"), F.col("quantity").cast("double"))
+    cents = (F.col("amount") * 100).cast("double")
     priced = txns.select("customer_id", "quantity", "amount",
-                         F.when(F.col("quantity") != 0, exact).alias("_exact"),
-                         F.when(F.col("quantity") != 0, approx).alias("_unit"))
+                         F.when(F.col("quantity") != 0, F.try_divide(cents, F.col("quantity").cast("double") * 100)).alias("_unit"))
     stats = priced.groupBy("customer_id").agg(
-        F.min_by("_unit", "_exact").alias("min_unit_price"),
-        F.max_by("_unit", "_exact").alias("max_unit_price"),
+        F.min("_unit").alias("min_unit_price"),
+        F.max("_unit").alias("max_unit_price"),
         F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
         F.sum("amount").alias("total_amount"))
     avg = F.try_divide(F.col("total_amount").cast("double"), F.col("total_quantity").cast("double"))

@@ -256,7 +256,7 @@ FROM products p LEFT JOIN (SELECT product_id, sum(amount) AS total_amount FROM p
 def unsold_products(spark: SparkSession, data_dir: str, start: str | None = None,
                     end: str | None = None) -> DataFrame:
     """Catalogue products with no purchase row in the inclusive date range."""
-    sold = retail.in_date_range(_purchases(spark, data_dir), start, end).select("product_id")
+    sold = retail.in_date_range(_purchases(spark, data_dir), start, end).select("product_id").distinct()
     return _products(spark, data_dir).join(sold, "product_id", "left_anti")
 
 

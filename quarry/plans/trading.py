@@ -1,7 +1,7 @@
 """Jobs over the trade order feed: validation, stream state and the dashboard.
 
-Stream jobs read the feed table's folder as a file stream (the feed file is
-picked by name), run until all available input is processed and return the
+Stream jobs follow the feed table, one file or a folder of files, as a file
+stream, run until all available input is processed and return the
 final state read from their sink.  Work folders and checkpoints go under the
 shared checkpoint folder.
 """
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from quarry import tables
 from quarry.operators.relational import top_k, top_k_per_group
-from quarry.session import scratch_path
+from quarry.session import materialize, scratch_path
 from quarry.streaming import jobs
-from quarry.streaming.dashboard import TradingDashboard, metric_payload
+from quarry.streaming.dashboard import TradingDashboard, kafka_publisher, metric_payload
 from quarry.streaming.orders import first_arrivals, parse_orders, rejected_lines, traded_value, valid_orders
 from quarry.streaming.sources import stream_table_files
 
@@ -29,7 +29,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_stream(spark: SparkSession, data_dir: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed table as a stream of (arrived_at, line)."""
-    return stream_table_files(spark, data_dir, f"{FEED}.parquet", max_files_per_trigger)
+    # A file stream takes a folder or a pattern; this pattern matches the table either way.
+    return stream_table_files(spark, f"{tables.table_path(data_dir, FEED)[:-1]}[t]", max_files_per_trigger=max_files_per_trigger)
 
 
 def _valid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +89,13 @@ def side_counts_per_slot(spark: SparkSession, data_dir: str, work_dir: str | Non
                          horizon: str | None = None) -> DataFrame:
     """Buy and sell counts per 5-second slot of first arrival.
 
-    Each batch's counts are written to their own folder as a single file; a
+    Each slot's counts are written to a folder of their own as a single file; a
     slot that straddles two batches is the sum of its two partial counts.
     ``horizon`` bounds the redelivery state (see ``jobs.first_deliveries``).
     """
     work = work_dir or scratch_path(spark, "side-counts")
     sink = jobs.ChangelogSink(f"{work}/batches", lambda b: _slot_counts(jobs.fresh_orders(b)),
-                              single_file=True)
+                              folder_per="slot_start")
     jobs.run_stream(jobs.first_deliveries(_valid_stream(spark, data_dir), horizon), sink,
                     f"{work}/checkpoint", output_mode=jobs.first_delivery_mode(horizon))
     changes = jobs.read_changelog(spark, f"{work}/batches", "slot_start timestamp, side string, orders bigint")
@@ -171,7 +172,7 @@ def _order_time_windows(spark: SparkSession, data_dir: str, work_dir: str | None
     stream = jobs.pane_volumes(jobs.drop_redeliveries(_valid_stream(spark, data_dir), horizon), "order_time")
     jobs.run_stream(stream, jobs.ChangelogSink(f"{work}/panes"), f"{work}/checkpoint")
     panes = jobs.read_latest(spark, f"{work}/panes", _PANES_DDL, ["symbol", "pane_start"], ["volume", "orders"])
-    return jobs.windows_from_panes(panes)
+    return jobs.windows_from_panes(materialize(panes, "panes"))
 
 
 def sliding_symbol_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -214,7 +215,7 @@ def sliding_symbol_volume_by_arrival(spark: SparkSession, data_dir: str,
     changes = jobs.read_changelog(spark, f"{work}/panes", _PANES_DDL)
     panes = changes.groupBy("symbol", "pane_start").agg(F.sum("volume").alias("volume"),
                                                         F.sum("orders").alias("orders"))
-    return jobs.windows_from_panes(panes)
+    return jobs.windows_from_panes(materialize(materialize(panes, "panes"), "panes"))
 
 
 def top_symbols(spark: SparkSession, data_dir: str, k: int = 5, work_dir: str | None = None,
@@ -263,10 +264,23 @@ def run_dashboard(spark: SparkSession, feed: DataFrame, work_dir: str, publish=N
 
 
 def trading_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-batch dashboard metrics (metric, items) after the feed has been consumed."""
+                      max_files_per_trigger: int | None = None, publish=None, servers: str | None = None,
+                      topic: str | None = None, processing_time: str | None = None,
+                      run_seconds: float | None = None) -> DataFrame:
+    """Per-batch dashboard metrics (metric, items) of the feed.
+
+    By default the job ends when it has consumed what is there.  With ``processing_time`` (say "5
+    seconds") it looks for new lines that often, for ``run_seconds`` or until a query fails.  Each
+    batch's metrics go to ``publish``, or to the Kafka ``topic`` at ``servers``.
+    """
     work = work_dir or scratch_path(spark, "dashboard")
-    dashboard = run_dashboard(spark, order_stream(spark, data_dir, max_files_per_trigger), work)
+    if publish is None and topic:
+        publish = kafka_publisher(servers, topic)
+    dashboard = run_dashboard(spark, order_stream(spark, data_dir, max_files_per_trigger), work, publish, processing_time)
+    if processing_time:
+        dashboard.queries[-1].awaitTermination(run_seconds)
+        for query in dashboard.queries:
+            query.stop()
     return dashboard.latest_metrics(spark)
 
 
@@ -287,9 +301,12 @@ FROM (SELECT symbol, sum(amount) AS volume FROM o, t
 """
 
 
-def metric_feed_payload(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The (key, value) records the dashboard publishes to the metrics topic."""
-    return metric_payload(trading_dashboard(spark, data_dir, work_dir))
+def metric_feed_payload(spark: SparkSession, data_dir: str, work_dir: str | None = None, **options) -> DataFrame:
+    """The (key, value) records the dashboard publishes to the metrics topic.
+
+    ``options`` are those of :func:`trading_dashboard`, such as the servers and topic to publish to.
+    """
+    return metric_payload(trading_dashboard(spark, data_dir, work_dir, **options))
 
 
 METRIC_FEED_PAYLOAD_SQL = f"SELECT metric AS key, to_json(items) AS value FROM ({TRADING_DASHBOARD_SQL})"
@@ -299,16 +316,19 @@ def order_console_preview(spark: SparkSession, data_dir: str, n: int = 10,
                           work_dir: str | None = None) -> DataFrame:
     """Print the first ``n`` parsed records of every batch to the console.
 
-    Returns one row per batch with its id and input row count, taken from the
-    query's progress reports.
+    Only those ``n`` rows reach the driver.  Returns one row per batch with its id and row count.
     """
     work = work_dir or scratch_path(spark, "console-preview")
     parsed = parse_orders(order_stream(spark, data_dir))
-    query = (parsed.writeStream.format("console").option("numRows", n).option("truncate", False)
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
-    return spark.createDataFrame(progress, "batch_id bigint, input_rows bigint")
+    counts = jobs.ChangelogSink(f"{work}/batches", lambda b: b.agg(F.count(F.lit(1)).alias("input_rows")))
+
+    def preview(batch: DataFrame, batch_id: int) -> None:
+        batch.limit(n).show(n, truncate=False)
+        counts(batch, batch_id)
+
+    jobs.run_stream(parsed, preview, f"{work}/checkpoint", output_mode="append")
+    return jobs.read_changelog(spark, f"{work}/batches", "input_rows bigint").select(
+        F.col("batch_id").cast("bigint"), "input_rows")
 
 
 def hourly_traded_value(spark: SparkSession, data_dir: str) -> DataFrame:

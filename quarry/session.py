@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -70,3 +70,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if "://" in root:
         return f"{root}/quarry/{name}"
     return os.path.join(root, "quarry", name)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write a frame to the shared folder and read it back.
+
+    The lineage ends there, so a lost executor costs a read and not a recomputation, everything
+    built on the frame sees the same rows, and joins see a plain scan whose size Spark knows and
+    whose hot keys it can split.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,7 +7,6 @@ when the target exists.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,15 +40,16 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 
 def scan_csv(spark: SparkSession, path: str, sep: str = ",",
-             schema: T.StructType | None = None, sampling_ratio: float = 1.0) -> DataFrame:
+             schema: T.StructType | None = None, sampling_ratio: float = 1.0,
+             multi_line: bool = False) -> DataFrame:
     """Read CSV with a header; types are inferred unless a schema is given.
 
-    Quoted fields may span lines.  As with JSON, inference costs an extra
+    With ``multi_line`` quoted fields may span lines, and each file is read by a single task.  As with JSON, inference costs an extra
     pass; ``sampling_ratio`` below 1 infers from a sample.
     """
     configure(spark)
     reader = (spark.read.option("header", True).option("sep", sep)
-              .option("multiLine", True).option("timestampFormat", MICROS_TIMESTAMP_FORMAT))
+              .option("multiLine", multi_line).option("timestampFormat", MICROS_TIMESTAMP_FORMAT))
     if schema is None:
         reader = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio)
     else:
@@ -92,18 +92,22 @@ def write_format(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists"
     if fmt in ("json", "csv"):
         writer = writer.option("timestampFormat", MICROS_TIMESTAMP_FORMAT)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
     writer.save(path)
 
 
 def read_format(spark: SparkSession, path: str, fmt: str,
-                schema: T.StructType | None = None) -> DataFrame:
-    """Read back what :func:`write_format` wrote."""
+                schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
+    """Read back what :func:`write_format` wrote.
+
+    CSV values may hold line ends; if none does, turn ``multi_line`` off so that large files can be split.
+    """
     reader = spark.read.format(fmt)
     if fmt in ("json", "csv"):
         reader = reader.option("timestampFormat", MICROS_TIMESTAMP_FORMAT)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.option("header", True).option("multiLine", multi_line)
     if schema is not None and fmt in ("json", "csv"):
         reader = reader.schema(schema)
     return reader.load(path)
@@ -126,26 +130,11 @@ def write_delimited(df: DataFrame, path: str, sep: str) -> None:
 def write_table(df: DataFrame, name: str) -> None:
     """Save as a catalog table, replacing a table of the same name.
 
-    A managed table is used when possible.  With a per-session catalog, a
-    folder left under the warehouse by an earlier session blocks the managed
-    name although no table owns it; the table is then saved as an external
-    table in a new folder beside it, leaving the old files untouched.  When
-    the warehouse folder cannot be written, the table is saved as an external
-    table under the shared checkpoint folder.
+    Every save goes to a new folder under the shared one, so it never meets files that an earlier
+    session or another version of the table left behind.
     """
-    try:
-        df.write.mode("overwrite").saveAsTable(name)
-    except Exception as err:
-        message = str(err)
-        spark = df.sparkSession
-        if "LOCATION_ALREADY_EXISTS" in message:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-            location = f"{warehouse}/{name}-{uuid.uuid4().hex[:12]}"
-        elif "Permission denied" in message or "Mkdirs failed" in message:
-            location = scratch_path(spark, f"table-{name}")
-        else:
-            raise
-        df.write.mode("overwrite").option("path", location).saveAsTable(name)
+    location = scratch_path(df.sparkSession, f"table-{name}")
+    df.write.mode("overwrite").option("path", location).saveAsTable(name)
 
 
 def sql_query(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:

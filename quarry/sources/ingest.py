@@ -32,9 +32,16 @@ def _typed(col: Column, data_type: T.DataType) -> Column:
     return col.try_cast(data_type)
 
 
-def _required(col: Column, name: str) -> Column:
-    return F.when(col.isNull(), F.raise_error(F.lit(f"required field {name} is missing or invalid"))
-                  ).otherwise(col)
+def _with_all(df: DataFrame, required: Sequence[str]) -> DataFrame:
+    """All rows; any NULL in the named columns fails the job, whichever columns are used later.
+
+    The check is a filter, which a query keeps even if it only counts rows.
+    """
+    if not required:
+        return df
+    missing = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required])
+    return df.where(F.when(missing.isNotNull(), F.raise_error(F.concat(
+        F.lit("required field missing or invalid: "), missing)).cast("boolean")).otherwise(F.lit(True)))
 
 
 def type_fields(fields: DataFrame, schema: T.StructType,
@@ -42,11 +49,8 @@ def type_fields(fields: DataFrame, schema: T.StructType,
     """Cast string fields to ``schema`` leniently; ``required`` fields must parse."""
     cols = []
     for field in schema.fields:
-        typed = _typed(F.col(field.name), field.dataType)
-        if field.name in required:
-            typed = _required(typed, field.name)
-        cols.append(typed.alias(field.name))
-    return fields.select(*cols)
+        cols.append(_typed(F.col(field.name), field.dataType).alias(field.name))
+    return _with_all(fields.select(*cols), required)
 
 
 def ingest_lenient(spark: SparkSession, path: str, sep: str, schema: T.StructType,
@@ -59,7 +63,7 @@ def ingest_lenient(spark: SparkSession, path: str, sep: str, schema: T.StructTyp
 
 def require_all(df: DataFrame) -> DataFrame:
     """Pass every row through unchanged, failing the job on any NULL value."""
-    return df.select(*[_required(F.col(c), c).alias(c) for c in df.columns])
+    return _with_all(df, df.columns)
 
 
 def ingest_strict(spark: SparkSession, path: str, sep: str, schema: T.StructType) -> DataFrame:
@@ -70,6 +74,6 @@ def ingest_strict(spark: SparkSession, path: str, sep: str, schema: T.StructType
     """
     configure(spark)
     df = (spark.read.schema(schema).option("sep", sep).option("quote", "")
-          .option("mode", "FAILFAST").option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+          .option("mode", "FAILFAST").option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]")
           .csv(path))
     return require_all(df)

@@ -128,11 +128,11 @@ def _windows_by_sweep(p: DataFrame, n: int) -> DataFrame:
     group however many orders arrive; what earlier buckets leave active is
     carried in by a running sum over each symbol's buckets (one row per bucket).
     """
-    plus = p.select("symbol", (F.col("slot") + 1).alias("t"), F.col("volume").alias("dv"),
-                    F.col("orders").alias("dc"))
-    minus = p.select("symbol", (F.col("slot") + n + 1).alias("t"), (-F.col("volume")).alias("dv"),
-                     (-F.col("orders")).alias("dc"))
-    events = plus.unionByName(minus).withColumn("b", F.floor(F.col("t") / n))
+    slot, volume, orders = F.col("slot"), F.col("volume"), F.col("orders")
+    events = p.select("symbol", F.inline(F.array(
+        F.struct((slot + 1).alias("t"), volume.alias("dv"), orders.alias("dc")),
+        F.struct((slot + n + 1).alias("t"), (-volume).alias("dv"), (-orders).alias("dc"))))
+    ).withColumn("b", F.floor(F.col("t") / n))
     per_bucket = events.groupBy("symbol", "b").agg(F.sum("dv").alias("bv"), F.sum("dc").alias("bc"))
     earlier = Window.partitionBy("symbol").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select("symbol", "b", F.coalesce(F.sum("bv").over(earlier), F.lit(0)).alias("cv"),
@@ -181,16 +181,19 @@ class ChangelogSink:
     A replayed batch overwrites its own folder, so the folder always holds
     exactly one copy of every committed batch.  ``fmt`` is any file format;
     with ``text`` the columns are joined by ``sep`` into one line per row.
-    ``single_file`` writes each batch as one file (for small per-batch results).
+    ``single_file`` writes each batch as one file (for small per-batch results);
+    ``folder_per`` writes one folder with a single file for each value of a column.
     """
 
     def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
-                 single_file: bool = False, fmt: str = "parquet", sep: str = ","):
+                 single_file: bool = False, fmt: str = "parquet", sep: str = ",",
+                 folder_per: str | None = None):
         self.path = path.rstrip("/")
         self.transform = transform
         self.single_file = single_file
         self.fmt = fmt
         self.sep = sep
+        self.folder_per = folder_per
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         out = self.transform(batch) if self.transform else batch
@@ -199,7 +202,10 @@ class ChangelogSink:
             out = out.select(F.concat_ws(self.sep, *fields).alias("value"))
         if self.single_file:
             out = out.coalesce(1)
-        out.write.mode("overwrite").format(self.fmt).save(f"{self.path}/batch_id={batch_id}")
+        if self.folder_per:
+            out = out.repartition(self.folder_per)
+        writer = out.write.partitionBy(self.folder_per) if self.folder_per else out.write
+        writer.mode("overwrite").format(self.fmt).save(f"{self.path}/batch_id={batch_id}")
 
 
 def read_changelog(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:

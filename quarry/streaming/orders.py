@@ -16,7 +16,7 @@ from quarry.functions.parse import ORDER_TIME_PATTERN, fitting_decimal
 from quarry.functions.text import split_literal
 
 ORDER_COLUMNS = ["order_time", "order_id", "client_id", "symbol", "amount", "price", "buy"]
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _integer(field: Column, type_name: str) -> Column:
