@@ -51,6 +51,18 @@ def first_column(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (batch.column(0).to_numpy() for batch in batches if batch.num_rows)
 
 
+def gathered(arrays: Iterator[np.ndarray], size: int = 1 << 20) -> Iterator[np.ndarray]:
+    """The same values in arrays of at least ``size``, the last one aside, as each array costs a pass over the filter."""
+    ready = []
+    for array in arrays:
+        ready.append(array)
+        if sum(map(len, ready)) >= size:
+            yield np.concatenate(ready)
+            ready = []
+    if ready:
+        yield np.concatenate(ready)
+
+
 def repeated_cells(rows: DataFrame, bits: int, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]] = first_column) -> np.ndarray:
     """Bitmap of the filter cells that more than one key touches.
 
@@ -61,7 +73,7 @@ def repeated_cells(rows: DataFrame, bits: int, keys_of: Callable[[Iterator[pa.Re
 
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         notes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for keys in keys_of(batches):
+        for keys in gathered(keys_of(batches)):
             cells = _cells(keys, bits)
             # Two probes of one key can meet in one cell; that must not look like two rows.
             cells = np.concatenate([cells[0], cells[1][cells[1] != cells[0]]])

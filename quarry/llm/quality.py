@@ -226,7 +226,7 @@ def _rows(table: pa.Table) -> Rows:
     return Rows(slots.flatten().to_numpy(), begin, pages if len(table) else np.zeros((0, 10)))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000, max_pool: int = 4000) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, max_pool: int = 3000) -> QualityModel:
     """Train on a bounded sample of documents; the model then scores all of them.
 
     ``labels`` has ``doc_id, quality, toxic`` (0 or 1); a document is worth keeping if its quality is
