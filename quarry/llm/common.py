@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Smallest node reachable from each node of an undirected graph.
 
     ``edges`` has two BIGINT columns ``a`` and ``b``; loops and repeats do no harm.  Returns
-    ``node, root``, one row per node that has a link to another node.
+    ``node, root`` for every node that can reach a smaller one.
 
     Alternates two steps until nothing changes: every node links its larger neighbours to the
     smallest node it knows, then its smaller neighbours and itself.  The links end up as one star

@@ -56,7 +56,7 @@ def matches(text: bytes, automaton: ahocorasick.Automaton) -> tuple[int, np.ndar
     """Number of words, which of them lie in a window, and the items that own the windows."""
     words = words_of(text)
     framed = f" {b' '.join(words).decode('latin-1')} "
-    found = list(automaton.iter(framed)) if words else []
+    found = list(automaton.iter(framed)) if words and len(automaton) else []
     hit = np.zeros(len(words), np.bool_)
     if found:
         gaps = np.flatnonzero(np.frombuffer(framed.encode("latin-1"), np.uint8) == 32)
