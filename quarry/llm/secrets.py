@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import pieces
+from quarry.llm.common import materialize, pieces
 
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""")
 NAMES = re.compile("(?ai:passw|secret|token|api_?key)")
@@ -184,7 +184,7 @@ def labelled_findings(docs: DataFrame, limit: int = 2000, text_col: str = "text"
                     rows.append({"shown": window(text, m.start(), min(m.end(), m.start() + INSIDE)), "label": 0})
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("shown", pa.string()), ("label", pa.int32())]))
 
-    found = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "shown string, label int")
+    found = materialize(docs.select(F.col(text_col).cast("string")).mapInArrow(run, "shown string, label int"), "findings")
     order = [F.xxhash64("shown"), F.col("shown")]
     both = [found.where(F.col("label") == y).orderBy(*order).limit(limit) for y in (0, 1)]
     return [(r.shown, r.label) for r in both[0].union(both[1]).collect()]
