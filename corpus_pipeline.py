@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.llm.common import materialize
 from quarry.llm.decontamination import benchmark_overlap
 from quarry.llm.jobs import tokenizer_json
-from quarry.llm.mixing import mix_sources, repeat_texts
+from quarry.llm.mixing import mixed_texts
 from quarry.llm.quality import fit_quality, quality_column
 from quarry.llm.simhash import simhash_groups
 from quarry.llm.token_files import read_blocks, write_token_files
@@ -43,7 +43,7 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix takes them; one taken in part has its first words only."""
-    return repeat_texts(docs, mix_sources(docs))
+    return mixed_texts(docs)
 
 
 def token_blocks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,12 +17,18 @@ from quarry.llm.common import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 SHARD_WORDS = 50_000
 MAX_SHARDS = 1 << 16
+# What orders the documents of a shard.
+PLACE = ("turn", "doc_id", "size")
 
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def _turn(seed: int, *columns: Column) -> Column:
+    return F.xxhash64(F.lit(seed), *columns)
+
+
 def highest_quotients(parties: DataFrame, group: list[str], weight: str, seats: str, order: list[str]) -> DataFrame:
     """Add ``blocks``: each party's seats by the method of highest quotients, within ``group``.
 
@@ -69,18 +75,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, r
                     .alias("target")))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, repeat: int = 2,
-                block_words: int = 16, seed: int = 42, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
-    """How many words a mix with the given source weights takes from each document.
-
-    Returns one row per input row: ``doc_id, source, size`` (words), ``source_size``, ``target``
-    (words the mix wants of the source) and ``taken`` (words it takes, repeats counted: whole
-    passes over the document, then the first words of it).
-
-    Null texts have no words and give none.  A null source is a source of its own, listed last.
-    Rows that repeat or lack an id are separate documents.  An empty table gives an empty result.
-    """
+def _placed(docs: DataFrame, weights: tuple[float, ...], share: float, repeat: int, block_words: int, seed: int,
+            id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """Each document's place in its shard, and what the shard's quota takes of it: ``passes`` whole copies and ``extra`` words."""
     sized = materialize(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                                     word_count(F.col(text_col)).alias("size")), "sized")
     sources = materialize(source_targets(
@@ -90,42 +87,76 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
         F.col("source").alias("of"), "source_size", "target", F.col("blocks").alias("source_blocks"),
         F.least(F.lit(MAX_SHARDS), F.ceil(F.col("source_size") / SHARD_WORDS) + 1).cast("long").alias("shards"))
     quotas = materialize(quotas, "quotas")
+    turn = _turn(seed, F.col("doc_id"), F.col("size"))
     dealt = materialize(sized.join(quotas, F.col("source").eqNullSafe(F.col("of")))
-                        .withColumn("turn", F.xxhash64(F.lit(seed), "doc_id", "size"))
-                        .withColumn("shard", F.pmod("turn", "shards"))
-                        .drop("of", "shards"), "dealt")
+                        .withColumn("shard", F.pmod(turn, "shards")).withColumn("turn", _turn(seed + 1, turn))
+                        .drop("of"), "dealt")
     keys = ["source", "shard"]
     shards = dealt.groupBy(*keys, "source_blocks").agg(F.sum("size").alias("words"))
     shards = highest_quotients(shards, ["source"], "words", "source_blocks", [F.col("shard")]).select(
         F.col("source").alias("of"), F.col("shard").alias("in"),
         F.least(F.col("blocks") * block_words, repeat * F.col("words")).alias("quota"), "words")
     shards = materialize(shards, "shards")
-    in_turn = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "turn"), "doc_id", "size")
-    placed = (dealt.withColumn("end", F.sum("size").over(in_turn.rowsBetween(Window.unboundedPreceding, 0)))
+    # Rows that agree in id and size share a place, so the running sum covers all of them.
+    placed = (dealt.withColumn("end", F.sum("size").over(Window.partitionBy(*keys).orderBy(*PLACE)))
+              .withColumn("alike", F.count(F.lit(1)).over(Window.partitionBy(*keys, *PLACE)))
               .join(shards, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("in"))))
     passes = F.when(F.col("words") > 0, F.floor(F.col("quota") / F.col("words"))).otherwise(0).cast("long")
-    rest = F.col("quota") - passes * F.col("words")
-    extra = F.least(F.col("size"), F.greatest(F.lit(0), rest - (F.col("end") - F.col("size"))))
-    return placed.select("doc_id", "source", "size", "source_size", "target",
-                         (passes * F.col("size") + extra).cast("long").alias("taken"))
+    left = F.col("quota") - F.col("passes") * F.col("words") - (F.col("end") - F.col("alike") * F.col("size"))
+    return placed.withColumn("passes", passes).withColumn(
+        "extra", F.least(F.col("size"), F.greatest(F.lit(0), F.floor(left / F.col("alike")))).cast("long"))
+
 
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, repeat: int = 2,
+                block_words: int = 16, seed: int = 42, id_col: str = "doc_id", text_col: str = "text",
+                source_col: str = "source") -> DataFrame:
+    """How many words a mix with the given source weights takes from each document.
+
+    Returns one row per input row: ``doc_id, source, size`` (words), ``source_size``, ``target``
+    (words the mix wants of the source) and ``taken`` (words it takes, repeats counted: whole
+    passes over the document, then the first words of it).
+
+    Null texts have no words and give none.  A null source is a source of its own, listed last.
+    Rows that repeat or lack an id are separate documents; those of equal id and size are taken alike.
+    An empty table gives an empty result.
+    """
+    return _placed(docs, weights, share, repeat, block_words, seed, id_col, text_col, source_col).select(
+        "doc_id", "source", "size", "source_size", "target", (F.col("passes") * F.col("size") + F.col("extra")).alias("taken"))
+
+
+def mixed_texts(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, repeat: int = 2,
+                block_words: int = 16, seed: int = 42, id_col: str = "doc_id", text_col: str = "text",
+                source_col: str = "source") -> DataFrame:
+    """The documents as ``mix_sources`` takes them: whole copies, then one copy cut to the remaining words.
 
-def repeat_texts(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents as the mix takes them: whole copies, then one copy cut to the remaining words.
+    The columns are those of ``docs``, with ``n_chars`` counted anew if there is one.  A document that
+    gives no words is left out.
 
-    ``mix`` comes from ``mix_sources``.  A document that gives no words is left out.  The columns are
-    those of ``docs``; rows are matched by id, so a document without an id is left out too, and rows
-    that share an id share what the mix takes.
+    Each shard is taken up to one place in its order.  Those places, at most 65,536 for each source, are
+    joined to the documents, which tells what each gives; so the texts stay where they are as long as
+    Spark finds the places small enough to broadcast.
     """
-    counts = mix.where("doc_id is not null").groupBy("doc_id").agg(
-        F.min("size").alias("_size"), F.min("taken").alias("_taken")).where("_taken > 0")
-    kept = docs.join(materialize(counts, "counts"), "doc_id")
-    whole = F.floor(F.col("_taken") / F.col("_size")).cast("int")
-    rest = F.col("_taken") % F.col("_size")
-    copies = kept.withColumn("_words", F.explode(F.concat(
-        F.array_repeat(F.lit(-1).cast("long"), whole), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<long>")))))
-    begin = F.regexp_substr(F.col("text"), F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("_words"), F.lit("}+")))
-    cut = copies.withColumn("text", F.when(F.col("_words") < 0, F.col("text")).otherwise(begin))
+    placed = _placed(docs, weights, share, repeat, block_words, seed, id_col, text_col, source_col)
+    stops = materialize(placed.groupBy("source", "shards", "shard").agg(
+        F.max("passes").alias("_passes"), F.max(F.when(F.col("extra") > 0, F.struct(*PLACE, "extra"))).alias("_stop")), "stops")
+    counts = stops.select(F.col("source").alias("_of"), F.col("shards").alias("_shards")).distinct()
+    stops = stops.select(F.col("source").alias("_in"), F.col("shard").alias("_shard"), "_passes", "_stop")
+    turn = _turn(seed, F.col(id_col), F.col("_size"))
+    found = (docs.withColumn("_size", word_count(F.col(text_col))).where("_size > 0")
+             .join(counts, F.col(source_col).eqNullSafe(F.col("_of")))
+             .withColumn("_own", F.pmod(turn, "_shards"))
+             .join(stops, F.col(source_col).eqNullSafe(F.col("_in")) & (F.col("_own") == F.col("_shard"))))
+    place = F.struct(_turn(seed + 1, turn).alias("turn"), F.col(id_col).alias("doc_id"), F.col("_size").alias("size"))
+    stop = F.struct(*[F.col("_stop")[name].alias(name) for name in PLACE])
+    extra = F.when(F.col("_stop").isNull() | (place > stop), 0).when(place < stop, F.col("_size")).otherwise(F.col("_stop")["extra"])
+    copies = (found.withColumn("_extra", extra)
+              .withColumn("_whole", (F.col("_passes") + F.when(F.col("_extra") == F.col("_size"), 1).otherwise(0)).cast("int"))
+              .withColumn("_words", F.explode(F.concat(
+                  F.array_repeat(F.lit(-1).cast("long"), F.col("_whole")),
+                  F.when((F.col("_extra") > 0) & (F.col("_extra") < F.col("_size")), F.array("_extra"))
+                  .otherwise(F.array().cast("array<long>"))))))
+    begin = F.regexp_substr(F.col(text_col), F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("_words"), F.lit("}+")))
+    cut = copies.withColumn(text_col, F.when(F.col("_words") < 0, F.col(text_col)).otherwise(begin))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("_words") < 0, F.col("n_chars")).otherwise(F.length("text").cast("long")))
+        cut = cut.withColumn("n_chars", F.when(F.col("_words") < 0, F.col("n_chars")).otherwise(F.length(text_col).cast("long")))
     return cut.select(*docs.columns)
