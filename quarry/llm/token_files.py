@@ -13,8 +13,10 @@ coded on its own: see ``idcoder``.  Its row has
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,22 @@ BLOCKS_ARROW = pa.schema([
     ("docs", pa.list_(pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64())]))), ("data", pa.binary())])
 
 
+# Rows handed to a task at a time; texts can be long, and each side of the exchange holds a copy.
+BATCH_ROWS = 500
+BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Exchange at most ``BATCH_ROWS`` rows at a time with Python while an action runs."""
+    before = spark.conf.get(BATCH_KEY)
+    spark.conf.set(BATCH_KEY, str(min(int(before), BATCH_ROWS) if int(before) > 0 else BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_KEY, before)
+
+
 def crc(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
@@ -88,6 +106,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     A null text counts as empty.  Documents without an id come first; equal ids follow each other.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task on each core already; threads of the tokenizer would only add memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, part = TextEncoder(tokenizer_json), TaskContext.get().partitionId()
         ready: list[tuple[list[dict], np.ndarray]] = []
         docs_in, ids_in, size, before, number = [], [], 0, 0, 0
@@ -119,7 +139,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
             yield rows()
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, BLOCKS).write.parquet(path)
+    with small_batches(docs.sparkSession):
+        texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, BLOCKS).write.parquet(path)
 
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
