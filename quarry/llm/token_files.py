@@ -34,7 +34,9 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 BLOCK_IDS = 1 << 16
 # Blocks that are coded side by side.
 GROUP = 8
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 50_000
+# Text tokenised in one step; the ids and pieces of its words take some thirty times as much memory.
+TEXT_BYTES = 1 << 18
 
 BLOCKS = ("part int, block int, first long, n_ids long, ids_crc32 long, "
           "docs array<struct<doc_id: long, n_tokens: long>>, data binary")
@@ -81,8 +83,15 @@ class TextEncoder:
         self.split = regex.compile(WORDS).findall
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint16).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words as one sequence, which takes half the time and memory of one result a word."""
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, np.uint16).tobytes()
+        ends = 2 * np.searchsorted(np.array(found.word_ids), np.arange(len(words)), side="right")
+        begin = 0
+        for word, end in zip(words, ends.tolist()):
+            self.known[word] = ids[begin:end]
+            begin = end
 
     def __call__(self, texts: list[str], end: int) -> list[np.ndarray]:
         """Ids of each text, ``end`` appended."""
@@ -91,11 +100,11 @@ class TextEncoder:
             words = [self.split(t) for t in texts]
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
-            new = list(set().union(*words) - self.known.keys())
-            self.known.update(zip(new, self._encode(new)))
+            if new := list(set().union(*words) - self.known.keys()):
+                self._learn(new)
             found = [b"".join(map(self.known.__getitem__, w)) for w in words]
         else:
-            found = self._encode(texts)
+            found = [np.array(e.ids, np.uint16).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return [np.frombuffer(f + last, np.uint16) for f in found]
 
 
@@ -122,7 +131,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
             ready.clear()
             return pa.RecordBatch.from_pylist(out, BLOCKS_ARROW)
 
-        for piece in pieces(batches, 1):
+        for piece in pieces(batches, 1, TEXT_BYTES):
             texts = [t or "" for t in piece.column(1).to_pylist()]
             for doc_id, ids in zip(piece.column(0).to_pylist(), encoder(texts, end_id)):
                 docs_in.append({"doc_id": doc_id, "n_tokens": len(ids)})
