@@ -41,7 +41,8 @@ class _Model:
 
     def __init__(self, block_of: np.ndarray):
         n = len(block_of)
-        self.rows = np.tile(EVEN, (int(block_of.max()) + 1) * ROWS).reshape(-1, 16)
+        # Each row of counts is one item of 32 bytes, as numpy reads and writes those at random places twice as fast.
+        self.rows = np.tile(EVEN, (int(block_of.max()) + 1) * ROWS).view("V32")
         self.base = block_of.astype(np.int64) * ROWS
         self.start = np.arange(n) * 16
         self.weights = [np.full(n, w, np.float32) for w in (0.2, 0.3, 0.5)]
@@ -58,7 +59,7 @@ class _Model:
         for k, seed in enumerate(self.seeds):
             self.at.append(((seed + step) * 0x165667B1 & 0xFFFFFFFF) >> (32 - HASH_BITS))
             self.at[-1] += first + (k << HASH_BITS)
-        self.found = [self.rows.take(at, axis=0) for at in self.at]
+        self.found = [self.rows.take(at).view(np.int16).reshape(-1, 16) for at in self.at]
         # A context that was never met still predicts evenly and has no say.
         one, two = (w * (f[:, 7] != EVEN[7]) for w, f in zip(self.weights[1:], self.found[1:]))
         total = self.weights[0] + one + two
@@ -92,7 +93,10 @@ class _Model:
             np.maximum(weight, np.float32(0.01), out=weight)
         target = TARGETS.take(symbol, axis=0)
         for at, found, rate in zip(self.at, self.found, RATES):
-            self.rows[at] = found + ((target - found) >> rate)
+            step = target - found
+            step >>= rate
+            step += found
+            self.rows[at] = step.view("V32").reshape(-1)
 
     def end_id(self, ids: np.ndarray) -> None:
         self.before = ids, self.before[0]
