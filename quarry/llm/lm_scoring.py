@@ -2,112 +2,125 @@
 
 Two bigram models are compared, one of the target documents and one of the whole corpus.  They are
 matched: same vocabulary, order and smoothing, and the corpus counts are scaled to the size of the
-target.  The vocabulary is a hash of the lower-case word, so it covers every word and has a fixed size;
-pairs of words are hashed to slots of their own.  A document's score is the mean difference of the two
-models' losses over its words; below zero means closer to the target.
+target.  The vocabulary is every word of the corpus in lower case; words and pairs of words are known by
+64-bit hashes.  A document's score is the mean difference of the two models' losses over its words; below
+zero means closer to the target.
+
+The counts grow with the corpus, so they stay in Spark.  Documents are dealt into blocks of a few
+megabytes; each block sends the counts of its words and pairs, and gets back their sums over all blocks.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import materialize, pieces, utf8
 from quarry.llm.features import Words, mix, sums
 
-WORDS = 1 << 18
-PAIRS = 1 << 20
-SEGMENT = 1 << 16
-
+BLOCK_BYTES = 1 << 23
+# Keys of words are even, keys of pairs odd.  The first word of a text follows a start sign.
+START = np.uint64(0)
 
-def slots(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Slot of each word, of the word before it, and of the pair; and where each text's words begin.
 
-    The first word of a text follows a start sign, which has the last word slot to itself.
-    """
+def keys_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key of each word, of the pair it forms with the word before it, and where each text's words begin."""
     words = Words(texts)
-    found = (words.hashes() % np.uint64(WORDS - 1)).astype(np.int64)
-    before = np.append(WORDS - 1, found[:-1])[:len(found)]
-    first = words.first[:-1]
-    before[first[first < words.first[1:]]] = WORDS - 1
-    pairs = (mix((before * WORDS + found).view(np.uint64)) % np.uint64(PAIRS)).astype(np.int64)
-    return found, before, pairs, words.first
+    found = words.hashes() & ~np.uint64(1)
+    pairs = mix(mix(shifted(found, words.first, START)) + found) | np.uint64(1)
+    return found, pairs, words.first
 
 
-def count_words(docs: DataFrame) -> np.ndarray:
-    """Counts over all texts, ``[corpus or target, slot]``: word slots, then pair slots.
+def shifted(values: np.ndarray, first: np.ndarray, start) -> np.ndarray:
+    """The value of the word before each word, ``start`` for the first word of a text."""
+    before = np.append(values[:1], values[:-1])
+    before[first[:-1][np.diff(first) > 0]] = start
+    return before
 
-    ``docs`` has ``text`` and the Boolean ``chosen``.  Every task sends its counts in compressed
-    segments, which are added up segment by segment; only the sums, of fixed size, reach the driver.
-    """
+
+def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, in order, with the sums of its columns in ``counts``."""
+    if not len(keys):
+        return keys, counts
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[starts], np.add.reduceat(counts[:, order], starts, axis=1)
+
+
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """The documents with the number of their ``block``, stored, so that all steps see the same blocks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = TaskContext.get().partitionId() << 32, 0
+        for piece in pieces(batches, 1):
+            yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(np.full(piece.num_rows, block))], ["doc_id", "text", "chosen", "block"])
+            size += piece.column(1).nbytes
+            if size >= BLOCK_BYTES:
+                block, size = block + 1, 0
+
+    return materialize(docs.select("doc_id", "text", "chosen").mapInArrow(run, "doc_id long, text string, chosen boolean, block long"), "blocks")
+
+
+def count_words(blocks: DataFrame) -> DataFrame:
+    """``block, key, n, mine``: how often each word and pair of a block occurs in it, and in its chosen documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, WORDS + PAIRS), np.int64)
+        open_block, parts = None, []
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            if parts:
+                keys, counts = added_up(np.concatenate([k for k, _ in parts]), np.concatenate([c for _, c in parts], axis=1))
+                whole = pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), open_block)), pa.array(keys.view(np.int64)), *map(pa.array, counts)],
+                                                   ["block", "key", "n", "mine"])
+                yield from (whole.slice(at, 1 << 16) for at in range(0, len(keys), 1 << 16))
+                parts.clear()
+
         for piece in pieces(batches, 0):
-            chosen = np.array(piece.column(1).to_pylist(), bool)
-            found, _, pairs, first = slots(utf8(piece.column(0)))
-            both = np.concatenate([found, pairs + WORDS])
-            counts[0] += np.bincount(both, minlength=WORDS + PAIRS)
-            counts[:, WORDS - 1] += (np.diff(first) > 0).sum(), (chosen & (np.diff(first) > 0)).sum()
-            if chosen.any():
-                mine = np.repeat(chosen, np.diff(first))
-                counts[1] += np.bincount(both[np.tile(mine, 2)], minlength=WORDS + PAIRS)
-        for segment in range((WORDS + PAIRS) // SEGMENT):
-            part = counts[:, segment * SEGMENT:(segment + 1) * SEGMENT]
-            if part.any():
-                yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([zlib.compress(part.tobytes(), 1)])], ["segment", "counts"])
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(2 * SEGMENT, np.int64)
-        for packed in rows["counts"]:
-            total += np.frombuffer(zlib.decompress(packed), np.int64)
-        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "counts": [zlib.compress(total.tobytes(), 1)]})
-
-    schema = "segment int, counts binary"
-    sent = materialize(docs.select("text", "chosen").mapInArrow(run, schema).withColumn("part", F.spark_partition_id() % 64), "counts")
-    added = sent.groupBy("segment", "part").applyInPandas(add, schema).groupBy("segment").applyInPandas(add, schema)
-    out = np.zeros((2, WORDS + PAIRS), np.int64)
-    for row in added.toLocalIterator():
-        out[:, row.segment * SEGMENT:(row.segment + 1) * SEGMENT] = np.frombuffer(zlib.decompress(row.counts), np.int64).reshape(2, -1)
-    return out
+            block = piece.column(2).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
+            for a, b in zip(edges, edges[1:]):
+                if block[a] != open_block:
+                    yield from rows()
+                    open_block = block[a]
+                found, pairs, first = keys_of(utf8(piece.column(0).slice(a, b - a)))
+                chosen, n = piece.column(1).slice(a, b - a).to_numpy(zero_copy_only=False).astype(np.int64), np.diff(first)
+                mine = np.repeat(chosen, n)
+                keys = np.concatenate([found, pairs, np.full((n > 0).sum(), START)])
+                parts.append(added_up(keys, np.stack([np.ones(len(keys), np.int64), np.concatenate([mine, mine, chosen[n > 0]])])))
+        yield from rows()
+
+    return blocks.select("text", "chosen", "block").mapInArrow(run, "block long, key long, n long, mine long")
 
 
 @dataclass
 class Bigrams:
-    """A bigram model with hashed slots, smoothed towards single words and those towards even odds."""
-    words: np.ndarray
-    pairs: np.ndarray
+    """A bigram model, smoothed towards single words and those towards even odds."""
+    total: float
+    vocabulary: int
     weight: float = 4.0
 
-    @classmethod
-    def of(cls, counts: np.ndarray, scale: float = 1.0) -> Bigrams:
-        return cls((counts[:WORDS] * scale).astype(np.float32), (counts[WORDS:] * scale).astype(np.float32))
-
-    def losses(self, found: np.ndarray, before: np.ndarray, pairs: np.ndarray, own: tuple[np.ndarray, ...]) -> np.ndarray:
-        """Loss of each word, without what its own document added to the counts of word, word before and pair."""
-        word, context, pair = (np.maximum(c[at] - n, 0) for c, at, n in zip((self.words, self.words, self.pairs), (found, before, pairs), own))
-        alone = (word + 0.1) / (self.words.sum(dtype=np.float64) + 0.1 * WORDS)
+    def losses(self, word: np.ndarray, context: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """Loss of each word from the counts of it, of the word before and of the pair."""
+        alone = (word + 0.1) / (self.total + 0.1 * self.vocabulary)
         return -np.log((pair + self.weight * alone) / (np.maximum(context, pair) + self.weight))
 
 
 def own_counts(at: np.ndarray, of: np.ndarray) -> np.ndarray:
-    """How often each slot occurs in the document it stands in."""
-    _, place, counts = np.unique(of << 21 | at, return_inverse=True, return_counts=True)
-    return counts[place].astype(np.float32)
+    """How often each word or pair occurs in the document it stands in."""
+    _, place, counts = np.unique(of << 32 | at, return_inverse=True, return_counts=True)
+    return counts[place]
 
 
-def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, max_target: int = 20_000, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every document by how much better the target model predicts it than the corpus model.
 
-    ``target_ids`` names the target documents (column ``doc_id``); at most ``max_target`` of them, chosen
-    by a hash of the id, train the target model.  The corpus model counts all documents.
+    ``target_ids`` names the target documents (column ``doc_id``); all of them train the target model.
+    The corpus model counts all documents.
 
     A document's own words are taken out of the counts that it is scored by, so documents in the target
     are measured like all others.
@@ -115,26 +128,42 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, max_target:
     Returns ``doc_id, n_words, target_loss, corpus_loss`` (nats a word) and ``score``, their difference.
     Texts without words, null ones too, have no losses and score 0.
     """
-    chosen = (target_ids.where("doc_id is not null").select(F.col("doc_id").alias("_target")).distinct()
-              .orderBy(F.xxhash64("_target"), "_target").limit(max_target))
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    marked = texts.join(F.broadcast(materialize(chosen, "target")), F.col("doc_id") == F.col("_target"), "left").select(
-        "doc_id", "text", F.col("_target").isNotNull().alias("chosen"))
-    counts = count_words(marked)
-    corpus_words, target_words = counts[:, :WORDS].sum(axis=1)
+    chosen = target_ids.where("doc_id is not null").select(F.col("doc_id").alias("_target")).distinct()
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    blocks = in_blocks(texts.join(chosen, F.col("doc_id") == F.col("_target"), "left").withColumn("chosen", F.col("_target").isNotNull()))
+    everywhere = Window.partitionBy("key")
+    # A pair that occurs once counts nothing for the one document that has it.
+    known = materialize(count_words(blocks).select(
+        "block", "key", F.sum("n").over(everywhere).alias("n"), F.sum("mine").over(everywhere).alias("mine"),
+        F.count(F.lit(1)).over(everywhere).alias("rows")).where("n > 1 or key % 2 = 0"), "known")
+    sizes = known.where("key % 2 = 0").agg(*(F.round(F.sum(F.col(c) / F.col("rows"))) for c in ("n", "mine")), F.round(F.sum(1 / F.col("rows")))).first()
+    corpus_words, target_words, vocabulary = (float(x or 0) for x in sizes)
     scale = target_words / max(corpus_words, 1)
-    target, corpus = Bigrams.of(counts[1]), Bigrams.of(counts[0], scale)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, 1):
-            found, before, pairs, first = slots(utf8(piece.column(1)))
+    model = Bigrams(target_words, vocabulary)
+
+    def run(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        keys, order = np.unique(counts["key"].to_numpy().view(np.uint64), return_index=True)
+        # The last column is for keys that are not known.
+        table = np.stack([np.append(counts[c].to_numpy()[order], 0) for c in ("mine", "n")])
+        out = []
+        for piece in pieces(texts.to_batches(), 1):
+            found, pairs, first = keys_of(utf8(piece.column(1)))
             n = np.diff(first)
             of = np.repeat(np.arange(len(n)), n)
-            mine = np.repeat(np.array(piece.column(2).to_pylist(), np.float32), n)
-            own = [own_counts(at, of) for at in (found, before, pairs)]
-            losses = [sums(m.losses(found, before, pairs, tuple(o * share for o in own)), first) / np.maximum(n, 1)
-                      for m, share in ((target, mine), (corpus, np.float32(scale)))]
-            columns = [piece.column(0).cast(pa.int64()), *map(pa.array, (n, *losses, losses[0] - losses[1]))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "target_loss", "corpus_loss", "score"])
-
-    return marked.mapInArrow(run, "doc_id long, n_words long, target_loss double, corpus_loss double, score double")
+            mine = np.repeat(piece.column(2).to_numpy(zero_copy_only=False).astype(np.int64), n)
+            start = np.searchsorted(keys, START)
+            word, pair = np.searchsorted(keys, found), np.searchsorted(keys, pairs)
+            pair[np.append(keys, START)[pair] != pairs] = len(keys)
+            own_word, own_pair = own_counts(word, of), own_counts(pair, of)
+            places = (word, own_word), (shifted(word, first, start), shifted(own_word, first, 1)), (pair, own_pair)
+            losses = [sums(model.losses(*(np.maximum(row[at] - own * share, 0) * by for at, own in places)), first) / np.maximum(n, 1)
+                      for row, share, by in ((table[0], mine, 1.0), (table[1], 1, scale))]
+            out.append(pa.RecordBatch.from_arrays([piece.column(0), *map(pa.array, (n, *losses, losses[0] - losses[1]))],
+                                                  ["doc_id", "n_words", "target_loss", "corpus_loss", "score"]))
+        return pa.Table.from_batches(out, SCORES)
+
+    return blocks.select("doc_id", "text", "chosen", "block").groupBy("block").cogroup(known.select("block", "key", "n", "mine").groupBy("block")).applyInArrow(
+        run, "doc_id long, n_words long, target_loss double, corpus_loss double, score double")
+
+
+SCORES = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("target_loss", pa.float64()), ("corpus_loss", pa.float64()), ("score", pa.float64())])
