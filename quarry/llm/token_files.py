@@ -69,18 +69,19 @@ class TextEncoder:
     """Ids of texts from a tokenizer's JSON.
 
     A byte-level vocabulary never merges across words, so each distinct word is encoded once and
-    looked up afterwards.  Other tokenizers get whole texts.  The strings of special tokens are
-    ordinary text.
+    looked up afterwards.  Other tokenizers get whole texts, and so do all for texts that hold the
+    string of an added token such as an end sign, which has an id of its own.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the file format holds ids below 65536")
         self.by_word = self.tokenizer.normalizer is None and str(self.tokenizer.pre_tokenizer) == (
             "ByteLevel(add_prefix_space=False, trim_offsets=True, use_regex=True)")
         self.split = regex.compile(WORDS).findall
+        added = [regex.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_added = regex.compile("|".join(added) or r"(?!)").search
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
@@ -93,18 +94,24 @@ class TextEncoder:
             self.known[word] = ids[begin:end]
             begin = end
 
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, np.uint16).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def __call__(self, texts: list[str], end: int) -> list[np.ndarray]:
         """Ids of each text, ``end`` appended."""
         last = np.uint16(end).tobytes()
         if self.by_word:
-            words = [self.split(t) for t in texts]
+            whole = {i: t for i, t in enumerate(texts) if self.has_added(t)}
+            words = [[] if i in whole else self.split(t) for i, t in enumerate(texts)]
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
             if new := list(set().union(*words) - self.known.keys()):
                 self._learn(new)
             found = [b"".join(map(self.known.__getitem__, w)) for w in words]
+            for i, ids in zip(whole, self._whole(list(whole.values()))):
+                found[i] = ids
         else:
-            found = [np.array(e.ids, np.uint16).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            found = self._whole(texts)
         return [np.frombuffer(f + last, np.uint16) for f in found]
 
 
