@@ -1,8 +1,8 @@
 """Find secrets: fixed rules plus a character convolutional network over everything that looks like a key.
 
 The rules find assignments to telling names, access keys and long hexadecimal values.  The network reads
-every other candidate, a long run of letters, digits and a few marks, together with the text around it.
-It learns from labelled findings; held-out ones calibrate its probabilities and set the threshold, the
+every other candidate, a run of letters, digits and a few marks long enough for a password, together with
+the text around it.  It learns from labelled findings; held-out ones calibrate its probabilities and set the threshold, the
 highest one that still finds the required share of secrets.
 """
 
@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import re
 import string
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,9 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:
 NAMES = re.compile("(?ai:passw|secret|token|api_?key)")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 8
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+LETTER = re.compile("[A-Za-z]")
 KINDS = ("assign", "access", "hex", "model")
 
 AROUND, INSIDE = 16, 40
@@ -45,9 +49,10 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def candidates(text: str) -> list[tuple[int, int]]:
-    """Runs of at least 16 key characters with both letters and digits."""
-    return [m.span() for m in CANDIDATE.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
+def candidates(text: str, rules: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Runs of at least ``SHORTEST`` key characters, a letter among them, that no finding of the rules overlaps."""
+    return [m.span() for m in CANDIDATE.finditer(text)
+            if LETTER.search(m[0]) and not any(a < m.end() and m.start() < b for a, _, b in rules)]
 
 
 def window(text: str, start: int, end: int) -> str:
@@ -124,7 +129,9 @@ class CharacterNetwork:
 
     def chances(self, x: np.ndarray) -> np.ndarray:
         """Calibrated probability that each window shows a secret."""
-        z = np.concatenate([np.zeros(0), *(self.forward(x[i:i + 512])[0] for i in range(0, len(x), 512))])
+        # Half the precision takes half the time.
+        short = replace(self, **{name: getattr(self, name).astype(np.float32) for name in ("embed", "kernel", "bias", "top")})
+        z = np.concatenate([np.zeros(0), *(short.forward(x[i:i + 128])[0] for i in range(0, len(x), 128))])
         return 1 / (1 + np.exp(-np.clip(self.scale[0] * z + self.scale[1], -30, 30)))
 
     def calibrate(self, x: np.ndarray, y: np.ndarray, recall: float) -> CharacterNetwork:
@@ -139,30 +146,27 @@ class CharacterNetwork:
         return self
 
 
-def made_up_findings(rng: np.random.Generator, contexts: list[str], count: int = 1500) -> tuple[list[str], list[int]]:
-    """Labelled windows built from real surroundings: random keys in common alphabets, and harmless long runs.
+def made_up_findings(rng: np.random.Generator, contexts: list[str], count: int = 3000) -> tuple[list[str], list[int]]:
+    """Labelled windows, each in the surroundings of one of ``contexts``: random keys in common alphabets, and harmless runs.
 
-    Harmless are words joined by marks, counters, dates with names, and a few characters over and over.
+    Harmless are long words, words joined by marks, counters, dates with names, and a few characters over and over.
     """
     alphabets = [string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits,
-                 "0123456789abcdef", "0123456789ABCDEF", string.ascii_letters + string.digits + "_-"]
+                 "0123456789abcdef", "0123456789ABCDEF", string.ascii_letters + string.digits + "_-", string.ascii_letters, string.ascii_lowercase]
     out, labels = [], []
     pick = lambda options: options[int(rng.integers(len(options)))]
     letters = lambda n: "".join(pick("aeiou" if i % 2 else "bcdfghlmnprstv") for i in range(n))
     for i in range(count):
         if i % 2:
-            run = "".join(map(pick, [pick(alphabets)] * int(rng.integers(16, 72))))
+            run = "".join(map(pick, [pick(alphabets)] * int(rng.integers(SHORTEST, 72))))
             run = pick(["", "", "sk_", "key-", "gh_"]) + run
         else:
             words = [letters(int(rng.integers(3, 9))) for _ in range(int(rng.integers(2, 6)))]
             number = str(rng.integers(1, 10 ** int(rng.integers(1, 7))))
             run = pick([pick("-_/").join([*words, number]), "".join(w.title() for w in words) + number, pick("-_").join([number, *words]),
-                        (letters(2) + number[:2]) * 9, f"{words[0]}-20{rng.integers(10, 30)}-{rng.integers(10, 13)}-{words[1]}"]).ljust(16, "0")
-        text = pick(contexts) if contexts else ""
-        at = int(rng.integers(0, len(text) + 1))
-        text = f"{text[:at]} {run} {text[at:]}"
-        start = text.index(run)
-        out.append(window(text, start, min(len(text), start + min(INSIDE, len(run)))))
+                        "".join(words[:2]), "".join(words[:2]).title(), (letters(2) + number[:2]) * 9, f"{words[0]}-20{rng.integers(10, 30)}-{rng.integers(10, 13)}-{words[1]}"]).ljust(SHORTEST, "0")
+        shown = pick(contexts) if contexts else window("  ", 1, 1)
+        out.append(shown[:AROUND] + run[:INSIDE].ljust(INSIDE, "\0") + (run[INSIDE:] + shown[-AROUND:])[:AROUND])
         labels.append(i % 2)
     return out, labels
 
@@ -170,23 +174,32 @@ def made_up_findings(rng: np.random.Generator, contexts: list[str], count: int =
 def labelled_findings(docs: DataFrame, limit: int = 2000, text_col: str = "text") -> list[tuple[str, int]]:
     """Windows of the corpus to learn from, at most ``limit`` of each label, chosen by hash.
 
-    What the rules find is labelled a secret.  Long runs of letters alone are labelled harmless.
+    What the rules find is labelled a secret.  All other candidates are labelled harmless; the few secrets
+    among them hardly count.
     """
+    rank = lambda row: (zlib.crc32(row["shown"].encode()), row["shown"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = []
         for piece in pieces(batches, 0):
             rows = []
             for text in piece.column(0).to_pylist():
-                for start, _, end in rule_spans(text or ""):
-                    key = max(CANDIDATE.finditer(text, start, end), key=lambda m: len(m[0]), default=None)
+                text = text or ""
+                rules = rule_spans(text)
+                for start, kind, end in rules:
+                    begin = ASSIGN.match(text, start).start(2) if kind == 0 else start
+                    key = max(CANDIDATE.finditer(text, begin, end), key=lambda m: len(m[0]), default=None)
                     if key:
                         rows.append({"shown": window(text, key.start(), min(key.end(), key.start() + INSIDE)), "label": 1})
-                for m in re.finditer(r"[^\W\d_]{16,}", text or ""):
-                    rows.append({"shown": window(text, m.start(), min(m.end(), m.start() + INSIDE)), "label": 0})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("shown", pa.string()), ("label", pa.int32())]))
-
-    found = materialize(docs.select(F.col(text_col).cast("string")).mapInArrow(run, "shown string, label int"), "findings")
-    order = [F.xxhash64("shown"), F.col("shown")]
-    both = [found.where(F.col("label") == y).orderBy(*order).limit(limit) for y in (0, 1)]
+                rows += [{"shown": window(text, start, min(end, start + INSIDE)), "label": 0} for start, end in candidates(text, rules)]
+            # What is not among the first of a part is not among the first of all.
+            best += rows
+            best = [row for y in (0, 1) for row in nsmallest(limit, (r for r in best if r["label"] == y), key=rank)]
+        yield pa.RecordBatch.from_pylist([{**row, "rank": rank(row)[0]} for row in best],
+                                         pa.schema([("shown", pa.string()), ("label", pa.int32()), ("rank", pa.int64())]))
+
+    found = materialize(docs.select(F.col(text_col).cast("string")).mapInArrow(run, "shown string, label int, rank long"), "findings")
+    both = [found.where(F.col("label") == y).orderBy("rank", "shown").limit(limit) for y in (0, 1)]
     return [(r.shown, r.label) for r in both[0].union(both[1]).collect()]
 
 
@@ -194,7 +207,7 @@ def train_network(findings: list[tuple[str, int]], recall: float = 0.98, seed: i
     """Train on labelled windows and made-up ones in the same surroundings; every fifth is held out for calibration."""
     rng = np.random.default_rng(seed)
     findings = sorted(findings)
-    more = made_up_findings(rng, [shown[:AROUND].strip("\0") for shown, label in findings])
+    more = made_up_findings(rng, [shown for shown, _ in findings])
     x = symbols([shown for shown, _ in findings] + more[0])
     y = np.array([label for _, label in findings] + more[1], float)
     order = rng.permutation(len(y))
@@ -217,12 +230,11 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork, id_col: str = "doc_
                 text = text or ""
                 rules = rule_spans(text)
                 spans.append(rules)
-                for start, end in candidates(text):
-                    if not any(a < end and start < b for a, _, b in rules):
-                        parts = windows(text, start, end)
-                        owner += [len(open_spans)] * len(parts)
-                        shown += parts
-                        open_spans.append((i, start, end))
+                for start, end in candidates(text, rules):
+                    parts = windows(text, start, end)
+                    owner += [len(open_spans)] * len(parts)
+                    shown += parts
+                    open_spans.append((i, start, end))
             best = np.zeros(len(open_spans))
             if shown:
                 np.maximum.at(best, owner, network.chances(symbols(shown)))
