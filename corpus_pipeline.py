@@ -20,9 +20,12 @@ from quarry.session import scratch_path
 from quarry.tables import load
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``dropped``; those without an id stay."""
-    return docs.join(materialize(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+ROW = "_row"
+
+
+def with_rows(docs: DataFrame) -> DataFrame:
+    """The documents, stored with a number of their own for each row: ids can be missing or repeated."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,12 +36,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near duplicates."""
-    return without(docs, simhash_groups(docs).where("doc_id <> component_id").distinct())
+    rows = with_rows(docs)
+    groups = simhash_groups(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    kept = rows.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(first.alias(ROW)).select(ROW)
+    return rows.join(materialize(kept, "kept"), ROW, "left_semi").select(*docs.columns)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that benchmark texts do not contaminate."""
-    return without(docs, benchmark_overlap(docs, load(spark, data_dir, "benchmark")).where("contaminated").distinct())
+    rows = with_rows(docs)
+    leaked = benchmark_overlap(rows, load(spark, data_dir, "benchmark"), id_col=ROW).where("contaminated").select(F.col("doc_id").alias(ROW))
+    return rows.join(materialize(leaked, "leaked"), ROW, "left_anti").select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
