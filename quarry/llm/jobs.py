@@ -12,6 +12,7 @@ from quarry.llm.exact_dedup import exact_duplicates
 from quarry.llm.lm_scoring import cross_entropy_difference
 from quarry.llm.mixing import mix_sources
 from quarry.llm.passage_dedup import repeated_passages
+from quarry.llm.phrases import collocations
 from quarry.llm.pseudonyms import pseudonymise_texts
 from quarry.llm.quality import fit_quality, quality_scores
 from quarry.llm.secrets import find_secrets, labelled_findings, train_network
@@ -85,3 +86,8 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that stand in several documents, and which copy of each stays."""
     return repeated_passages(load(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than apart."""
+    return collocations(load(spark, data_dir, "documents"))
