@@ -6,9 +6,11 @@ import os
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import benchmark_overlap
 from quarry.llm.exact_dedup import exact_duplicates
+from quarry.llm.hard_negatives import mine_hard_negatives
 from quarry.llm.lm_scoring import cross_entropy_difference
 from quarry.llm.mixing import mix_sources
 from quarry.llm.passage_dedup import repeated_passages
@@ -18,6 +20,7 @@ from quarry.llm.quality import fit_quality, quality_scores
 from quarry.llm.secrets import find_secrets, labelled_findings, train_network
 from quarry.llm.simhash import simhash_groups
 from quarry.llm.token_files import token_index, write_token_files
+from quarry.llm.vector_dedup import vector_groups
 from quarry.session import scratch_path
 from quarry.tables import load
 
@@ -91,3 +94,17 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words occur together far more often than apart."""
     return collocations(load(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that point almost the same way."""
+    return vector_groups(load(spark, data_dir, "embeddings"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For one embedding in a hundred and its nearest of the same label, the rows of other labels hardest to tell apart.
+
+    One row in seven gets the next label first, so that labels are not all in line with the vectors.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(load(spark, data_dir, "embeddings").withColumn("label", moved), F.col("vec_id") % 100 == 0)
