@@ -5,14 +5,14 @@ wherever it stands.  Neighbouring chunks overlap by the words a phrase can reach
 to the chunk that owns its first word.  Equal chunks are stored once with the number of times they occur,
 and phrases are counted inside the stored chunks only, each weighted by that number.
 
-Counting goes by length.  A phrase can only be frequent if the phrases one word shorter inside it are, and a
-bitmap of bounded size remembers those.  It lets a few rare phrases through, which are counted and dropped.
+Most phrases are rare.  Hashes are counted first, short phrases before long ones, as a phrase can only be
+frequent if the shorter phrases inside it are.  A bitmap of bounded size remembers the frequent hashes, and
+only the phrases it lets through are counted by their words.  That count decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -126,43 +126,88 @@ def _codes(words: Words, langs: np.ndarray, at: np.ndarray, size: int) -> np.nda
     return codes
 
 
-def phrase_counts(parsed: DataFrame, size: int, shorter: DataFrame | None = None) -> DataFrame:
-    """How often each phrase of ``size`` words occurs: ``lang, phrase, f``.
+class Likely:
+    """Phrases that may be frequent, as a bitmap of bounded size; a few others look as if they were there."""
 
-    ``parsed`` comes from :func:`chunks`.  With ``shorter``, the phrases one word shorter that matter, only
-    phrases that are made of two of those are sure to be there.
-    """
-    bits = filter_bits(shorter.count()) if shorter else 0
+    def __init__(self, keys: DataFrame):
+        self.bits = filter_bits(keys.count())
 
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for piece in pieces(batches, 1, TEXT_BYTES):
-            words = Words(utf8(piece.column(1)))
-            # The bitmap holds what it was shown twice.
-            yield np.repeat(_keys(words, _lang_hashes(piece.column(0)), size - 1)[words.first[:-1]], 2)
+        def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            # The bitmap holds what it was shown more than once.
+            return (np.repeat(batch.column(0).to_numpy(), 2) for batch in batches if batch.num_rows)
+
+        self.bitmap = keys.sparkSession.sparkContext.broadcast(repeated_cells(keys, self.bits, twice))
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        return touched(self.bitmap.value, keys, self.bits)
+
+
+class Chunks:
+    """A batch of stored chunks, ready to count the phrases that belong to them."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.lang, self.own, chunk, self.times = (batch.column(i) for i in range(4))
+        self.words = words = Words(utf8(chunk))
+        self.langs = _lang_hashes(self.lang)
+        place = np.arange(words.n)
+        self.mine = place - words.first[words.text] < self.own.to_numpy()[words.text]
+        self.left = words.piece_end - place
+        self.weights = self.times.to_numpy()[words.text]
+
+    def keys(self, size: int) -> np.ndarray:
+        return _keys(self.words, self.langs, size)
 
-    bitmap = parsed.sparkSession.sparkContext.broadcast(
-        repeated_cells(shorter.select("lang", "phrase"), bits, known)) if shorter else None
+    def places(self, size: int) -> np.ndarray:
+        """Where a phrase of ``size`` words begins that belongs to its chunk."""
+        return np.flatnonzero(self.mine & (self.left >= size - 1))
 
+
+def _sums(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value stands first in some order, and the sum of its weights."""
+    order = np.argsort(values, kind="stable")
+    ranked = values[order]
+    starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)])
+    return order[starts], np.add.reduceat(weights[order], starts) if len(starts) else weights[:0]
+
+
+def likely_phrases(parsed: DataFrame, sizes: range, least: int, shorter: Likely | None = None) -> Likely:
+    """The phrases of the given sizes that occur ``least`` times or more, told apart by a hash only.
+
+    ``shorter`` knows the phrases of one word less than ``sizes`` begins with.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, 2, TEXT_BYTES):
-            words = Words(utf8(piece.column(2)))
-            place = np.arange(words.n)
-            fits = (place - words.first[words.text] < piece.column(1).to_numpy()[words.text]) & (words.piece_end - place >= size - 1)
-            if bitmap:
-                may = np.zeros(words.n + 1, bool)
-                keys = _keys(words, _lang_hashes(piece.column(0)), size - 1)
-                may[:len(keys)] = touched(bitmap.value, keys, bits)
-                fits &= may[:-1] & may[1:]
-            at = np.flatnonzero(fits)
-            langs = piece.column(0).dictionary_encode().indices.to_numpy()
-            _, some, which = np.unique(_codes(words, langs, at, size), return_index=True, return_inverse=True)
-            total = np.zeros(len(some), np.int64)
-            np.add.at(total, which, piece.column(3).to_numpy()[words.text[at]])
-            some = at[some]
-            cut = map(slice, words.starts[some].tolist(), words.ends[some + size - 1].tolist())
-            yield pa.RecordBatch.from_arrays(
-                [piece.column(0).take(pa.array(words.text[some])), pa.array(map(words.joined.__getitem__, cut), pa.binary()).cast(pa.string()),
-                 pa.array(total)], ["lang", "phrase", "f"])
+            chunk, found, weights = Chunks(piece), [], []
+            known = shorter(chunk.keys(sizes[0] - 1)) if shorter else None
+            for size in sizes:
+                at = chunk.places(size)
+                if shorter:
+                    at = at[np.logical_and.reduce([known[at + step] for step in range(size - sizes[0] + 2)])]
+                found.append(chunk.keys(size)[at])
+                weights.append(chunk.weights[at])
+            keys, weights = np.concatenate(found), np.concatenate(weights)
+            first, total = _sums(keys, weights)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(total)], ["key", "f"])
+
+    counted = parsed.select("lang", "own", "chunk", "times").mapInArrow(count, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
+    return Likely(materialize(counted.where(F.col("f") >= least).select("key"), "likely"))
+
+
+def phrase_counts(parsed: DataFrame, likely: dict[int, Likely]) -> DataFrame:
+    """How often the phrases of each size occur that ``likely`` lets through: ``lang, phrase, f``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, 2, TEXT_BYTES):
+            chunk = Chunks(piece)
+            words, langs = chunk.words, chunk.lang.dictionary_encode().indices.to_numpy()
+            for size, known in likely.items():
+                at = chunk.places(size)
+                at = at[known(chunk.keys(size)[at])]
+                first, total = _sums(_codes(words, langs, at, size), chunk.weights[at])
+                some = at[first]
+                cut = map(slice, words.starts[some].tolist(), words.ends[some + size - 1].tolist())
+                yield pa.RecordBatch.from_arrays(
+                    [chunk.lang.take(pa.array(words.text[some])), pa.array(map(words.joined.__getitem__, cut), pa.binary()).cast(pa.string()),
+                     pa.array(total)], ["lang", "phrase", "f"])
 
     rows = parsed.select("lang", "own", "chunk", "times").mapInArrow(count, "lang string, phrase string, f long")
     return rows.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
@@ -191,12 +236,12 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, inside_perc
     without a language are under ``und``, repeated rows count each, and an empty table gives an empty result.
     """
     parsed = materialize(chunks(docs, longest, text_col, lang_col), "chunks")
-    frequent = []
-    for size in range(1, longest + 1):
-        counted = phrase_counts(parsed, size, frequent[-1] if frequent else None)
-        frequent.append(materialize(counted.where(F.col("f") >= least), "phrases"))
-    known = reduce(DataFrame.union, frequent)
-    found = materialize(reduce(DataFrame.union, frequent[1:]).select("lang", "phrase", F.col("f").alias("a"), F.split("phrase", " ").alias("words")), "found")
+    likely: dict[int, Likely] = {}
+    for size in range(1, longest + 1, 2):
+        sizes = range(size, min(size + 2, longest + 1))
+        likely |= dict.fromkeys(sizes, likely_phrases(parsed, sizes, least, likely.get(size - 1)))
+    known = materialize(phrase_counts(parsed, likely).where(F.col("f") >= least), "phrases")
+    found = known.select("lang", "phrase", F.col("f").alias("a"), F.split("phrase", " ").alias("words")).where(F.size("words") > 1)
 
     around = found.where(F.size("words") > 2).select(
         "lang", F.col("a").alias("f"), F.explode(_inner(F.col("words"), range(2, longest))).alias("phrase"))
