@@ -33,6 +33,9 @@ ENDS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
 CHUNK_WORDS = 32
 TEXT_BYTES = 4 << 20
 WIDE = np.uint64(0x9E3779B97F4A7C15)
+# Words longer than this are hashed one by one, and the bits that the last bytes of a word fill.
+LONG = 64
+MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 class Words:
@@ -47,7 +50,7 @@ class Words:
         edges = np.flatnonzero(np.diff(gap, prepend=True))
         starts, ends = edges[::2], edges[1::2]
         self.n = n = len(starts)
-        ended = np.cumsum(ENDS[raw])
+        ended = np.cumsum(ENDS[raw], dtype=np.int32)
         last = np.ones(n, bool)
         last[:-1] = ended[starts[1:]] != ended[ends[:-1] - 1]
         stops = np.flatnonzero(last)
@@ -64,22 +67,27 @@ class Words:
         text_ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
         self.first = np.append(0, np.searchsorted(starts, text_ends))
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.first))
-        offsets = np.append(0, np.cumsum(sizes)).astype(np.int64)
-        listed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+        self.letters = letters
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, taken eight bytes at a time; very long words are hashed one by one."""
+        windows = np.ndarray(len(self.joined), np.uint64, self.joined + bytes(8), strides=(1,))
+        sizes = self.ends - self.starts
+        found = sizes.astype(np.uint64)
+        at = np.arange(self.n)
+        for step in range(0, LONG, 8):
+            at = at[sizes[at] > step]
+            found[at] = mix(found[at] * WIDE + (windows[self.starts[at] + step] & MASKS[np.minimum(sizes[at] - step, 8)]))
+        for i in at[sizes[at] > LONG].tolist():
+            found[i] = xxhash.xxh64_intdigest(self.joined[self.starts[i]:self.ends[i]])
+        return found
+
+    def ids(self) -> tuple[np.ndarray, int]:
+        """Numbers that are equal exactly for equal words, and how many there are."""
+        offsets = np.append(0, np.cumsum(self.ends - self.starts)).astype(np.int64)
+        listed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), self.n, [None, pa.py_buffer(offsets), pa.py_buffer(self.letters)])
         coded = listed.dictionary_encode()
-        self.ids = coded.indices.to_numpy()
-        self.distinct = len(coded.dictionary)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, self.distinct)
-        self.hashes = hashes[self.ids]
-
-
-def _keys(words: Words, langs: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the phrase of ``size`` words and its language at each place where one fits in the texts."""
-    fits = max(0, words.n - size + 1)
-    found = langs[words.text[:fits]]
-    for step in range(size):
-        found = mix(found * WIDE + words.hashes[step:step + fits])
-    return found
+        return coded.indices.to_numpy(), len(coded.dictionary)
 
 
 def _lang_hashes(column: pa.Array) -> np.ndarray:
@@ -99,7 +107,7 @@ def chunks(docs: DataFrame, reach: int = 4, text_col: str = "text", lang_col: st
             words = Words(utf8(piece.column(1)))
             if not words.n:
                 continue
-            begins = words.hashes % np.uint64(CHUNK_WORDS) == 0
+            begins = words.hashes() % np.uint64(CHUNK_WORDS) == 0
             begins[words.first[:-1][np.diff(words.first) > 0]] = True
             first = np.flatnonzero(begins)
             last = np.append(first[1:], words.n) - 1
@@ -114,15 +122,15 @@ def chunks(docs: DataFrame, reach: int = 4, text_col: str = "text", lang_col: st
         F.count(F.lit(1)).alias("times"))
 
 
-def _codes(words: Words, langs: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """Numbers that are equal exactly for equal phrases of one language."""
-    codes, distinct = langs[words.text[at]].astype(np.int64), int(langs.max(initial=0)) + 1
+def _codes(langs: np.ndarray, ids: np.ndarray, words: int, at: np.ndarray, size: int) -> np.ndarray:
+    """Numbers that are equal exactly for equal phrases of one language; ``ids`` are below ``words``."""
+    codes, distinct = langs[at].astype(np.int64), int(langs.max(initial=0)) + 1
     for step in range(size):
-        if distinct * words.distinct >= 1 << 62:
+        if distinct * words >= 1 << 62:
             known, codes = np.unique(codes, return_inverse=True)
             distinct = len(known)
-        codes = codes * words.distinct + words.ids[at + step]
-        distinct *= words.distinct
+        codes = codes * words + ids[at + step]
+        distinct *= words
     return codes
 
 
@@ -148,25 +156,34 @@ class Chunks:
     def __init__(self, batch: pa.RecordBatch):
         self.lang, self.own, chunk, self.times = (batch.column(i) for i in range(4))
         self.words = words = Words(utf8(chunk))
-        self.langs = _lang_hashes(self.lang)
+        self.word_hashes = words.hashes()
+        self.hashed = [_lang_hashes(self.lang)[words.text]]
         place = np.arange(words.n)
         self.mine = place - words.first[words.text] < self.own.to_numpy()[words.text]
         self.left = words.piece_end - place
         self.weights = self.times.to_numpy()[words.text]
 
     def keys(self, size: int) -> np.ndarray:
-        return _keys(self.words, self.langs, size)
+        """A hash of the language and the next ``size`` words at each place where so many are left."""
+        while len(self.hashed) <= size:
+            more = self.word_hashes[len(self.hashed) - 1:]
+            self.hashed.append(mix(self.hashed[-1][:len(more)] * WIDE + more))
+        return self.hashed[size]
 
     def places(self, size: int) -> np.ndarray:
         """Where a phrase of ``size`` words begins that belongs to its chunk."""
         return np.flatnonzero(self.mine & (self.left >= size - 1))
 
 
+def _runs(ranked: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    return np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)])
+
+
 def _sums(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct value stands first in some order, and the sum of its weights."""
-    order = np.argsort(values, kind="stable")
-    ranked = values[order]
-    starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)])
+    """A place of each distinct value, and the sum of its weights."""
+    order = np.argsort(values)
+    starts = _runs(values[order])
     return order[starts], np.add.reduceat(weights[order], starts) if len(starts) else weights[:0]
 
 
@@ -186,8 +203,13 @@ def likely_phrases(parsed: DataFrame, sizes: range, least: int, shorter: Likely
                 found.append(chunk.keys(size)[at])
                 weights.append(chunk.weights[at])
             keys, weights = np.concatenate(found), np.concatenate(weights)
+            # Most chunks occur once; sorting their keys alone is far quicker than sorting places.
+            once = np.sort(keys[weights == 1])
+            starts = _runs(once)
+            keys, weights = keys[weights > 1], weights[weights > 1]
             first, total = _sums(keys, weights)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(total)], ["key", "f"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(once[starts], keys[first]).view(np.int64)),
+                                              pa.array(np.append(np.diff(starts, append=len(once)), total))], ["key", "f"])
 
     counted = parsed.select("lang", "own", "chunk", "times").mapInArrow(count, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
     return Likely(materialize(counted.where(F.col("f") >= least).select("key"), "likely"))
@@ -198,11 +220,12 @@ def phrase_counts(parsed: DataFrame, likely: dict[int, Likely]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, 2, TEXT_BYTES):
             chunk = Chunks(piece)
-            words, langs = chunk.words, chunk.lang.dictionary_encode().indices.to_numpy()
+            words, langs = chunk.words, chunk.lang.dictionary_encode().indices.to_numpy()[chunk.words.text]
+            ids, distinct = words.ids()
             for size, known in likely.items():
                 at = chunk.places(size)
                 at = at[known(chunk.keys(size)[at])]
-                first, total = _sums(_codes(words, langs, at, size), chunk.weights[at])
+                first, total = _sums(_codes(langs, ids, distinct, at, size), chunk.weights[at])
                 some = at[first]
                 cut = map(slice, words.starts[some].tolist(), words.ends[some + size - 1].tolist())
                 yield pa.RecordBatch.from_arrays(
