@@ -32,6 +32,8 @@ ENDS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
 # One word in so many begins a chunk.
 CHUNK_WORDS = 32
 TEXT_BYTES = 4 << 20
+# Phrases that a task adds up before it hands them on.
+HELD = 1 << 19
 WIDE = np.uint64(0x9E3779B97F4A7C15)
 # Words longer than this are hashed one by one, and the bits that the last bytes of a word fill.
 LONG = 64
@@ -217,20 +219,31 @@ def likely_phrases(parsed: DataFrame, sizes: range, least: int, shorter: Likely
 
 def phrase_counts(parsed: DataFrame, likely: dict[int, Likely]) -> DataFrame:
     """How often the phrases of each size occur that ``likely`` lets through: ``lang, phrase, f``."""
+    def batch(totals: dict[tuple[str, bytes], int]) -> pa.RecordBatch:
+        langs, phrases = zip(*totals) if totals else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+                                           pa.array(totals.values(), pa.int64())], ["lang", "phrase", "f"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple[str, bytes], int] = {}
         for piece in pieces(batches, 2, TEXT_BYTES):
             chunk = Chunks(piece)
             words, langs = chunk.words, chunk.lang.dictionary_encode().indices.to_numpy()[chunk.words.text]
             ids, distinct = words.ids()
+            names = chunk.lang.to_pylist()
             for size, known in likely.items():
                 at = chunk.places(size)
                 at = at[known(chunk.keys(size)[at])]
                 first, total = _sums(_codes(langs, ids, distinct, at, size), chunk.weights[at])
                 some = at[first]
                 cut = map(slice, words.starts[some].tolist(), words.ends[some + size - 1].tolist())
-                yield pa.RecordBatch.from_arrays(
-                    [chunk.lang.take(pa.array(words.text[some])), pa.array(map(words.joined.__getitem__, cut), pa.binary()).cast(pa.string()),
-                     pa.array(total)], ["lang", "phrase", "f"])
+                found = zip(map(names.__getitem__, words.text[some].tolist()), map(words.joined.__getitem__, cut))
+                for phrase, f in zip(found, total.tolist()):
+                    totals[phrase] = totals.get(phrase, 0) + f
+            if len(totals) >= HELD:
+                yield batch(totals)
+                totals = {}
+        yield batch(totals)
 
     rows = parsed.select("lang", "own", "chunk", "times").mapInArrow(count, "lang string, phrase string, f long")
     return rows.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
