@@ -9,7 +9,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.udfs import membership_udf, udf_sql_filter
@@ -96,3 +96,33 @@ def keep_members_sql_udf(events: DataFrame, members: DataFrame,
 def keep_members_broadcast_udf(events: DataFrame, members: DataFrame) -> DataFrame:
     """Member filter through a user function reading a broadcast Bloom filter, made exact by a semi join."""
     return keep_members(events.where(membership_udf(members, "login")(login_col())), members)
+
+
+def sessions(events: DataFrame, pause_minutes: int = 30, block_hours: int = 6) -> DataFrame:
+    """Working sessions of each login: a pause of ``pause_minutes`` or more begins a new one.
+
+    Sessions are first formed inside blocks of ``block_hours``, so the events of a busy login are spread
+    over many tasks.  Only the beginnings and ends of those parts, a bounded number a day, are then put in
+    line to join parts that no pause separates.  Repeated events count once; events without a login are left out.
+    """
+    micros = F.unix_micros("created_at")
+    pause = pause_minutes * 60_000_000
+    block = F.floor(micros / F.lit(block_hours * 3_600_000_000))
+    known = events.where(login_col().isNotNull()).select(
+        "event_id", login_col().alias("login"), micros.alias("at"), block.alias("block"), (F.col("type") == "PushEvent").alias("push"),
+        F.col("repo.id").alias("repo")).dropDuplicates(["event_id"])
+
+    def begun(at: str, before: Column) -> Column:
+        return F.when(before.isNull() | (F.col(at) - before >= pause), F.col(at)).alias("begun")
+
+    in_block = Window.partitionBy("login", "block").orderBy("at")
+    parts = known.withColumn("begun", begun("at", F.lag("at").over(in_block))).withColumn("part", F.max("begun").over(in_block))
+    in_line = Window.partitionBy("login").orderBy("part")
+    joined = (parts.groupBy("login", "part").agg(F.max("at").alias("until"))
+              .withColumn("begun", begun("part", F.lag("until").over(in_line)))
+              .select("login", "part", F.max("begun").over(in_line).alias("session")))
+    return parts.join(joined, ["login", "part"]).groupBy("login", "session").agg(
+        F.max("at").alias("until"), F.count(F.lit(1)).alias("events"), F.count_if("push").alias("pushes"),
+        F.count_distinct("repo").alias("repos")).select(
+        "login", F.timestamp_micros("session").alias("session_start"), F.timestamp_micros("until").alias("session_end"),
+        "events", "pushes", "repos")

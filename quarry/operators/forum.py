@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import count_occurrences
 from quarry.operators import relational as rel
+from quarry.session import materialize
 
 QUESTION = 1
 GROUP_KEYS = ["owner_user_id", "tags", "post_type_id"]
@@ -88,3 +89,36 @@ def top_questions_per_owner(posts: DataFrame, k: int = 5) -> DataFrame:
     ranked = rel.top_k_per_group(q, ["owner_user_id"],
                                  [F.col("score").desc_nulls_last(), F.col("id")], k)
     return ranked.select("owner_user_id", "rank", "id", "score")
+
+
+def similar_titles(posts: DataFrame, threshold: float = 0.6) -> DataFrame:
+    """Pairs of questions whose titles share enough words: ``id_a, id_b, similarity``.
+
+    A title is its set of lower-cased words between white space; the similarity of two titles is the share of
+    their words that both have.  Two sets that reach ``threshold`` always share one of their first few words
+    if every set lists its words from the rarest to the most common one, so only titles that meet in such a
+    word are compared.  Titles with the same words are compared once, and every pair is found.
+    """
+    split = F.filter(F.split(F.lower("title"), "[ \\t\\r\\n]+"), lambda w: w != "")
+    titles = questions(posts).select("id", F.array_sort(F.array_distinct(split)).alias("words")).where(F.size("words") > 0)
+    sets = titles.select("words").distinct().withColumn("set", F.xxhash64("words"))
+    uses = sets.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
+    ranked = (sets.select("set", "words", F.explode("words").alias("word")).join(uses, "word")
+              .groupBy("set", "words").agg(F.sort_array(F.collect_list(F.struct("uses", "word")))["word"].alias("rare_first")))
+    size = F.size("words")
+    # A little less than the product, which rounding may have lifted above a whole number.
+    first = materialize(ranked.select("words", size.alias("size"), F.slice(
+        "rare_first", F.lit(1), (size - F.ceil(size * threshold - 1e-9) + 1).cast("int")).alias("first")), "titles")
+    keyed = first.withColumn("word", F.explode("first"))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    both = F.size(F.array_intersect("a.words", "b.words"))
+    similarity = both / (F.col("a.size") + F.col("b.size") - both)
+    meet = ((F.col("a.word") == F.col("b.word")) & (F.col("a.words") < F.col("b.words"))
+            & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - 1e-9)
+            # Titles can meet in several words; the first one counts.
+            & (F.array_intersect("a.first", "b.first")[0] == F.col("a.word")) & (similarity >= threshold))
+    close = a.join(b, meet).select(F.col("a.words").alias("words"), F.col("b.words").alias("other"), similarity.alias("similarity"))
+    close = close.union(first.select("words", F.col("words").alias("other"), F.lit(1.0)))
+    left, right = titles.select(F.col("id").alias("l"), "words"), titles.select(F.col("id").alias("r"), F.col("words").alias("other"))
+    pairs = close.join(left, "words").join(right, "other").where((F.col("words") != F.col("other")) | (F.col("l") < F.col("r")))
+    return pairs.select(F.least("l", "r").alias("id_a"), F.greatest("l", "r").alias("id_b"), "similarity")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -144,3 +145,36 @@ def classification_report(cases: DataFrame, features: Sequence[str], id_col: str
     return {"train_rows": counts.get("train", 0), "test_rows": counts.get("test", 0),
             "accuracy": acc["accuracy"], "area_under_pr": pr, "area_under_roc": roc,
             "train_seconds": train_seconds, "eval_seconds": eval_seconds}
+
+
+def tune_forest(cases: DataFrame, features: Sequence[str], id_col: str, grid: Sequence[tuple[int, int]],
+                label: str = "label", folds: int = 5, seed: int = SEED) -> tuple[list[tuple[int, int, float | None]], PipelineModel]:
+    """Cross-validate forests over a grid of (trees, depth) and train the best one on all usable rows.
+
+    Returns ``(trees, depth, mean area under the ROC curve)`` for each combination and the model.  Folds go
+    by a seeded hash of the case key, so copies of a case share one.  A fold whose cases all have one label
+    can't be scored and is skipped; the area is None if that holds for every fold.  Of equal areas the
+    first combination wins.
+    """
+    usable = usable_rows(cases, features, label)
+    ready = assembler(features).transform(usable).select(
+        label, "features", F.floor(hash_fraction(F.col(id_col), seed) * folds).cast("int").alias("fold")).persist()
+    try:
+        seen = ready.groupBy("fold").agg(F.count_distinct(label).alias("labels")).collect()
+        scored = [r["fold"] for r in seen if r["labels"] > 1]
+
+        def area(job: tuple[int, int, int]) -> float:
+            trees, depth, fold = job
+            model = forest(trees, depth, seed=seed, label=label).fit(ready.where(F.col("fold") != fold))
+            found = model.transform(ready.where(F.col("fold") == fold)).select(label, vector_to_array("probability")[1].alias("score"))
+            return area_under_roc(found, "score", label)
+
+        # The folds are independent Spark jobs; a few at a time keep the executors busy.
+        with ThreadPoolExecutor(4) as pool:
+            areas = list(pool.map(area, [(*size, fold) for size in grid for fold in scored]))
+    finally:
+        ready.unpersist()
+    means = [sum(part) / len(part) if (part := areas[i * len(scored):(i + 1) * len(scored)]) else None for i in range(len(grid))]
+    best = max(range(len(grid)), key=lambda i: (means[i] or 0.0, -i))
+    model = train_forest(usable, features, label, trees=grid[best][0], depth=grid[best][1], seed=seed)
+    return [(*size, mean) for size, mean in zip(grid, means)], model

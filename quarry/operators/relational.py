@@ -217,3 +217,25 @@ def zip_padded(left: DataFrame, right: DataFrame, group_cols: Sequence[str],
     return gathered.select(*group_cols, F.col("position").cast("int").alias("position"),
                            F.concat_ws(sep, F.coalesce("_l", F.lit(left_fill)),
                                        F.coalesce("_r", F.lit(right_fill))).alias(out))
+
+
+def totals_before(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], value: str,
+                  out: str = "before", num_partitions: int | None = None) -> DataFrame:
+    """Add the sum of ``value`` over the rows that come before each row in its group, by ``order``.
+
+    Like :func:`positions_within_groups`, this spreads a hot group over many tasks: rows are
+    range-partitioned on (group, order), summed up inside each partition, and a small
+    per-(partition, group) table supplies what earlier partitions hold.  ``value`` must be exact (a whole
+    number or a decimal) and present.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range boundaries come from a sample, so the rows and the sums must come from one run of it.
+    tagged = materialize(df.repartitionByRange(n, *_cols(group_cols), *order).withColumn("_pid", F.spark_partition_id()), "ranges")
+    sums = tagged.groupBy("_pid", *group_cols).agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select(F.col("_pid").alias("_p"), *[F.col(g).alias(f"_g_{g}") for g in group_cols],
+                          F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carried"))
+    local = Window.partitionBy("_pid", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group_cols], F.col("_pid") == F.col("_p"))
+    return tagged.withColumn("_local", F.coalesce(F.sum(value).over(local), F.lit(0))).join(carried, same).select(
+        *df.columns, (F.col("_carried") + F.col("_local")).alias(out))

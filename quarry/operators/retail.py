@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators import relational as rel
+from quarry.session import materialize
 from quarry.tables import PURCHASE_COLUMNS
 
 PROMO_AMOUNT = "decimal(22,4)"
@@ -130,3 +131,47 @@ def zip_months(txns: DataFrame, first: str = "2026-01", second: str = "2026-02")
     order = [F.col("txn_date"), F.col("txn_time"), F.col("product_id"), F.col("amount")]
     return rel.zip_padded(month_rows(txns, first), month_rows(txns, second), ["customer_id"],
                           order, order, "product_id", "product_id", "-1", "empty")
+
+
+def bought_together(txns: DataFrame, part: int = 1000) -> DataFrame:
+    """Products that share baskets, and how much more often than chance.
+
+    A basket is what one customer bought on one day, each product once; returns and zero quantities put
+    nothing in.  A basket of more than ``part`` products is dealt over several tasks: each of its products
+    lies in one part and meets every product of the basket there, so no task sees all of its pairs.
+    """
+    basket = ["customer_id", "txn_date"]
+    items = txns.where("quantity > 0").select(*basket, "product_id").distinct()
+    sized = materialize(items.join(items.groupBy(*basket).agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("parts")), basket), "baskets")
+    alone = materialize(sized.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")), "products")
+    baskets = sized.select(*basket).distinct().count()
+    first = sized.select(*basket, F.col("product_id").alias("product_a"), F.pmod(F.xxhash64("product_id"), "parts").cast("int").alias("part"))
+    second = sized.select(*basket, F.col("product_id").alias("product_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    pairs = first.join(second, [*basket, "part"]).where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("baskets_both"))
+    for side in ("a", "b"):
+        pairs = pairs.join(alone.select(F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"baskets_{side}")), f"product_{side}")
+    lift = F.col("baskets_both").cast("double") * baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return pairs.select("product_a", "product_b", "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
+def value_scores(txns: DataFrame, levels: int = 5) -> DataFrame:
+    """Score every customer from 1 to ``levels`` by last purchase, number of visits and money spent.
+
+    A score tells which part of all customers has a smaller value, so equal values score alike.  Customers
+    are counted per value, and the counts are summed up over ranges of values in parallel; no task ranks all.
+    """
+    customers = materialize(txns.groupBy("customer_id").agg(
+        F.max("txn_date").alias("last_purchase"), F.count_distinct("txn_date").alias("visits"),
+        F.sum("amount").cast("decimal(28,2)").alias("spent")), "customers")
+    measures = {"recency_score": F.unix_date("last_purchase"), "frequency_score": F.col("visits"), "money_score": F.col("spent")}
+    values = customers.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("score"), measure.cast("decimal(28,2)").alias("value")) for name, measure in measures.items()])).alias("m"))
+    counted = values.groupBy("m.score", "m.value").agg(F.count(F.lit(1)).alias("n"))
+    below = materialize(rel.totals_before(counted, ["score"], [F.col("value")], "n", "below"), "below")
+    total = customers.count()
+    for name, measure in measures.items():
+        level = (F.floor(F.col("below") * levels / F.lit(total)) + 1).cast("int")
+        scored = below.where(F.col("score") == name).select(F.col("value").alias("_value"), level.alias(name))
+        customers = customers.join(scored, measure.cast("decimal(28,2)") == F.col("_value")).drop("_value")
+    return customers

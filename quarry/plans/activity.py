@@ -192,3 +192,20 @@ FROM activity_log
 WHERE type IS NOT NULL AND actor.login IN ({MEMBERS_SQL})
 GROUP BY ALL
 """
+
+
+def activity_sessions(spark: SparkSession, data_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Working sessions per login, separated by pauses of at least ``pause_minutes``."""
+    return ops.sessions(tables.load(spark, data_dir, "activity_log"), pause_minutes)
+
+
+ACTIVITY_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) actor.login AS login, created_at, type, repo.id AS repo FROM activity_log
+           WHERE actor.login IS NOT NULL ORDER BY event_id),
+     g AS (SELECT *, CASE WHEN created_at - lag(created_at) OVER w < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS fresh
+           FROM e WINDOW w AS (PARTITION BY login ORDER BY created_at)),
+     s AS (SELECT *, sum(fresh) OVER (PARTITION BY login ORDER BY created_at) AS n FROM g)
+SELECT login, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS events,
+       count(*) FILTER (type = 'PushEvent') AS pushes, count(DISTINCT repo) AS repos
+FROM s GROUP BY login, n
+"""

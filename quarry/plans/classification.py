@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry import tables
 from quarry.operators import ml
+from quarry.session import scratch_path
 from quarry.sources import files
 
 FEATURES = tables.FEATURE_COLUMNS
@@ -124,3 +125,19 @@ AREA_UNDER_PR_SQL = f"""
      d AS (SELECT r, pr, lag(r) OVER (ORDER BY k) AS pr_r, lag(pr) OVER (ORDER BY k) AS pr_p FROM p)
 SELECT sum((r - pr_r) * (pr + pr_p) / 2) AS area_under_pr FROM d WHERE pr_r IS NOT NULL
 """
+
+
+def forest_tuning(spark: SparkSession, data_dir: str, trees: tuple[int, ...] = (3, 20), depths: tuple[int, ...] = (4, 8),
+                  model_path: str | None = None) -> DataFrame:
+    """Choose the forest's size and depth by cross-validation, and save the best model trained on all rows.
+
+    The model goes to ``model_path``, which must not exist yet, or to a new folder in the shared scratch
+    space; the ``best`` column's metadata names the folder (``model_path``).  ``PipelineModel.load`` reads it.
+    """
+    path = model_path or scratch_path(spark, "forest")
+    areas, model = ml.tune_forest(_cases(spark, data_dir), FEATURES, ID, [(t, d) for t in trees for d in depths])
+    model.save(path)
+    top = max(range(len(areas)), key=lambda i: (areas[i][2] or 0.0, -i))
+    rows = spark.createDataFrame([(*row, i == top) for i, row in enumerate(areas)],
+                                 "num_trees int, max_depth int, mean_auc double, best boolean")
+    return rows.withMetadata("best", {"model_path": path})

@@ -457,3 +457,17 @@ FROM (SELECT id, unnest(regexp_extract_all(replace(replace(tags, '&lt;', '<'), '
       FROM posts WHERE post_type_id = 1)
 GROUP BY tag ORDER BY questions DESC, tag
 """
+
+
+def duplicate_questions(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
+    """Pairs of questions whose titles say nearly the same, as candidates for merging."""
+    return forum.similar_titles(_posts(spark, data_dir), threshold)
+
+
+DUPLICATE_QUESTIONS_SQL = r"""
+WITH t AS (SELECT id, list_distinct(list_filter(regexp_split_to_array(lower(title), '[ \t\r\n]+'), lambda w: w <> '')) AS words
+           FROM posts WHERE post_type_id = 1 AND title IS NOT NULL),
+     p AS (SELECT a.id AS id_a, b.id AS id_b, len(list_intersect(a.words, b.words)) AS shared, len(a.words) + len(b.words) AS total
+           FROM t a JOIN t b ON a.id < b.id WHERE len(a.words) > 0 AND len(b.words) > 0)
+SELECT id_a, id_b, shared / (total - shared) AS similarity FROM p WHERE shared / (total - shared) >= 0.6
+"""

@@ -347,3 +347,34 @@ SELECT product_id, count(*) AS txns, count(*) FILTER (WHERE quantity < 0) AS ret
        CAST(sum(CASE WHEN quantity < 0 THEN -amount ELSE 0 END) AS DECIMAL(28,2)) AS returned_amount
 FROM purchases GROUP BY product_id
 """
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that customers buy on one day, and how much more often than chance."""
+    return retail.bought_together(_purchases(spark, data_dir))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH i AS (SELECT DISTINCT customer_id, txn_date, product_id FROM purchases WHERE quantity > 0),
+     n AS (SELECT product_id, count(*) AS n FROM i GROUP BY ALL),
+     t AS (SELECT count(*) AS baskets FROM (SELECT DISTINCT customer_id, txn_date FROM i)),
+     p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets_both
+           FROM i a JOIN i b USING (customer_id, txn_date) WHERE a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, baskets_both, a.n AS baskets_a, b.n AS baskets_b, baskets_both * baskets / (a.n * b.n) AS lift
+FROM p JOIN n a ON a.product_id = product_a JOIN n b ON b.product_id = product_b, t
+"""
+
+
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers scored from 1 to 5 on how recently, how often and for how much they buy."""
+    return retail.value_scores(_purchases(spark, data_dir))
+
+
+CUSTOMER_VALUE_SCORES_SQL = """
+WITH c AS (SELECT customer_id, max(txn_date) AS last_purchase, count(DISTINCT txn_date) AS visits,
+                  CAST(sum(amount) AS DECIMAL(28,2)) AS spent FROM purchases GROUP BY ALL)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY visits) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER () AS INTEGER) AS money_score
+FROM c
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry import tables
 from quarry.operators.relational import top_k, top_k_per_group
+from quarry.operators.trading import realized_profit
 from quarry.session import materialize, scratch_path
 from quarry.streaming import jobs
 from quarry.streaming.dashboard import TradingDashboard, kafka_publisher, metric_payload
@@ -405,3 +406,21 @@ SELECT symbol, CAST(order_time AS DATE) AS trade_date,
        max(price) AS high, min(price) AS low
 FROM ({PARSED_ORDERS_SQL}) GROUP BY ALL
 """
+
+
+def client_realized_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each client earned per symbol by first-in-first-out matching, and what is still open."""
+    return realized_profit(parsed_orders(spark, data_dir))
+
+
+CLIENT_REALIZED_PROFIT_SQL = f"""
+WITH o AS (SELECT *, sum(amount) OVER (PARTITION BY client_id, symbol, buy ORDER BY order_time, order_id) - amount AS before
+           FROM ({PARSED_ORDERS_SQL}) WHERE amount > 0),
+     t AS (SELECT client_id, symbol, coalesce(sum(amount) FILTER (buy), 0) AS b, coalesce(sum(amount) FILTER (NOT buy), 0) AS s
+           FROM o GROUP BY ALL),
+     m AS (SELECT o.*, b, s, greatest(0, least(amount, least(b, s) - before)) AS m FROM o JOIN t USING (client_id, symbol))
+SELECT client_id, symbol, CAST(least(b, s) AS BIGINT) AS matched_shares,
+       CAST(sum(CASE WHEN buy THEN -m ELSE m END * price) AS DECIMAL(38,2)) AS profit, CAST(b - s AS BIGINT) AS open_shares,
+       CAST(sum((amount - m) * price) AS DECIMAL(38,2)) AS open_value
+FROM m GROUP BY client_id, symbol, b, s
+"""
