@@ -15,10 +15,10 @@ from quarry import tables
 from quarry.operators.relational import top_k, top_k_per_group
 from quarry.operators.trading import realized_profit
 from quarry.session import materialize, scratch_path
-from quarry.streaming import jobs
+from quarry.streaming import jobs, live
 from quarry.streaming.dashboard import TradingDashboard, kafka_publisher, metric_payload
 from quarry.streaming.orders import first_arrivals, parse_orders, rejected_lines, traded_value, valid_orders
-from quarry.streaming.sources import stream_table_files
+from quarry.streaming.sources import stream_kafka_topic, stream_stored_topic, stream_table_files
 
 FEED = "order_feed"
 
@@ -424,3 +424,54 @@ SELECT client_id, symbol, CAST(least(b, s) AS BIGINT) AS matched_shares,
        CAST(sum((amount - m) * price) AS DECIMAL(38,2)) AS open_value
 FROM m GROUP BY client_id, symbol, b, s
 """
+
+
+def live_trading_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None,
+                         servers: str | None = None, metrics_topic: str | None = None, publish=None) -> DataFrame:
+    """Follow the order topic and publish metrics for every 5-second slot of record time.
+
+    Per slot with an order: its buys and sells, the clients with the largest traded value so far, and the
+    symbols with the most shares in the hour before the slot's end.  The job ends when it has read what is
+    there and closed the last slots; rows go to ``publish`` or to the Kafka topic ``metrics_topic`` as well.
+    :func:`follow_live_topic` keeps running instead.
+    """
+    work = work_dir or scratch_path(spark, "live-metrics")
+    if publish is None and metrics_topic:
+        publish = kafka_publisher(servers, metrics_topic)
+    records = stream_stored_topic(spark, f"{tables.table_path(data_dir, 'order_topic')[:-1]}[t]", max_files_per_trigger)
+    live.follow_topic(records, work, publish=publish)
+    latest = tables.load(spark, data_dir, "order_topic").agg(F.max("record_time") + F.expr("interval 1 minute")).first()[0]
+    if latest is not None:
+        live.tick(spark, work, str(latest))
+        live.follow_topic(records, work, publish=publish)
+    return jobs.read_changelog(spark, f"{work}/metrics", live.METRICS).select("slot_end", "metric", "items")
+
+
+def follow_live_topic(spark: SparkSession, servers: str, topic: str, metrics_topic: str, work_dir: str, partitions: int,
+                      max_per_partition: int = 10_000):
+    """Take new orders from a Kafka topic every 5 seconds and publish the slots' metrics until stopped."""
+    records = stream_kafka_topic(spark, servers, topic, partitions, max_per_partition)
+    return live.follow_topic(records, work_dir, publish=kafka_publisher(servers, metrics_topic), processing_time="5 seconds")
+
+
+# Running totals of all clients at every slot, and the orders of the hour before it.
+LIVE_TRADING_METRICS_SQL = f"""
+WITH o AS (SELECT DISTINCT ON (order_id) order_id, client_id, symbol, amount, amount * price AS value, buy,
+                  make_timestamp(CAST(floor(epoch_us(arrived_at) / 5000000) * 5000000 + 5000000 AS BIGINT)) AS slot_end
+           FROM (SELECT *, {_REASON_SQL} AS reason
+                 FROM ({_PARSE_SQL.replace("SELECT arrived_at, line, len(p)", "SELECT arrived_at, line, record_offset, len(p)").replace(
+                     "SELECT arrived_at, line, string_split(line, ',') AS p FROM order_feed",
+                     "SELECT record_time AS arrived_at, value AS line, record_offset, string_split(value, ',') AS p FROM order_topic")}))
+           WHERE line IS NOT NULL AND reason IS NULL ORDER BY order_id, arrived_at, record_offset),
+     s AS (SELECT DISTINCT slot_end FROM o),
+     c AS (SELECT s.slot_end, client_id, sum(value) AS total FROM s JOIN o ON o.slot_end <= s.slot_end GROUP BY ALL),
+     v AS (SELECT s.slot_end, symbol, sum(amount) AS volume
+           FROM s JOIN o ON o.slot_end <= s.slot_end AND o.slot_end > s.slot_end - INTERVAL 60 MINUTE GROUP BY ALL)
+SELECT slot_end, CASE WHEN buy THEN 'BUYS' ELSE 'SELLS' END AS metric, [CAST(count(*) AS VARCHAR)] AS items FROM o GROUP BY slot_end, buy
+UNION ALL
+SELECT slot_end, 'TOP5CLIENTS', list(CAST(client_id AS VARCHAR) ORDER BY total DESC, client_id)
+FROM (SELECT *, row_number() OVER (PARTITION BY slot_end ORDER BY total DESC, client_id) AS n FROM c) WHERE n <= 5 GROUP BY slot_end
+UNION ALL
+SELECT slot_end, 'TOP5STOCKS', list(symbol ORDER BY volume DESC, symbol)
+FROM (SELECT *, row_number() OVER (PARTITION BY slot_end ORDER BY volume DESC, symbol) AS n FROM v) WHERE n <= 5 GROUP BY slot_end
+"""

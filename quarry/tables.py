@@ -75,6 +75,14 @@ ORDER_FEED_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+ORDER_TOPIC_SCHEMA = T.StructType([
+    T.StructField("record_offset", T.LongType()),
+    T.StructField("partition_id", T.IntegerType()),
+    T.StructField("record_time", T.TimestampType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+
 FEATURE_COLUMNS = [f"f{i:02d}" for i in range(1, 11)]
 
 TRAINING_SCHEMA = T.StructType(
@@ -95,6 +103,7 @@ KNOWN_SCHEMAS = {
     "post_export": LINES_SCHEMA,
     "votes": VOTE_SCHEMA,
     "order_feed": ORDER_FEED_SCHEMA,
+    "order_topic": ORDER_TOPIC_SCHEMA,
     "training_set": TRAINING_SCHEMA,
 }
 
