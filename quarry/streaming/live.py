@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import sys
+from collections import deque
 from collections.abc import Callable, Iterator
 from decimal import Decimal
 
@@ -44,6 +45,11 @@ def utc(times: pd.Series) -> pd.Series:
     return times.dt.tz_convert("UTC").dt.tz_localize(None) if getattr(times.dtype, "tz", None) else times
 
 
+def slot_end(at: pd.Timestamp) -> int:
+    """End of the slot that holds a time, in seconds."""
+    return (int(at.timestamp()) // PANE_SECONDS + 1) * PANE_SECONDS
+
+
 class Orders(StatefulProcessor):
     """Each order once, at its earliest record, summed up when its slot closes."""
 
@@ -52,42 +58,41 @@ class Orders(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.closed = handle.getMapState("closed", "order_id long", "known boolean")
-        self.open = handle.getMapState("open", "order_id long", ORDER)
+        self.seen = handle.getMapState("seen", "order_id long", "at timestamp, place long")
+        self.open = handle.getListState("open", f"order_id long, {ORDER}")
+        self.closed = handle.getValueState("closed", "until long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        closed = self.closed.get()[0] if self.closed.exists() else 0
         new = pd.concat(list(rows)).sort_values(["at", "place"]).drop_duplicates("order_id")
         new["at"] = utc(new["at"])
-        for order_id, *order in new[["order_id", "at", "place", "client_id", "symbol", "amount", "value", "buy"]].itertuples(index=False):
-            if self.closed.containsKey((order_id,)):
-                continue
-            held = self.open.getValue((order_id,))
-            if held is None or (pd.Timestamp(order[0]), order[1]) < (pd.Timestamp(held[0]).tz_localize(None), held[1]):
-                self.open.updateValue((order_id,), tuple(order))
-        if len(new):
-            self.wake(new["at"].min())
+        held = []
+        for order in new[["order_id", "at", "place", "client_id", "symbol", "amount", "value", "buy"]].itertuples(index=False, name=None):
+            seen = self.seen.getValue(order[:1])
+            # An earlier record of an order moves it while its slot is open.
+            if seen is None or (slot_end(seen[0]) * 1000 > closed and (order[1], order[2]) < (pd.Timestamp(seen[0]).tz_localize(None), seen[1])):
+                self.seen.updateValue(order[:1], order[1:3])
+                held.append(order)
+        if held:
+            self.open.appendList(held)
+            self.handle.registerTimer(slot_end(held[0][1]) * 1000)
         return iter([])
 
-    def wake(self, at: pd.Timestamp) -> None:
-        end = (int(at.timestamp()) // PANE_SECONDS + 1) * PANE_SECONDS
-        self.handle.registerTimer(end * 1000)
-
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         until = timerValues.getCurrentWatermarkInMs()
-        held = [(*order_id, *order) for order_id, order in self.open.iterator()]
-        if not held:
-            return
-        orders = pd.DataFrame(held, columns=["order_id", "at", "place", "client_id", "symbol", "amount", "value", "buy"])
-        seconds = pd.to_datetime(orders["at"]).map(lambda at: int(at.timestamp()))
-        ends = (seconds // PANE_SECONDS + 1) * PANE_SECONDS
+        columns = ["order_id", "at", "place", "client_id", "symbol", "amount", "value", "buy"]
+        orders = pd.DataFrame(list(self.open.get()), columns=columns).sort_values(["at", "place"]).drop_duplicates("order_id")
+        self.closed.update((until,))
+        ends = orders["at"].map(slot_end)
         ready = ends * 1000 <= until
+        if not ready.any():
+            return
+        self.open.clear()
         if not ready.all():
-            self.wake(orders["at"][~ready].min())
+            self.open.put(list(orders[~ready].itertuples(index=False, name=None)))
+            self.handle.registerTimer(int(ends[~ready].min()) * 1000)
         orders["slot_end"] = pd.to_datetime(ends, unit="s")
         orders = orders[ready]
-        for order_id in orders["order_id"]:
-            self.open.removeKey((order_id,))
-            self.closed.updateValue((order_id,), (True,))
         boards = {"clients": ("client_id", orders["value"]), "symbols": ("symbol", orders["amount"].map(Decimal)),
                   "sides": ("buy", orders["amount"].map(lambda _: Decimal(0)))}
         for board, (item, value) in boards.items():
@@ -122,22 +127,25 @@ class Clients(StatefulProcessor):
             seen: dict[str, Decimal] = {}
             top = {item: Decimal(total) for item, total in json.loads(self.leaders.get()[0])} if self.leaders.exists() else {}
             everyone = None
-            for slot_end, part in sums.groupby("slot_end"):
-                for item, total in zip(part["item"], part["total"]):
+            for end, part in sums.groupby("slot_end"):
+                changed = dict(zip(part["item"], part["total"]))
+                for item, total in changed.items():
                     known[item] += total
                     seen[item] = known[item]
-                    if total < 0 and everyone is None:
-                        # A leader may fall behind a client that is not at hand.
-                        everyone = {i[0]: t[0] for i, t in self.totals.iterator()}
-                at_hand = {**(everyone or top), **seen}
-                top = {item: Decimal(total) for item, total in leading(at_hand, self.k)}
-                out.append((slot_end, json.dumps(leading(top, self.k))))
+                at_hand = top | {item: known[item] for item in changed}
+                if any(changed.get(item, 0) < 0 for item in top):
+                    # A leader that lost may fall behind any client.
+                    everyone = everyone or {item[0]: total[0] for item, total in self.totals.iterator()}
+                    at_hand = everyone | seen
+                best = leading(at_hand, self.k)
+                top = {item: at_hand[item] for item, _ in best}
+                out.append((end, json.dumps(best)))
             for item in seen:
                 self.totals.updateValue((item,), (known[item],))
             self.leaders.update((out[-1][1],))
         else:
-            for slot_end, part in sums.groupby("slot_end"):
-                out.append((slot_end, json.dumps([(i, str(t), int(n)) for i, t, n in zip(part["item"], part["total"], part["orders"])])))
+            for end, part in sums.groupby("slot_end"):
+                out.append((end, json.dumps([(i, str(t), int(n)) for i, t, n in zip(part["item"], part["total"], part["orders"])])))
         frame = pd.DataFrame(out, columns=["slot_end", "items"])
         frame["slot_end"] = utc(frame["slot_end"])
         yield frame.assign(board=key[0], shard=key[1])[["slot_end", "board", "shard", "items"]]
@@ -157,24 +165,28 @@ class Board(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         new = pd.concat(list(rows))
         new["slot_end"] = utc(new["slot_end"])
-        parts = {part[0]: items[0] for part, items in self.parts.iterator()} if key[0] != "sides" else {}
+        parts = {part[0]: items[0] for part, items in sorted(self.parts.iterator())} if key[0] != "sides" else {}
         before, out = dict(parts), []
         live = self.add({}, parts.values()) if key[0] == "symbols" else {}
-        for slot_end, part in new.sort_values("slot_end").groupby("slot_end"):
+        leaders = {part: json.loads(items) for part, items in parts.items()} if key[0] == "clients" else {}
+        oldest = deque(parts)
+        for end, part in new.sort_values("slot_end").groupby("slot_end"):
             if key[0] == "sides":
                 for side, _, n in json.loads(part["items"].iloc[0]):
-                    out.append((slot_end, "BUYS" if side == "True" else "SELLS", [str(n)]))
+                    out.append((end, "BUYS" if side == "True" else "SELLS", [str(n)]))
             elif key[0] == "clients":
-                parts.update(zip(part["shard"].astype(str), part["items"]))
-                best = leading({i: Decimal(t) for items in parts.values() for i, t in json.loads(items)}, self.k)
-                out.append((slot_end, "TOP5CLIENTS", [item for item, _ in best]))
+                for shard, items in zip(part["shard"].astype(str), part["items"]):
+                    parts[shard], leaders[shard] = items, json.loads(items)
+                best = leading({i: Decimal(t) for items in leaders.values() for i, t in items}, self.k)
+                out.append((end, "TOP5CLIENTS", [item for item, _ in best]))
             else:
-                gone = [p for p in parts if pd.Timestamp(p) <= slot_end - self.window]
-                live = self.add(live, [parts.pop(p) for p in gone], -1)
-                parts[str(slot_end)] = part["items"].iloc[0]
-                live = self.add(live, [parts[str(slot_end)]])
+                while oldest and pd.Timestamp(oldest[0]) <= end - self.window:
+                    live = self.add(live, [parts.pop(oldest.popleft())], -1)
+                oldest.append(str(end))
+                parts[str(end)] = part["items"].iloc[0]
+                live = self.add(live, [parts[str(end)]])
                 best = sorted(live, key=lambda s: (-live[s][0], s.encode()))[:self.k]
-                out.append((slot_end, "TOP5STOCKS", best))
+                out.append((end, "TOP5STOCKS", best))
         for part in before.keys() - parts.keys():
             self.parts.removeKey((part,))
         for part in parts:
