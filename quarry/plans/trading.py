@@ -216,7 +216,7 @@ def sliding_symbol_volume_by_arrival(spark: SparkSession, data_dir: str,
     changes = jobs.read_changelog(spark, f"{work}/panes", _PANES_DDL)
     panes = changes.groupBy("symbol", "pane_start").agg(F.sum("volume").alias("volume"),
                                                         F.sum("orders").alias("orders"))
-    return jobs.windows_from_panes(materialize(materialize(panes, "panes"), "panes"))
+    return jobs.windows_from_panes(materialize(panes, "panes"))
 
 
 def top_symbols(spark: SparkSession, data_dir: str, k: int = 5, work_dir: str | None = None,
@@ -242,7 +242,7 @@ def run_dashboard(spark: SparkSession, feed: DataFrame, work_dir: str, publish=N
     """Start the dashboard and the quarantine of rejected lines on one feed stream.
 
     ``publish`` receives each batch's metrics (e.g. ``kafka_publisher``);
-    ``horizon`` bounds the redelivery state (see ``jobs.first_deliveries``).
+    ``horizon`` bounds the redelivery state (see ``jobs.drop_redeliveries``).
     With ``processing_time`` both queries keep running; their handles are in
     the returned dashboard's ``queries``.
     """
@@ -250,16 +250,15 @@ def run_dashboard(spark: SparkSession, feed: DataFrame, work_dir: str, publish=N
     rejects = (rejected_lines(parsed).writeStream.format("parquet")
                .option("path", f"{work_dir}/rejected")
                .option("checkpointLocation", f"{work_dir}/checkpoint-rejected"))
-    dashboard = TradingDashboard(f"{work_dir}/state", f"{work_dir}/metrics", k=k, publish=publish)
+    dashboard = TradingDashboard(f"{work_dir}/metrics", publish)
     if processing_time:
         quarantine = rejects.trigger(processingTime=processing_time).start()
     else:
         quarantine = rejects.trigger(availableNow=True).start()
         quarantine.awaitTermination()
-    metrics = jobs.run_stream(jobs.first_deliveries(valid_orders(parsed), horizon), dashboard,
-                              f"{work_dir}/checkpoint-dashboard",
-                              output_mode=jobs.first_delivery_mode(horizon),
-                              processing_time=processing_time)
+    orders = jobs.drop_redeliveries(valid_orders(parsed), horizon)
+    metrics = jobs.run_stream(live.batch_metrics(orders, k=k), dashboard, f"{work_dir}/checkpoint-dashboard",
+                              output_mode="append", processing_time=processing_time)
     dashboard.queries = [quarantine, metrics]
     return dashboard
 

@@ -4,12 +4,8 @@ Per micro-batch it publishes ``BUYS`` and ``SELLS`` (counts of the batch's new
 orders), ``TOP5CLIENTS`` (largest all-time traded value) and ``TOP5STOCKS``
 (largest share volume over the 60 minutes ending at the latest order time).
 
-The input is the first-delivery stream, so redeliveries are already removed
-by keyed streaming state.  Client totals and one-second volume panes are
-kept as Parquet state in two alternating slots: batch n reads the slot of
-batch n - 1 and overwrites the other one, so a replayed batch finds its input
-intact and never counts twice.  Panes older than the trailing hour are
-dropped, so that state stays bounded by symbols x 3,600.
+Client totals and the trailing hour of volumes are keyed state of the streaming query, saved with its
+progress; a batch reads and writes only the clients that traded in it.
 """
 
 from __future__ import annotations
@@ -19,30 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import top_k
-from quarry.streaming.jobs import fresh_orders
-from quarry.streaming.orders import traded_value
-
 METRIC_DDL = "metric string, items array<string>"
-TOTALS_DDL = "client_id bigint, total decimal(38,2)"
-PANES_DDL = "symbol string, second timestamp, volume bigint"
-
-
-def ranked_items(df: DataFrame, key: str, measure: str, k: int, metric: str) -> DataFrame:
-    """One metric row listing the top ``k`` keys (as text) by measure, then key."""
-    best = top_k(df, [F.col(measure).desc(), F.col(key).asc()], k)
-    items = F.transform(F.sort_array(F.collect_list(F.struct(F.col("rank"),
-                                                             F.col(key).cast("string").alias("v")))),
-                        lambda x: x["v"])
-    return (best.agg(items.alias("items")).where(F.size("items") > 0)
-            .select(F.lit(metric).alias("metric"), "items"))
-
-
-def side_metrics(orders: DataFrame) -> DataFrame:
-    """BUYS and SELLS rows, each present only when its count is positive."""
-    counts = orders.groupBy("buy").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(F.when(F.col("buy"), "BUYS").otherwise("SELLS").alias("metric"),
-                         F.array(F.col("n").cast("string")).alias("items"))
 
 
 def metric_payload(metrics: DataFrame) -> DataFrame:
@@ -59,79 +32,22 @@ def kafka_publisher(servers: str, topic: str) -> Callable[[DataFrame, int], None
 
 
 class TradingDashboard:
-    """``foreachBatch`` target over :func:`quarry.streaming.jobs.first_deliveries`."""
+    """``foreachBatch`` target that keeps and publishes the metrics of every batch.
+
+    A replayed batch overwrites its own folder.  Totals and panes are not its business: they lie in the
+    state of the query (:func:`quarry.streaming.live.batch_metrics`).
+    """
 
-    def __init__(self, state_dir: str, metrics_dir: str, k: int = 5, window_seconds: int = 3600,
-                 publish: Callable[[DataFrame, int], None] | None = None):
-        self.state_dir = state_dir.rstrip("/")
+    def __init__(self, metrics_dir: str, publish: Callable[[DataFrame, int], None] | None = None):
         self.metrics_dir = metrics_dir.rstrip("/")
-        self.k = k
-        self.window_seconds = window_seconds
         self.publish = publish
         self.queries: list = []
 
-    def _slot(self, name: str, batch_id: int) -> str:
-        return f"{self.state_dir}/{name}/slot={batch_id % 2}"
-
-    def _marker(self, name: str, batch_id: int) -> str:
-        return f"{self.state_dir}/{name}-written/slot={batch_id % 2}"
-
-    def _previous(self, spark: SparkSession, name: str, batch_id: int, ddl: str) -> DataFrame:
-        """State as left by batch ``batch_id - 1``; a missing or stale slot is an error.
-
-        A batch commits only after its ``foreachBatch`` call returns, so the
-        previous batch's slot is always complete; anything else means the state
-        folder was lost or belongs to another query.
-        """
-        if batch_id == 0:
-            return spark.createDataFrame([], ddl)
-        try:
-            written = spark.read.parquet(self._marker(name, batch_id - 1)).first()
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            written = None
-        if written is None or written["batch_id"] != batch_id - 1:
-            raise RuntimeError(f"dashboard state {name!r} of batch {batch_id - 1} is missing from "
-                               f"{self.state_dir}; restore it or restart with a new checkpoint")
-        return spark.read.schema(ddl).parquet(self._slot(name, batch_id - 1))
-
-    def _store(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
-        """Write this batch's state to its slot, then the marker naming the batch."""
-        spark = df.sparkSession
-        path = self._slot(name, batch_id)
-        df.write.mode("overwrite").parquet(path)
-        (spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1)
-         .write.mode("overwrite").parquet(self._marker(name, batch_id)))
-        return spark.read.parquet(path)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = fresh_orders(batch).persist()
-        try:
-            totals = (self._previous(spark, "totals", batch_id, TOTALS_DDL)
-                      .unionByName(fresh.select("client_id", traded_value().alias("total")))
-                      .groupBy("client_id").agg(F.sum("total").cast("decimal(38,2)").alias("total")))
-            totals = self._store(totals, "totals", batch_id)
-            panes = (self._previous(spark, "panes", batch_id, PANES_DDL)
-                     .unionByName(fresh.select("symbol", F.col("order_time").alias("second"),
-                                               F.col("amount").cast("bigint").alias("volume")))
-                     .groupBy("symbol", "second").agg(F.sum("volume").alias("volume")))
-            latest = panes.agg(F.max("second")).first()[0]
-            if latest is not None:
-                start = F.lit(latest) - F.make_interval(secs=F.lit(self.window_seconds))
-                panes = panes.where(F.col("second") > start)
-            live = self._store(panes, "panes", batch_id)
-            volumes = live.groupBy("symbol").agg(F.sum("volume").alias("volume"))
-            metrics = (side_metrics(fresh)
-                       .unionByName(ranked_items(totals, "client_id", "total", self.k, "TOP5CLIENTS"))
-                       .unionByName(ranked_items(volumes, "symbol", "volume", self.k, "TOP5STOCKS")))
-            path = f"{self.metrics_dir}/batch_id={batch_id}"
-            metrics.coalesce(1).write.mode("overwrite").parquet(path)
-            if self.publish is not None:
-                self.publish(spark.read.parquet(path), batch_id)
-        finally:
-            fresh.unpersist()
+        path = f"{self.metrics_dir}/batch_id={batch_id}"
+        batch.select("metric", "items").coalesce(1).write.mode("overwrite").parquet(path)
+        if self.publish is not None:
+            self.publish(batch.sparkSession.read.schema(METRIC_DDL).parquet(path), batch_id)
 
     def all_metrics(self, spark: SparkSession) -> DataFrame:
         """Every published batch: (batch_id, metric, items)."""

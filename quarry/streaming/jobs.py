@@ -203,7 +203,8 @@ class ChangelogSink:
         if self.single_file:
             out = out.coalesce(1)
         if self.folder_per:
-            out = out.repartition(self.folder_per)
+            # With a number given, Spark doesn't merge small partitions, and all cores write folders.
+            out = out.repartition(int(out.sparkSession.conf.get("spark.sql.shuffle.partitions")), self.folder_per)
         writer = out.write.partitionBy(self.folder_per) if self.folder_per else out.write
         writer.mode("overwrite").format(self.fmt).save(f"{self.path}/batch_id={batch_id}")
 

@@ -23,7 +23,7 @@ from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -219,6 +219,53 @@ def slot_metrics(valid: DataFrame, shards: int = 8, k: int = 5, window_seconds:
     return leaders.groupBy("board").transformWithStateInPandas(Board(k, window_seconds), METRICS, "append", "eventTime", eventTimeColumnName="slot_end")
 
 
+class LatestBoard(Board):
+    """One row per metric and batch; the hour of the symbols ends at the latest order time so far."""
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(rows))
+        new["slot_end"] = utc(new["slot_end"])
+        if key[0] == "clients":
+            yield from super().handleInputRows(key, iter([new]), timerValues)
+            return
+        if key[0] == "sides":
+            sides = self.add({}, new["items"])
+            out = [("BUYS" if side == "True" else "SELLS", [str(n)]) for side, (_, n) in sides.items()]
+        else:
+            parts = {part[0]: items[0] for part, items in self.parts.iterator()}
+            before = dict(parts)
+            for second, items in zip(new["slot_end"].astype(str), new["items"]):
+                parts[second] = json.dumps(json.loads(parts.get(second, "[]")) + json.loads(items))
+            start = str(pd.Timestamp(max(parts)) - self.window)
+            for part in [part for part in parts if part <= start]:
+                del parts[part]
+            for part in before.keys() - parts.keys():
+                self.parts.removeKey((part,))
+            for part, items in parts.items():
+                if items != before.get(part):
+                    self.parts.updateValue((part,), (items,))
+            live = self.add({}, parts.values())
+            out = [("TOP5STOCKS", sorted(live, key=lambda s: (-live[s][0], s.encode()))[:self.k])]
+        yield pd.DataFrame([(new["slot_end"].max(), *row) for row in out], columns=["slot_end", "metric", "items"])
+
+
+def batch_metrics(orders: DataFrame, shards: int = 8, k: int = 5, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """``slot_end, metric, items`` for every batch of new orders: its sides, the leading clients and symbols.
+
+    ``orders`` is a stream in which every order comes once.  The number of shards must not change between runs.
+    """
+    def sums(board: str, shard: Column, item: str, total: Column, at: Column) -> Column:
+        return F.struct(at.alias("slot_end"), F.lit(board).alias("board"), F.pmod(shard, F.lit(shards)).cast("int").alias("shard"),
+                        F.col(item).cast("string").alias("item"), total.cast("decimal(38,2)").alias("total"), F.lit(1).cast("long").alias("orders"))
+
+    now = F.current_timestamp()
+    parts = orders.withColumn("side", F.initcap(F.col("buy").cast("string"))).select(F.inline(F.array(
+        sums("clients", F.col("client_id"), "client_id", traded_value(), now), sums("symbols", F.xxhash64("symbol"), "symbol", F.col("amount"), F.col("order_time")),
+        sums("sides", F.col("order_id"), "side", F.lit(0), now))))
+    leaders = parts.groupBy("board", "shard").transformWithStateInPandas(Clients(k), LEADERS, "append", "none")
+    return leaders.groupBy("board").transformWithStateInPandas(LatestBoard(k, window_seconds), METRICS, "append", "none")
+
+
 TICKS = "arrived_at timestamp"
 
 

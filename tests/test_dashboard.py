@@ -49,36 +49,32 @@ def test_batches_restart_and_running_top_k(spark, tmp_path):
     assert m[2]["TOP5STOCKS"] == ["C", "A"]
 
 
-def test_replayed_batch_does_not_double_count(spark, tmp_path):
+def test_replayed_batch_overwrites_its_own_metrics(spark, tmp_path):
     from quarry.streaming.dashboard import TradingDashboard
-    from quarry.streaming.jobs import first_deliveries
-    from quarry.streaming.orders import parse_orders, valid_orders
-    feed = spark.createDataFrame(
-        [(T0, "2026-03-02 14:30:00,1,7,KX,100,2.00,B")], ORDER_FEED_SCHEMA)
-    batch = first_deliveries(valid_orders(parse_orders(feed))).withColumn(
-        "_first_batch", F.lit(T0)).withColumn("_last_batch", F.lit(T0))
-    d = TradingDashboard(str(tmp_path / "state"), str(tmp_path / "metrics"))
+    d = TradingDashboard(str(tmp_path / "metrics"))
+    batch = spark.createDataFrame([(T0, "BUYS", ["1"])], "slot_end timestamp, metric string, items array<string>")
     d(batch, 0)
     d(batch, 0)
-    totals = spark.read.parquet(str(tmp_path / "state" / "totals" / "slot=0")).collect()
-    assert [(r["client_id"], str(r["total"])) for r in totals] == [(7, "200.00")]
-    d(batch.limit(0), 1)
-    totals = spark.read.parquet(str(tmp_path / "state" / "totals" / "slot=1")).collect()
-    assert [(r["client_id"], str(r["total"])) for r in totals] == [(7, "200.00")]
+    assert _metrics(d, spark) == {0: {"BUYS": ["1"]}}
 
 
-def test_lost_state_fails_loudly(spark, tmp_path):
-    import pytest
-    from quarry.streaming.dashboard import TradingDashboard
-    from quarry.streaming.jobs import first_deliveries
-    from quarry.streaming.orders import parse_orders, valid_orders
-    feed = spark.createDataFrame([(T0, "2026-03-02 14:30:00,1,7,KX,100,2.00,B")], ORDER_FEED_SCHEMA)
-    batch = first_deliveries(valid_orders(parse_orders(feed))).withColumn(
-        "_first_batch", F.lit(T0)).withColumn("_last_batch", F.lit(T0))
-    d = TradingDashboard(str(tmp_path / "state"), str(tmp_path / "metrics"))
-    d(batch, 0)
-    with pytest.raises(RuntimeError, match="missing"):
-        d(batch, 2)
+def test_a_batch_writes_only_changed_clients(spark, tmp_path):
+    src, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    _drop_file(spark, src, [(str(i), "A", 1, "1.00", "B") for i in range(40)], 100)
+    _drop_file(spark, src, [("7", "A", 5, "1.00", "B"), ("39", "A", 0, "1.00", "S")], 200)
+    dashboard = trading.run_dashboard(spark, stream_table_files(spark, src, max_files_per_trigger=1), work)
+    written = [sum(p["numRowsUpdated"] for p in batch["stateOperators"] if "transformWithState" in p["operatorName"])
+               for batch in dashboard.queries[-1].recentProgress if batch["numInputRows"]]
+    assert written[0] > 40 > 12 >= written[1]
+    assert _metrics(dashboard, spark)[1]["TOP5CLIENTS"] == ["7", "0", "1", "2", "3"]
+
+
+def test_a_leader_that_loses_makes_room(spark, tmp_path):
+    src, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    _drop_file(spark, src, [("1", "A", 9, "1.00", "B"), ("9", "A", 8, "1.00", "B"), ("17", "A", 7, "1.00", "B")], 100)
+    _drop_file(spark, src, [("1", "A", -5, "1.00", "B")], 200)
+    dashboard = trading.run_dashboard(spark, stream_table_files(spark, src, max_files_per_trigger=1), work, k=2)
+    assert [m["TOP5CLIENTS"] for _, m in sorted(_metrics(dashboard, spark).items())] == [["1", "9"], ["9", "17"]]
 
 
 def test_publish_hook_receives_each_batch(spark, tmp_path):
@@ -132,5 +128,5 @@ def test_dashboard_with_bounded_redelivery_state(spark, tmp_path):
     dashboard = trading.run_dashboard(spark, feed, work, horizon="1 minute")
     m = _metrics(dashboard, spark)
     published = [b for b in sorted(m) if "BUYS" in m[b]]
-    assert [m[b]["BUYS"] for b in published] == [["2"]]
-    assert m[max(m)]["TOP5CLIENTS"] == ["1", "2"]
+    assert [m[b]["BUYS"] for b in published] == [["2"], ["1"]]
+    assert [m[b]["TOP5CLIENTS"] for b in published] == [["1", "2"], ["1", "2", "3"]]
