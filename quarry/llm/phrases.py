@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.common import materialize, pieces, utf8
-from quarry.llm.exact_dedup import filter_bits, repeated_cells, touched
 from quarry.llm.features import mix
+from quarry.llm.keysets import KeySet
 from quarry.operators.relational import top_k_per_group
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -136,22 +136,6 @@ def _codes(langs: np.ndarray, ids: np.ndarray, words: int, at: np.ndarray, size:
     return codes
 
 
-class Likely:
-    """Phrases that may be frequent, as a bitmap of bounded size; a few others look as if they were there."""
-
-    def __init__(self, keys: DataFrame):
-        self.bits = filter_bits(keys.count())
-
-        def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            # The bitmap holds what it was shown more than once.
-            return (np.repeat(batch.column(0).to_numpy(), 2) for batch in batches if batch.num_rows)
-
-        self.bitmap = keys.sparkSession.sparkContext.broadcast(repeated_cells(keys, self.bits, twice))
-
-    def __call__(self, keys: np.ndarray) -> np.ndarray:
-        return touched(self.bitmap.value, keys, self.bits)
-
-
 class Chunks:
     """A batch of stored chunks, ready to count the phrases that belong to them."""
 
@@ -189,7 +173,7 @@ def _sums(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order[starts], np.add.reduceat(weights[order], starts) if len(starts) else weights[:0]
 
 
-def likely_phrases(parsed: DataFrame, sizes: range, least: int, shorter: Likely | None = None) -> Likely:
+def likely_phrases(parsed: DataFrame, sizes: range, least: int, shorter: KeySet | None = None) -> KeySet:
     """The phrases of the given sizes that occur ``least`` times or more, told apart by a hash only.
 
     ``shorter`` knows the phrases of one word less than ``sizes`` begins with.
@@ -214,10 +198,10 @@ def likely_phrases(parsed: DataFrame, sizes: range, least: int, shorter: Likely
                                               pa.array(np.append(np.diff(starts, append=len(once)), total))], ["key", "f"])
 
     counted = parsed.select("lang", "own", "chunk", "times").mapInArrow(count, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
-    return Likely(materialize(counted.where(F.col("f") >= least).select("key"), "likely"))
+    return KeySet(materialize(counted.where(F.col("f") >= least).select("key"), "likely"))
 
 
-def phrase_counts(parsed: DataFrame, likely: dict[int, Likely]) -> DataFrame:
+def phrase_counts(parsed: DataFrame, likely: dict[int, KeySet]) -> DataFrame:
     """How often the phrases of each size occur that ``likely`` lets through: ``lang, phrase, f``."""
     def batch(totals: dict[tuple[str, bytes], int]) -> pa.RecordBatch:
         langs, phrases = zip(*totals) if totals else ((), ())
@@ -272,7 +256,7 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, inside_perc
     without a language are under ``und``, repeated rows count each, and an empty table gives an empty result.
     """
     parsed = materialize(chunks(docs, longest, text_col, lang_col), "chunks")
-    likely: dict[int, Likely] = {}
+    likely: dict[int, KeySet] = {}
     for size in range(1, longest + 1, 2):
         sizes = range(size, min(size + 2, longest + 1))
         likely |= dict.fromkeys(sizes, likely_phrases(parsed, sizes, least, likely.get(size - 1)))
