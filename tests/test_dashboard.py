@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from quarry.plans import trading
 from quarry.streaming.sources import stream_table_files
 from quarry.tables import ORDER_FEED_SCHEMA
