@@ -4,6 +4,9 @@ A value that passes its format's checks is read as a number below the size of th
 keyed Feistel network, and written the same way: a card number stays a valid card number with its
 spacing, a date a date.  The permutation has no collisions and depends on the key alone, so equal values
 stay equal in all documents and different ones different, and nobody without the key can undo it.
+
+Only the bare letters and digits of a value are permuted.  Spaces, brackets, dashes and case are put back
+afterwards, so one number or address gets one pseudonym however it is written.
 """
 
 from __future__ import annotations
@@ -33,6 +36,9 @@ PATTERN = re.compile(r"""
       | (?P<card>[0-9]{4}(?:([\x20-])[0-9]{4}\9[0-9]{4}\9[0-9]{1,7}|[0-9]{9,15}))(?![\w-])
       | (?P<phone>(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{2,4}\)[\x20.-]?|[0-9]{2,4}[\x20.-])[0-9]{3,4}[\x20.-]?[0-9]{3,4}|\+[0-9]{8,15})(?![\w-])
     )""", re.X | re.A)
+# Calling codes of two digits.  1 and 7 have one digit, all others three.
+CALLING_CODES = frozenset("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 "
+                          "81 82 84 86 90 91 92 93 94 95 98".split())
 # Without one of these no format can match.
 HINT = re.compile(r"@|[0-9][0-9 ().+/-]{5}|[0-9]\.[0-9]|[A-Z]{2}[0-9]{2}")
 
@@ -82,6 +88,17 @@ def permute_characters(text: str, key: bytes, kind: str, allowed: Callable[[str]
     return written(permute(number(text), size, key, f"{kind} {shape}", lambda n: allowed(written(n)))) if size > 1 else text
 
 
+def bare(text: str) -> str:
+    """The ASCII letters and digits of a value alone."""
+    return "".join(c for c in text if c.isascii() and c.isalnum())
+
+
+def written_like(text: str, value: str) -> str:
+    """The bare ``value`` with the marks and the case of ``text``."""
+    left = iter(value)
+    return "".join((next(left).upper() if c in ascii_uppercase else next(left)) if c.isascii() and c.isalnum() else c for c in text)
+
+
 def luhn(number: str) -> bool:
     """Whether a card number's check digit is right; other characters are skipped."""
     found = [int(c) for c in reversed(number) if c in digits]
@@ -89,29 +106,30 @@ def luhn(number: str) -> bool:
 
 
 def _iban_rest(text: str) -> int:
-    plain = text.replace(" ", "")
-    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+    return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97
 
 
 def _iban(text: str, key: bytes) -> str | None:
-    if _iban_rest(text) != 1:
+    plain = bare(text)
+    if _iban_rest(plain) != 1:
         return None
-    inner = permute_characters(text[4:], key, f"iban {text[:2]}")
-    return f"{text[:2]}{98 - _iban_rest(text[:2] + '00' + inner):02d}{inner}"
+    inner = permute_characters(plain[4:], key, f"iban {plain[:2]}")
+    return written_like(text, f"{plain[:2]}{98 - _iban_rest(plain[:2] + '00' + inner):02d}{inner}")
 
 
 def _card(text: str, key: bytes) -> str:
     # Account numbers without a check digit are permuted among themselves.
     valid = luhn(text)
-    return permute_characters(text, key, f"card {valid}", lambda t: luhn(t) == valid)
+    return written_like(text, permute_characters(bare(text), key, f"card {valid}", lambda t: luhn(t) == valid))
 
 
 def _phone(text: str, key: bytes) -> str | None:
-    if not 7 <= sum(c in digits for c in text) <= 15:
+    number = bare(text)
+    if not 7 <= len(number) <= 15:
         return None
-    country = re.match(r"\+[0-9]{1,3}(?=[\x20.(-])", text)
-    kept = country.end() if country else 0
-    return text[:kept] + permute_characters(text[kept:], key, "phone")
+    # The calling code stays, and a number gets the same pseudonym with and without it.
+    kept = 0 if text[0] != "+" else 1 if number[0] in "17" else 2 if number[:2] in CALLING_CODES else 3
+    return written_like(text, number[:kept] + permute_characters(number[kept:], key, "phone"))
 
 
 def _ip(text: str, key: bytes) -> str | None:
@@ -139,7 +157,8 @@ def _date(text: str, key: bytes) -> str | None:
 
 def _email(text: str, key: bytes) -> str:
     name, _, host = text.rpartition("@")
-    return f"{permute_characters(name, key, f'email {host}')}@{host}"
+    new = permute_characters(name.lower(), key, f"email {host.lower()}")
+    return f"{written_like(name, bare(new))}@{host}"
 
 
 WRITERS: dict[str, Callable[[str, bytes], str | None]] = {
@@ -168,7 +187,8 @@ def pseudonymise_texts(docs: DataFrame, key: bytes, id_col: str = "doc_id", text
     """Every document with its personal values replaced.
 
     Returns ``doc_id, text`` and the number of values replaced, ``n_email`` to ``n_date``.  A null text
-    stays null.  The key should be 16 to 64 secret bytes; use the same one to link corpora.
+    stays null, an empty one empty; repeated rows get the same text, and an empty table gives an empty one.
+    The key should be 16 to 64 secret bytes; use the same one to link corpora.
     """
     if len(key) < 16:
         raise ValueError("the key needs at least 16 bytes")

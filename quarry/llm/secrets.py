@@ -51,8 +51,15 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
 
 def candidates(text: str, rules: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
     """Runs of at least ``SHORTEST`` key characters, a letter among them, that no finding of the rules overlaps."""
-    return [m.span() for m in CANDIDATE.finditer(text)
-            if LETTER.search(m[0]) and not any(a < m.end() and m.start() < b for a, _, b in rules)]
+    found, at, covered = [], 0, 0
+    for m in CANDIDATE.finditer(text):
+        # Both lists are in order: of the rules' findings that begin before this run's end, the furthest end decides.
+        while at < len(rules) and rules[at][0] < m.end():
+            covered = max(covered, rules[at][2])
+            at += 1
+        if covered <= m.start() and LETTER.search(m[0]):
+            found.append(m.span())
+    return found
 
 
 def window(text: str, start: int, end: int) -> str:
@@ -221,7 +228,8 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork, id_col: str = "doc_
     Returns ``doc_id``; ``n_assign, n_access, n_hex, n_model``, the findings of each rule and of the network;
     ``base_sha256``, a digest of the rules' findings; and ``spans``, all findings as ``kind:start:end``, in
     characters, end exclusive, comma-joined in order.  The network only adds findings that no rule's finding
-    overlaps.  A null text counts as empty.
+    overlaps.  A null text counts as empty.  Repeated rows appear as often as they came, and an empty table
+    gives an empty one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, 1):

@@ -6,8 +6,9 @@ choice of ``b - d`` blocks and verifying the Hamming distance finds every close
 
 A key that very many fingerprints share would give all pairs of that bucket.  Such fingerprints are
 linked another exact way: two fingerprints lie within ``d`` bits of each other exactly if some third
-value lies within ``d / 2`` bits of both, so each fingerprint is listed under all values that near to
-it, and all fingerprints under one value are linked to the smallest of them.
+value lies within ``d / 2`` bits of both, rounded down for one and up for the other.  So each fingerprint
+is listed under all values that near to it, and all fingerprints under one value are linked to the
+smallest of those within the lower bound.
 """
 
 from __future__ import annotations
@@ -107,12 +108,11 @@ def close_pairs(prints: DataFrame, distance: int = 4, bucket: int = BUCKET) -> D
     crowded = materialize(keyed.join(full, ["t", "key"], "left_semi").select("print").distinct(), "crowded")
     if crowded.isEmpty():
         return pairs
-    near = [sum(1 << i for i in flips) for k in range(distance // 2 + 1) for flips in combinations(range(64), k)]
-    far = near if distance % 2 == 0 else [sum(1 << i for i in flips) for k in range(distance // 2 + 2) for flips in combinations(range(64), k)]
-    listed = crowded.select("print", F.explode(F.array(*[F.lit(_signed(m)) for m in far])).alias("flip")).select(
-        "print", F.col("print").bitwiseXOR(F.col("flip")).alias("middle"))
-    least = listed.groupBy("middle").agg(F.min("print").alias("b"), F.max("print").alias("top")).where("b < top")
-    return pairs.union(listed.join(materialize(least.select("middle", "b"), "middles"), "middle").where("print > b")
+    flips = [sum(1 << i for i in chosen) for k in range((distance + 1) // 2 + 1) for chosen in combinations(range(64), k)]
+    listed = crowded.select("print", F.explode(F.array(*[F.lit(_signed(m)) for m in flips])).alias("flip")).select(
+        "print", F.col("print").bitwiseXOR(F.col("flip")).alias("middle"), (F.bit_count("flip") <= distance // 2).alias("near"))
+    least = listed.groupBy("middle").agg(F.min(F.when(F.col("near"), F.col("print"))).alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1 and b is not null")
+    return pairs.union(listed.join(materialize(least.select("middle", "b"), "middles"), "middle").where("print <> b")
                        .select(F.col("print").alias("a"), "b").distinct())
 
 
