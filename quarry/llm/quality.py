@@ -2,25 +2,28 @@
 
 One classifier reads the content: hashed words, stems and endings.  The other reads what is known about
 the page: language, source, length and layout.  Both learn from labelled documents.  Over a few
-rounds each hands the unlabelled documents it is surest about to the other as extra training rows.
+rounds both score all unlabelled documents, and each hands some that it is sure about to the other as
+extra training rows.
 Held-out labelled documents then calibrate the two views and weigh them against each other, and every
 document gets the combined probability that it is worth keeping.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import utf8
+from quarry.llm.common import materialize, utf8
 from quarry.llm.features import Words, mix, sums
 
 SLOTS = 1 << 18
-NAMES = 1 << 10
+NAMES = 1 << 16
 # Bytes by kind: upper case, digit, other ASCII mark, line end, beyond ASCII.
 KINDS = np.array([0 if 65 <= b <= 90 else 1 if 48 <= b <= 57 else 3 if b == 10 else 4 if b >= 128
                   else 2 if 32 < b < 127 and not 97 <= b <= 122 else 5 for b in range(256)], np.uint8)
@@ -45,12 +48,13 @@ def page(words: Words, begin: np.ndarray, langs: list, sources: list) -> np.ndar
     kinds = KINDS[words.buffer]
     shares = [sums(kinds == k, bounds) / size for k in range(5)]
     rows = [np.log1p(size), *shares, np.log(size / n), np.minimum(3, np.diff(begin) / n)]
-    names = [[int(mix(np.array([hash_name(str(v))], np.uint64))[0] % np.uint64(NAMES)) for v in vs] for vs in (langs, sources)]
+    names = [[name_slot(v) for v in vs] for vs in (langs, sources)]
     return np.array([*rows, *names], np.float64).T
 
 
-def hash_name(name: str) -> int:
-    return int.from_bytes(name.encode()[-8:], "little")
+def name_slot(name: str | None) -> int:
+    """Slot of a whole name; a missing one has the first for itself."""
+    return 0 if name is None else 1 + xxhash.xxh64_intdigest(name.encode()) % (NAMES - 1)
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -65,26 +69,26 @@ class Rows:
     page: np.ndarray
 
     def take(self, at: np.ndarray) -> Rows:
-        sizes = np.diff(self.begin)[at]
-        begin = np.append(0, np.cumsum(sizes))
-        moved = np.arange(begin[-1]) - np.repeat(begin[:-1], sizes) + np.repeat(self.begin[:-1][at], sizes)
-        return Rows(self.slots[moved], begin, self.page[at])
+        slots = [self.slots[a:b] for a, b in zip(self.begin[at], self.begin[at + 1])]
+        return Rows(np.concatenate([self.slots[:0], *slots]), np.append(0, np.cumsum(np.diff(self.begin)[at])), self.page[at])
+
+    def __add__(self, more: Rows) -> Rows:
+        return Rows(np.concatenate([self.slots, more.slots]), np.append(self.begin, more.begin[1:] + self.begin[-1]), np.vstack([self.page, more.page]))
 
 
 class ContentView:
     """Logistic regression over the distinct slots of a text, each scaled by how unevenly the classes use it."""
 
     def fit(self, rows: Rows, y: np.ndarray, steps: int = 80, penalty: float = 1e-6) -> ContentView:
-        of = np.repeat(np.arange(len(y)), np.diff(rows.begin))
-        good = np.bincount(rows.slots, y[of], SLOTS) + 0.5
-        bad = np.bincount(rows.slots, 1 - y[of], SLOTS) + 0.5
+        good, bad = (np.bincount(rows.take(np.flatnonzero(y == kind)).slots, minlength=SLOTS) + 0.5 for kind in (1, 0))
         ratio = np.log(good / (y.sum() + 1)) - np.log(bad / (len(y) - y.sum() + 1))
         # Slots that the classes use alike, or too rarely to tell, carry only noise.
         useful = (np.abs(ratio) > 3 * np.sqrt(1 / good + 1 / bad)) & (good + bad >= 4)
         place = np.cumsum(useful) - 1
         entries = useful[rows.slots]
-        of_entry, column = of[entries], place[rows.slots[entries]]
-        value = ratio[rows.slots[entries]]
+        of_entry = np.repeat(np.arange(len(y), dtype=np.int32), np.diff(rows.begin))[entries]
+        used = rows.slots[entries]
+        column, value = place[used], ratio[used]
         n = int(useful.sum())
         w, m, v = (np.zeros(n + 1) for _ in range(3))
         balance = np.where(y > 0, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)) / len(y)
@@ -170,39 +174,44 @@ class QualityModel:
         return _sigmoid(np.hstack([z[:, :2], z @ self.weights[:-1, None] + self.weights[-1]]))
 
 
-def train(labelled: Rows, y: np.ndarray, pool: Rows, rounds: int = 2, sure: float = 0.97, share: float = 0.1) -> QualityModel:
+@dataclass
+class ShareModel:
+    """Gives every document the same probability, for want of labels to learn from."""
+    share: float
+
+    def score(self, rows: Rows) -> np.ndarray:
+        return np.full((len(rows.page), 3), self.share)
+
+
+# For the content view and the page view, the rows it borrows and how the other view labels them.
+Lent = tuple[tuple[Rows, np.ndarray], tuple[Rows, np.ndarray]]
+
+
+def train(labelled: Rows, y: np.ndarray, lend: Callable[[QualityModel], Lent], rounds: int = 2) -> QualityModel | ShareModel:
     """Co-train both views.  Every fourth labelled row is held out to calibrate and combine them.
 
-    In each round a view passes on the pool rows that it gives at least probability ``sure`` of either
-    class, the surest first, at most ``share`` of the pool.
+    After each round but the last, ``lend`` gets the views so far and returns extra rows for each.  With
+    fewer than eight labelled rows, or rows of one class alone, nothing can be learnt: the share of good
+    rows is then every document's probability, and 1 if there are no rows.
     """
     if len(y) < 8 or y.min() == y.max():
-        raise ValueError("training needs at least eight labelled documents of both classes")
+        return ShareModel((y.sum() + 1) / (len(y) + 1))
     held = np.arange(len(y)) % 4 == 3
-    if y[held].min() == y[held].max():
-        held[:] = True
-    base = ~held if not held.all() else held
+    base = ~held
+    if min(np.ptp(y[held]), np.ptp(y[base])) == 0:
+        held[:] = base[:] = True
     fit, test = labelled.take(np.flatnonzero(base)), labelled.take(np.flatnonzero(held))
-    join = lambda a, b: Rows(np.concatenate([a.slots, b.slots]), np.concatenate([a.begin, b.begin[1:] + a.begin[-1]]), np.vstack([a.page, b.page]))
-    none = np.zeros(0, int)
-    given = {"content": (none, none), "page": (none, none)}
-    for r in range(rounds + 1):
-        model = {}
-        for name, view in (("content", ContentView()), ("page", PageView())):
-            at, guess = given[name]
-            model[name] = view.fit(join(fit, pool.take(at)), np.concatenate([y[base], guess]).astype(float))
-        scale = {k: _platt(v.logits(test)[:, None], y[held]) for k, v in model.items()}
-        if r == rounds or not len(pool.page):
-            break
-        for name, other in (("content", "page"), ("page", "content")):
-            p = _sigmoid(model[name].logits(pool) * scale[name][0] + scale[name][1])
-            certain = np.maximum(p, 1 - p)
-            at = np.argsort(-certain, kind="stable")[:int(share * (r + 1) * len(p))]
-            at = at[certain[at] >= sure]
-            given[other] = at, (p[at] > 0.5).astype(int)
-    out = QualityModel(model["content"], model["page"], scale["content"], scale["page"], np.zeros(4))
-    out.weights = _platt(out.views(test), y[held])
-    return out
+    none = fit.take(np.zeros(0, int)), np.zeros(0)
+    lent = none, none
+    for left in range(rounds, -1, -1):
+        views = [view.fit(fit + rows, np.append(y[base], guess)) for view, (rows, guess) in zip((ContentView(), PageView()), lent)]
+        model = QualityModel(*views, *(_platt(view.logits(test)[:, None], y[held]) for view in views), np.zeros(4))
+        if left:
+            lent = lend(model)
+            if not any(len(guess) for _, guess in lent):
+                break
+    model.weights = _platt(model.views(test), y[held])
+    return model
 
 
 def _features(docs: DataFrame) -> DataFrame:
@@ -219,37 +228,53 @@ def _features(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", features("text", "lang", "source").alias("f")).select("doc_id", "f.slots", "f.page")
 
 
-def _rows(table: pa.Table) -> Rows:
+def _collected(docs: DataFrame, chosen: DataFrame) -> tuple[Rows, pa.Table]:
+    """Features of the few chosen documents, one row for each row of ``chosen``, in an order that reruns repeat."""
+    found = _features(docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")).dropDuplicates(["doc_id"])
+    table = found.join(F.broadcast(chosen), "doc_id").toArrow()
+    table = table.take(np.argsort(mix(table["doc_id"].to_numpy().view(np.uint64)), kind="stable"))
     slots = table["slots"].combine_chunks()
-    begin = np.append(0, np.cumsum(slots.value_lengths().to_numpy())) if len(table) else np.zeros(1, int)
-    pages = np.array(table["page"].to_pylist(), float).reshape(len(table), -1)
-    return Rows(slots.flatten().to_numpy(), begin, pages if len(table) else np.zeros((0, 10)))
+    begin = np.append(0, np.cumsum(slots.value_lengths().to_numpy())).astype(np.int64)
+    pages = np.array(table["page"].to_pylist(), float) if len(table) else np.zeros((0, 10))
+    return Rows(slots.flatten().to_numpy(), begin, pages), table
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, max_pool: int = 3000) -> QualityModel:
-    """Train on a bounded sample of documents; the model then scores all of them.
+def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000, max_lent: int = 400, sure: float = 0.97) -> QualityModel | ShareModel:
+    """Train on a bounded sample of labelled documents and on unlabelled ones that a view is sure about.
 
     ``labels`` has ``doc_id, quality, toxic`` (0 or 1); a document is worth keeping if its quality is
-    1 and it is not toxic.  At most ``max_labelled`` labelled and ``max_pool`` unlabelled documents
-    are used, chosen by a hash of their id, so reruns choose the same.  Labels with a null are left out.
+    1 and it is not toxic.  Labels with a null are left out; of several for one document the worst counts.
+    At most ``max_labelled`` labelled documents are used.
+
+    In each round both views score every unlabelled document.  Of those that a view gives at least
+    probability ``sure`` of either class, it lends the ``max_lent`` surest to the other view.  Lend few:
+    the page says nothing about some faults of a text, so many of its guesses would drown the labels.
+    Ties and samples go by a hash of the id, so reruns choose the same.  Documents and labels may be
+    missing altogether.
     """
+    texts = docs.where("doc_id is not null").select("doc_id", "text", "lang", "source")
+    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
     marked = (labels.where("doc_id is not null and quality is not null and toxic is not null")
               .groupBy("doc_id").agg(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("y")))
-    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
-    known = marked.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*by_hash).limit(max_labelled)
-    others = (docs.where("doc_id is not null").select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti")
-              .orderBy(*by_hash).limit(max_pool).withColumn("y", F.lit(None).cast("int")))
-    chosen = known.union(others)
-    texts = docs.select("doc_id", F.col("text"), F.col("lang"), F.col("source"))
-    table = (_features(texts.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"))
-             .join(F.broadcast(chosen), "doc_id").toArrow())
-    table = table.take(np.argsort(mix(table["doc_id"].to_numpy().view(np.uint64)), kind="stable"))
-    y = table["y"].to_numpy()
-    with_label = ~np.isnan(y.astype(float))
-    return train(_rows(table.filter(pa.array(with_label))), y[with_label].astype(float), _rows(table.filter(pa.array(~with_label))))
+    known = materialize(marked.join(texts.select("doc_id"), "doc_id", "left_semi").orderBy(*by_hash).limit(max_labelled), "labelled")
+
+    def lend(model: QualityModel) -> Lent:
+        scored = materialize(texts.select("doc_id", quality_column(model, F.col("text"), F.col("lang"), F.col("source")).alias("q"))
+                             .select("doc_id", F.col("q.text").alias("content"), F.col("q.page").alias("page")), "scored")
+        unlabelled = scored.join(labels.select("doc_id"), "doc_id", "left_anti")
+        certain = F.greatest("p", 1 - F.col("p"))
+        chosen = [unlabelled.groupBy("doc_id").agg(F.min(lender).alias("p")).where(certain >= sure)
+                  .orderBy(certain.desc(), *by_hash).limit(max_lent).select("doc_id", (F.col("p") > 0.5).cast("int").alias("y"), F.lit(to).alias("to"))
+                  for to, lender in enumerate(("page", "content"))]
+        rows, table = _collected(texts, materialize(chosen[0].union(chosen[1]), "lent"))
+        to, guess = table["to"].to_numpy(), table["y"].to_numpy().astype(float)
+        return tuple((rows.take(np.flatnonzero(to == i)), guess[to == i]) for i in (0, 1))
+
+    rows, table = _collected(texts, known)
+    return train(rows, table["y"].to_numpy().astype(float), lend)
 
 
-def quality_column(model: QualityModel, text: Column, lang: Column, source: Column, threshold: float = 0.5) -> Column:
+def quality_column(model: QualityModel | ShareModel, text: Column, lang: Column, source: Column, threshold: float = 0.5) -> Column:
     """Struct of the text, page and combined probabilities, and whether to keep the document."""
     @F.arrow_udf(SCORE)
     def score(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
@@ -270,11 +295,12 @@ def quality_column(model: QualityModel, text: Column, lang: Column, source: Colu
     return score(text, lang, source)
 
 
-def quality_scores(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+def quality_scores(docs: DataFrame, model: QualityModel | ShareModel, threshold: float = 0.5) -> DataFrame:
     """``doc_id, text_score, page_score, score, keep`` for every document.
 
     Null and empty texts are scored by what is known of the page and an empty content.  Null
-    languages and sources are names of their own.  Rows that repeat get the same scores.
+    languages and sources are names of their own.  Rows that repeat get the same scores, and an empty table
+    gives an empty one.
     """
     scored = docs.select("doc_id", quality_column(model, F.col("text"), F.col("lang"), F.col("source"), threshold).alias("q"))
     return scored.select("doc_id", F.col("q.text").alias("text_score"), F.col("q.page").alias("page_score"), "q.score", "q.keep")

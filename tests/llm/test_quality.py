@@ -2,7 +2,11 @@
 
 import random
 
-from quarry.llm.quality import fit_quality, quality_scores
+import pytest
+
+from quarry.llm.quality import fit_quality, name_slot, quality_scores
+
+LABELS = "doc_id long, quality int, toxic int"
 
 
 def test_held_out_accuracy(corpus, spark):
@@ -20,8 +24,26 @@ def test_held_out_accuracy(corpus, spark):
             labels.append((i, int(kind != 1), int(kind == 2)))
     labels += [(700, None, 0), (None, 1, 1)]
     docs = corpus(rows + [(2000, None, None), (2001, "", "s1")])
-    model = fit_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    model = fit_quality(docs, spark.createDataFrame(labels, LABELS))
     got = {r.doc_id: r.keep for r in quality_scores(docs, model).collect()}
     assert len(got) == 902
     assert sum(got[i] == (i % 3 == 0) for i in range(600, 900)) >= 290
     assert quality_scores(corpus([]), model).count() == 0
+
+
+@pytest.mark.parametrize("labelled, kept", [([], 40), ([(i, 1, 0) for i in range(40)], 40), ([(i, 0, 0) for i in range(40)], 0), ([(3, None, 1)], 40)])
+def test_too_few_labels_to_learn_from(corpus, spark, labelled, kept):
+    docs = corpus([(i, f"word{i} and more", "s") for i in range(40)])
+    labels = spark.createDataFrame(labelled, LABELS)
+    assert quality_scores(docs, fit_quality(docs, labels)).where("keep").count() == kept
+    assert quality_scores(corpus([]), fit_quality(corpus([]), labels)).count() == 0
+
+
+def test_every_document_labelled(corpus, spark):
+    docs = corpus([(i, "calm plain words here" if i % 2 else "LOUD!! NOISE!! HERE!!", "s") for i in range(80)])
+    model = fit_quality(docs, spark.createDataFrame([(i, i % 2, 0) for i in range(80)], LABELS))
+    assert {r.doc_id for r in quality_scores(docs, model).where("keep").collect()} == set(range(1, 80, 2))
+
+
+def test_names_count_as_a_whole():
+    assert len({name_slot(n) for n in ("en.wikipedia.org", "de.wikipedia.org", "None", None)}) == 4
