@@ -1,8 +1,10 @@
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.forum import meeting_words, similar_titles
 from quarry.plans import forum
 from tests.oracle import assert_same_rows, spark_rows
 
@@ -113,3 +115,25 @@ def test_view_score_ratio_examples(spark):
     posts = spark.createDataFrame(data, tables.POST_SCHEMA)
     got = [(r["id"], r["ratio"]) for r in ops.view_score_ratio(posts).collect()]
     assert got == [(2, 34.0), (4, -3.0)]
+
+
+def test_similar_titles_are_found_among_common_words(spark):
+    # Made-up titles: all words are common, so single words tell few titles apart.
+    rnd = random.Random(5)
+    titles = [" ".join(rnd.choices([f"w{i}" for i in range(30)], k=rnd.choice([1, 2, 3, 4, 5, 6, 8, 9, 12, 30, 60]))) for _ in range(700)]
+    titles += [" ".join(f"x{i}" for i in range(start, start + size)) for start, size in ((0, 40), (5, 40), (2, 28), (0, 25), (9, 26), (11, 40))]
+    posts = spark.createDataFrame([(i, 1, t) for i, t in enumerate(titles)], "id long, post_type_id long, title string")
+    words = [set(t.split()) for t in titles]
+    pairs = {(i, j): len(a & b) / len(a | b) for i, a in enumerate(words) for j, b in enumerate(words) if i < j}
+    got = similar_titles(posts).collect()
+    assert len(got) == len({(r.id_a, r.id_b) for r in got})
+    assert {(r.id_a, r.id_b): r.similarity for r in got} == {p: s for p, s in pairs.items() if s >= 0.6}
+
+
+def test_titles_of_common_words_are_compared_with_few_others(spark):
+    rnd = random.Random(6)
+    rows = [(i, sorted(rnd.sample(range(60), 8)), 8) for i in range(2000)]
+    keyed = meeting_words(spark.createDataFrame(rows, "set long, words array<long>, size int"), 0.6)
+    groups = keyed.groupBy("w1", "w2", "w3", F.least("size", "other_size"), F.greatest("size", "other_size")).count()
+    compared = groups.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0]
+    assert compared < 2000 * 1999 / 2 / 3
