@@ -179,3 +179,18 @@ def test_bounded_redelivery_drop(spark, tmp_path):
     got = jobs.read_latest(spark, str(tmp_path / "changes"), "client_id bigint, total decimal(38,2)",
                            ["client_id"], ["total"]).collect()
     assert [(r.client_id, str(r.total)) for r in got] == [(7, "40.00")]
+
+
+def test_small_batches_save_the_changes_of_few_state_partitions(spark, tmp_path):
+    lines = [(dt.datetime(2026, 3, 2, 14), f"2026-03-02 14:00:00,{i},{i % 3},A,1,2.00,B") for i in range(9)]  # made up for the test
+    spark.createDataFrame(lines, "arrived_at timestamp, line string").write.parquet(str(tmp_path / "feed"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    try:
+        totals = trading.resumable_client_totals(spark, str(tmp_path / "feed"), str(tmp_path / "work"))
+        assert sorted((r.client_id, int(r.total)) for r in totals.collect()) == [(0, 6), (1, 6), (2, 6)]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "12"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    state = tmp_path / "work" / "checkpoint" / "state" / "0"
+    assert len([p for p in state.iterdir() if p.name.isdigit()]) == 8 and list(state.glob("*/*.changelog"))
