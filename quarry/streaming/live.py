@@ -20,8 +20,12 @@ import sys
 from collections import deque
 from collections.abc import Callable, Iterator
 from decimal import Decimal
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +41,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SUMS = "slot_end timestamp, board string, shard int, item string, total decimal(38,2), orders long"
 LEADERS = "slot_end timestamp, board string, shard int, items string"
 METRICS = "slot_end timestamp, metric string, items array<string>"
-ORDER = "at timestamp, place long, client_id long, symbol string, amount long, value decimal(38,2), buy boolean"
+# An order that waits for its slot to close, its time in microseconds.
+ORDER = pa.schema([("order_id", pa.int64()), ("at", pa.int64()), ("place", pa.int64()), ("client_id", pa.int64()), ("symbol", pa.string()),
+                   ("amount", pa.int64()), ("value", pa.decimal128(38, 2)), ("buy", pa.bool_())])
+RECORD = np.dtype([("order_id", "<i8"), ("at", "<i8"), ("place", "<i8")])
+# Ids that share an entry of the orders seen, and the number of parts that orders are dealt over.
+NEIGHBOURS = 1024
+PARTS = 64
 
 
 def utc(times: pd.Series) -> pd.Series:
@@ -45,62 +55,97 @@ def utc(times: pd.Series) -> pd.Series:
     return times.dt.tz_convert("UTC").dt.tz_localize(None) if getattr(times.dtype, "tz", None) else times
 
 
-def slot_end(at: pd.Timestamp) -> int:
-    """End of the slot that holds a time, in seconds."""
-    return (int(at.timestamp()) // PANE_SECONDS + 1) * PANE_SECONDS
+def micros(times: pd.Series) -> np.ndarray:
+    """Times as microseconds since 1970."""
+    return utc(times).to_numpy("datetime64[us]").astype(np.int64)
+
+
+def slot_ends(at: np.ndarray) -> np.ndarray:
+    """End of the slot that holds each time in microseconds, in seconds."""
+    return (at // (PANE_SECONDS * 1_000_000) + 1) * PANE_SECONDS
+
+
+def by_slot(rows: pd.DataFrame, *columns: str) -> Iterator[tuple[pd.Timestamp, list[tuple]]]:
+    """Each slot's end with the columns of its rows, in order of time."""
+    rows = rows.sort_values("slot_end", kind="stable")
+    for end, part in groupby(zip(*(rows[c].tolist() for c in ("slot_end", *columns))), itemgetter(0)):
+        yield end, [row[1:] for row in part]
 
 
 class Orders(StatefulProcessor):
-    """Each order once, at its earliest record, summed up when its slot closes."""
+    """Each order once, at its earliest record, summed up when its slot closes.
+
+    Every access to the state costs about as much as the work on a thousand orders.  So orders with neighbouring
+    ids share one entry of those that were seen, and the open orders of a batch are one entry as well.
+    """
 
     def __init__(self, shards: int):
         self.shards = shards
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.seen = handle.getMapState("seen", "order_id long", "at timestamp, place long")
-        self.open = handle.getListState("open", f"order_id long, {ORDER}")
+        self.seen = handle.getMapState("seen", "neighbours long", "records binary")
+        self.open = handle.getListState("open", "orders binary")
         self.closed = handle.getValueState("closed", "until long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         closed = self.closed.get()[0] if self.closed.exists() else 0
         new = pd.concat(list(rows)).sort_values(["at", "place"]).drop_duplicates("order_id")
-        new["at"] = utc(new["at"])
-        held = []
-        for order in new[["order_id", "at", "place", "client_id", "symbol", "amount", "value", "buy"]].itertuples(index=False, name=None):
-            seen = self.seen.getValue(order[:1])
-            # An earlier record of an order moves it while its slot is open.
-            if seen is None or (slot_end(seen[0]) * 1000 > closed and (order[1], order[2]) < (pd.Timestamp(seen[0]).tz_localize(None), seen[1])):
-                self.seen.updateValue(order[:1], order[1:3])
-                held.append(order)
-        if held:
-            self.open.appendList(held)
-            self.handle.registerTimer(slot_end(held[0][1]) * 1000)
+        records = np.empty(len(new), RECORD)
+        records["order_id"], records["at"], records["place"] = new["order_id"], micros(new["at"]), new["place"]
+        near = np.unique(records["order_id"] // NEIGHBOURS).tolist()
+        seen = np.concatenate([np.empty(0, RECORD), *(np.frombuffer(found[0], RECORD) for n in near if (found := self.seen.getValue((n,))))])
+        place = np.searchsorted(seen["order_id"], records["order_id"])
+        known = place < len(seen)
+        known[known] = seen["order_id"][place[known]] == records["order_id"][known]
+        # An earlier record of an order moves it while its slot is open.
+        before, now = seen[place[known]], records[known]
+        earlier = (now["at"] < before["at"]) | ((now["at"] == before["at"]) & (now["place"] < before["place"]))
+        held = ~known
+        held[known] = earlier & (slot_ends(before["at"]) * 1000 > closed)
+        if held.any():
+            changed = np.unique(records["order_id"][held] // NEIGHBOURS)
+            seen = np.concatenate([records[held], seen])
+            seen = seen[np.unique(seen["order_id"], return_index=True)[1]]
+            starts, ends = (np.searchsorted(seen["order_id"] // NEIGHBOURS, changed, side) for side in ("left", "right"))
+            for n, start, end in zip(changed.tolist(), starts, ends):
+                self.seen.updateValue((n,), (seen[start:end].tobytes(),))
+            self.hold(pa.Table.from_pandas(new[held].assign(at=records["at"][held])[ORDER.names], ORDER, preserve_index=False))
         return iter([])
 
+    def hold(self, orders: pa.Table) -> None:
+        """Keep orders until the first of their slots closes."""
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, ORDER) as out:
+            out.write_table(orders)
+        self.open.appendValue((sink.getvalue().to_pybytes(),))
+        self.handle.registerTimer(int(slot_ends(orders["at"].to_numpy()).min()) * 1000)
+
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         until = timerValues.getCurrentWatermarkInMs()
-        columns = ["order_id", "at", "place", "client_id", "symbol", "amount", "value", "buy"]
-        orders = pd.DataFrame(list(self.open.get()), columns=columns).sort_values(["at", "place"]).drop_duplicates("order_id")
         self.closed.update((until,))
-        ends = orders["at"].map(slot_end)
+        held = [pa.ipc.open_stream(orders).read_all() for orders, in self.open.get()]
+        if not held:
+            return
+        orders = pa.concat_tables(held).sort_by([("order_id", "ascending"), ("at", "ascending"), ("place", "ascending")])
+        ids = orders["order_id"].to_numpy()
+        orders = orders.filter(np.append(True, ids[1:] != ids[:-1]))
+        ends = slot_ends(orders["at"].to_numpy())
         ready = ends * 1000 <= until
         if not ready.any():
             return
         self.open.clear()
         if not ready.all():
-            self.open.put(list(orders[~ready].itertuples(index=False, name=None)))
-            self.handle.registerTimer(int(ends[~ready].min()) * 1000)
-        orders["slot_end"] = pd.to_datetime(ends, unit="s")
-        orders = orders[ready]
-        boards = {"clients": ("client_id", orders["value"]), "symbols": ("symbol", orders["amount"].map(Decimal)),
-                  "sides": ("buy", orders["amount"].map(lambda _: Decimal(0)))}
-        for board, (item, value) in boards.items():
-            sums = orders.assign(item=orders[item].astype(str), total=value).groupby(["slot_end", "item"], as_index=False).agg(
-                total=("total", "sum"), orders=("total", "size"))
-            if len(sums):
-                shard = sums["item"].map(lambda x: int(x) % self.shards) if board == "clients" else 0
-                yield sums.assign(board=board, shard=shard)[["slot_end", "board", "shard", "item", "total", "orders"]]
+            self.hold(orders.filter(~ready))
+        orders = orders.filter(ready).append_column("slot_end", pa.array(ends[ready]))
+        # Clients keep their share for good; the sums of a slot meet in one task, and those of others elsewhere.
+        for board, item, value in ("clients", "client_id", "value"), ("symbols", "symbol", "amount"), ("sides", "buy", None):
+            sums = orders.group_by(["slot_end", item]).aggregate([("order_id", "count"), *([(value, "sum")] if value else [])]).to_pandas()
+            total = sums[f"{value}_sum"].map(Decimal) if value else Decimal(0)
+            yield pd.DataFrame({
+                "slot_end": pd.to_datetime(sums["slot_end"], unit="s"), "board": board,
+                "shard": (sums[item] if board == "clients" else sums["slot_end"] // PANE_SECONDS) % self.shards,
+                "item": sums[item].astype(str), "total": total, "orders": sums["order_id_count"]})
 
 
 def leading(totals: dict[str, Decimal], k: int) -> list[tuple[str, str]]:
@@ -127,8 +172,8 @@ class Clients(StatefulProcessor):
             seen: dict[str, Decimal] = {}
             top = {item: Decimal(total) for item, total in json.loads(self.leaders.get()[0])} if self.leaders.exists() else {}
             everyone = None
-            for end, part in sums.groupby("slot_end"):
-                changed = dict(zip(part["item"], part["total"]))
+            for end, part in by_slot(sums, "item", "total"):
+                changed = dict(part)
                 for item, total in changed.items():
                     known[item] += total
                     seen[item] = known[item]
@@ -144,8 +189,8 @@ class Clients(StatefulProcessor):
                 self.totals.updateValue((item,), (known[item],))
             self.leaders.update((out[-1][1],))
         else:
-            for end, part in sums.groupby("slot_end"):
-                out.append((end, json.dumps([(i, str(t), int(n)) for i, t, n in zip(part["item"], part["total"], part["orders"])])))
+            for end, part in by_slot(sums, "item", "total", "orders"):
+                out.append((end, json.dumps([(i, str(t), n) for i, t, n in part])))
         frame = pd.DataFrame(out, columns=["slot_end", "items"])
         frame["slot_end"] = utc(frame["slot_end"])
         yield frame.assign(board=key[0], shard=key[1])[["slot_end", "board", "shard", "items"]]
@@ -170,20 +215,20 @@ class Board(StatefulProcessor):
         live = self.add({}, parts.values()) if key[0] == "symbols" else {}
         leaders = {part: json.loads(items) for part, items in parts.items()} if key[0] == "clients" else {}
         oldest = deque(parts)
-        for end, part in new.sort_values("slot_end").groupby("slot_end"):
+        for end, part in by_slot(new, "shard", "items"):
             if key[0] == "sides":
-                for side, _, n in json.loads(part["items"].iloc[0]):
+                for side, _, n in json.loads(part[0][1]):
                     out.append((end, "BUYS" if side == "True" else "SELLS", [str(n)]))
             elif key[0] == "clients":
-                for shard, items in zip(part["shard"].astype(str), part["items"]):
-                    parts[shard], leaders[shard] = items, json.loads(items)
+                for shard, items in part:
+                    parts[str(shard)], leaders[str(shard)] = items, json.loads(items)
                 best = leading({i: Decimal(t) for items in leaders.values() for i, t in items}, self.k)
                 out.append((end, "TOP5CLIENTS", [item for item, _ in best]))
             else:
                 while oldest and pd.Timestamp(oldest[0]) <= end - self.window:
                     live = self.add(live, [parts.pop(oldest.popleft())], -1)
                 oldest.append(str(end))
-                parts[str(end)] = part["items"].iloc[0]
+                parts[str(end)] = part[0][1]
                 live = self.add(live, [parts[str(end)]])
                 best = sorted(live, key=lambda s: (-live[s][0], s.encode()))[:self.k]
                 out.append((end, "TOP5STOCKS", best))
@@ -212,7 +257,7 @@ def slot_metrics(valid: DataFrame, shards: int = 8, k: int = 5, window_seconds:
     ``valid`` is a stream of typed orders with ``arrived_at``, which has a watermark, and ``place``, which
     tells records of one time apart.  State is kept by shard, so their number must not change between runs.
     """
-    orders = valid.select(F.pmod(F.xxhash64("order_id"), F.lit(shards)).cast("int").alias("part"), "order_id", F.col("arrived_at").alias("at"), "place",
+    orders = valid.select(F.pmod(F.xxhash64(F.floor(F.col("order_id") / NEIGHBOURS)), F.lit(PARTS)).cast("int").alias("part"), "order_id", F.col("arrived_at").alias("at"), "place",
                           "client_id", "symbol", F.col("amount").cast("long").alias("amount"), traded_value().cast("decimal(38,2)").alias("value"), "buy")
     sums = orders.groupBy("part").transformWithStateInPandas(Orders(shards), SUMS, "append", "eventTime", eventTimeColumnName="slot_end")
     leaders = sums.groupBy("board", "shard").transformWithStateInPandas(Clients(k), LEADERS, "append", "eventTime", eventTimeColumnName="slot_end")

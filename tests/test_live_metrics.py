@@ -1,5 +1,8 @@
 import datetime as dt
+from decimal import Decimal
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from quarry.plans import trading
@@ -59,3 +62,60 @@ def test_a_busy_topic_is_dealt_over_shards(spark, tmp_path):
     a, b = (spark.read.schema(live.METRICS).parquet(str(tmp_path / f"work{s}" / "metrics" / "*")) for s in (1, 5))
     assert a.exceptAll(b).count() == 0 and a.count() == b.count() == 48
     assert a.where("metric in ('BUYS', 'SELLS')").agg(F.sum(F.col("items")[0].cast("int"))).first()[0] == 600
+
+
+class CountedState:
+    """State of one key in memory, for a step under test; counts how often it is used."""
+
+    def __init__(self):
+        self.values, self.rows, self.uses, self.timers = {}, [], 0, []
+
+    def getMapState(self, *_):
+        return self
+
+    getListState = getMapState
+
+    def getValueState(self, *_):
+        return SimpleNamespace(exists=lambda: False, update=lambda value: None)
+
+    def registerTimer(self, at):
+        self.timers.append(at)
+
+    def getValue(self, key):
+        self.uses += 1
+        return self.values.get(key)
+
+    def updateValue(self, key, value):
+        self.uses += 1
+        self.values[key] = value
+
+    def appendValue(self, value):
+        self.uses += 1
+        self.rows.append(value)
+
+    def get(self):
+        return iter(self.rows)
+
+    def clear(self):
+        self.rows = []
+
+
+def test_many_orders_take_few_uses_of_the_state():
+    state, step = CountedState(), live.Orders(8)
+    step.init(state)
+    n, start = 5000, pd.Timestamp("2026-03-02 10:00:00")
+    orders = pd.DataFrame({"order_id": range(n), "at": start + pd.to_timedelta([i % 20 for i in range(n)], unit="s"), "place": range(n),
+                           "client_id": 7, "symbol": "AB", "amount": 2, "value": Decimal("3.50"), "buy": True})
+    step.handleInputRows((0,), iter([orders]), None)
+    # A later batch repeats all orders, and knows an earlier record of one.
+    again = orders.assign(at=orders["at"] + pd.Timedelta(seconds=1))
+    again.loc[19, "at"] = start
+    step.handleInputRows((0,), iter([again]), None)
+    assert state.uses < 30
+    until = int((start + pd.Timedelta(seconds=10)).timestamp() * 1000)
+    boards = pd.concat(step.handleExpiredTimer((0,), SimpleNamespace(getCurrentWatermarkInMs=lambda: until), None))
+    sides = boards[boards["board"] == "sides"].sort_values("slot_end")
+    assert sides["orders"].tolist() == [1251, 1250] and sides["item"].tolist() == ["True", "True"]
+    clients = boards[boards["board"] == "clients"].sort_values("slot_end")
+    assert clients["total"].tolist() == [1251 * Decimal("3.50"), 1250 * Decimal("3.50")]
+    assert sum(len(live.pa.ipc.open_stream(rows).read_all()) for rows, in state.rows) == n - 2501
