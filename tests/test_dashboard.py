@@ -1,6 +1,7 @@
 import datetime as dt
 
 from quarry.plans import trading
+from quarry.streaming import jobs
 from quarry.streaming.sources import stream_table_files
 from quarry.tables import ORDER_FEED_SCHEMA
 
@@ -128,3 +129,18 @@ def test_dashboard_with_bounded_redelivery_state(spark, tmp_path):
     published = [b for b in sorted(m) if "BUYS" in m[b]]
     assert [m[b]["BUYS"] for b in published] == [["2"], ["1"]]
     assert [m[b]["TOP5CLIENTS"] for b in published] == [["1", "2"], ["1", "2", "3"]]
+
+
+def test_many_batch_folders_are_listed_by_few_tasks(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id AS slot", "id AS orders")
+    rows.write.partitionBy("slot").parquet(str(tmp_path / "batch_id=0"))
+    context = spark.sparkContext
+    context.setJobGroup("listing", "")
+    try:
+        found = jobs.read_changelog(spark, str(tmp_path), "slot long, orders long")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * context.defaultParallelism
+    assert found.count() == 100 and found.where("slot = orders").count() == 100
