@@ -1,10 +1,12 @@
 """Held-out accuracy of the quality classifier on made-up documents."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
-from quarry.llm.quality import fit_quality, name_slot, quality_scores
+from quarry.llm.quality import ContentView, Rows, fit_quality, name_slot, quality_scores
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -47,3 +49,19 @@ def test_every_document_labelled(corpus, spark):
 
 def test_names_count_as_a_whole():
     assert len({name_slot(n) for n in ("en.wikipedia.org", "de.wikipedia.org", "None", None)}) == 4
+
+
+def test_training_takes_little_more_memory_than_its_rows():
+    rng = np.random.default_rng(3)
+    good = np.arange(2000) % 2
+    # Each class has slots of its own, so that all are of use.
+    slots = np.sort(rng.integers(0, 5000, (2000, 1000)) * 2 + good[:, None], axis=1).astype(np.int32)
+    rows = Rows(slots.reshape(-1), np.arange(2001) * 1000, np.zeros((2000, 10)))
+    tracemalloc.start()
+    try:
+        view = ContentView().fit(rows, good.astype(float), steps=3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert ((view.logits(rows) > 0) == good).all()
+    assert peak < 6 * slots.nbytes
