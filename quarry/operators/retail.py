@@ -7,6 +7,7 @@ multiplication produces instead of rounding.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -133,26 +134,36 @@ def zip_months(txns: DataFrame, first: str = "2026-01", second: str = "2026-02")
                           order, order, "product_id", "product_id", "-1", "empty")
 
 
-def bought_together(txns: DataFrame, part: int = 1000) -> DataFrame:
+def bought_together(txns: DataFrame, part: int = 1000, cell_pairs: int = 1_000_000) -> DataFrame:
     """Products that share baskets, and how much more often than chance.
 
     A basket is what one customer bought on one day, each product once; returns and zero quantities put
-    nothing in.  A basket of more than ``part`` products is dealt over several tasks: each of its products
-    lies in one part and meets every product of the basket there, so no task sees all of its pairs.
+    nothing in.  Large baskets have far more pairs than products, so products travel and pairs don't:
+    products are dealt into groups, and one task forms and counts all pairs between two groups.  There are
+    as many groups as keep about ``cell_pairs`` pairs between two of them, and ``part`` products of a basket in one.
     """
-    basket = ["customer_id", "txn_date"]
-    items = txns.where("quantity > 0").select(*basket, "product_id").distinct()
-    sized = materialize(items.join(items.groupBy(*basket).agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("parts")), basket), "baskets")
-    alone = materialize(sized.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")), "products")
-    baskets = sized.select(*basket).distinct().count()
-    first = sized.select(*basket, F.col("product_id").alias("product_a"), F.pmod(F.xxhash64("product_id"), "parts").cast("int").alias("part"))
-    second = sized.select(*basket, F.col("product_id").alias("product_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    pairs = first.join(second, [*basket, "part"]).where("product_a < product_b").groupBy("product_a", "product_b").agg(
-        F.count(F.lit(1)).alias("baskets_both"))
-    for side in ("a", "b"):
-        pairs = pairs.join(alone.select(F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"baskets_{side}")), f"product_{side}")
+    basket, cell = ["customer_id", "txn_date"], ["low", "high"]
+    items = materialize(txns.where("quantity > 0 and customer_id is not null and txn_date is not null")
+                        .select(*basket, "product_id").distinct(), "baskets")
+    n = F.col("n").cast("double")
+    baskets, largest, pairs = items.groupBy(*basket).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.count(F.lit(1)), F.max("n"), F.sum(n * (n - 1) / 2)).first()
+    groups = max(1, math.ceil((largest or 0) / part), math.ceil(math.sqrt(2 * (pairs or 0) / cell_pairs)))
+    group = F.pmod(F.xxhash64("product_id"), F.lit(groups)).cast("int")
+    alone = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    # A product goes only where its basket has others for it to meet.
+    others = items.groupBy(*basket).agg(F.collect_set(group).alias("groups"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    dealt = (items.join(alone, "product_id").join(others, basket)
+             .select(*basket, F.struct("product_id", "n").alias("product"), group.alias("own"), F.explode("groups").alias("other"))
+             .select(*basket, "product", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    sides = dealt.repartition(groups * (groups + 1) // 2, *cell).groupBy(*cell, *basket).agg(
+        *(F.collect_list(F.when(F.col("own") == F.col(side), F.col("product"))).alias(f"{side}_products") for side in cell))
+    met = (sides.select(*cell, F.explode("low_products").alias("x"), "high_products").select(*cell, "x", F.explode("high_products").alias("y"))
+           .where("low < high or x.product_id < y.product_id").select(*cell, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
+    counted = met.groupBy(*cell, *(F.col(f"{side}.{name}").alias(f"{to}_{side}") for name, to in (("product_id", "product"), ("n", "baskets"))
+                                   for side in ("a", "b"))).agg(F.count(F.lit(1)).alias("baskets_both"))
     lift = F.col("baskets_both").cast("double") * baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    return pairs.select("product_a", "product_b", "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
+    return counted.select("product_a", "product_b", "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
 def value_scores(txns: DataFrame, levels: int = 5) -> DataFrame:

@@ -95,6 +95,16 @@ def test_baskets_are_split_without_losing_pairs(spark):
     assert len(got) == 40 * 39 // 2 and got[1, 2] == (2, 3, 2, 1.0) and got[3, 4] == (1, 1, 1, 3.0)
 
 
+def test_pairs_are_counted_where_they_are_formed(spark, capsys):
+    day = dt.date(2026, 1, 1)
+    rows = [(c, day, p, 1) for c in range(5) for p in range(c, 60, c + 1)]
+    txns = spark.createDataFrame(rows, "customer_id long, txn_date date, product_id long, quantity int")
+    found = retail_ops.bought_together(txns)
+    found.explain()
+    assert "hashpartitioning(product_a" not in capsys.readouterr().out
+    assert sorted(found.collect()) == sorted(retail_ops.bought_together(txns, part=9, cell_pairs=50).collect())
+
+
 def test_equal_customers_get_equal_scores(spark):
     rows = [(c, dt.date(2026, 1, c), "9:15 AM", 1, 1, s) for c, s in enumerate(["10.00", "20.00", "20.00", "40.00", "50.00"], 1)]
     txns = spark.createDataFrame(rows, "customer_id long, txn_date date, txn_time string, product_id long, quantity int, amount string")
