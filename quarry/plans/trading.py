@@ -86,20 +86,30 @@ def _slot_counts(fresh: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
+_SLOT_COUNTS_DDL = "slot_start timestamp, side string, orders bigint"
+
+
 def side_counts_per_slot(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                          horizon: str | None = None) -> DataFrame:
     """Buy and sell counts per 5-second slot of first arrival.
 
-    Each slot's counts are written to a folder of their own as a single file; a
-    slot that straddles two batches is the sum of its two partial counts.
-    ``horizon`` bounds the redelivery state (see ``jobs.first_deliveries``).
+    Each slot's counts are written to a folder of their own as a single file, for
+    those who want one slot.  The result is read from a changelog that holds a
+    batch's slots together; a slot that straddles two batches is the sum of its
+    two partial counts.  ``horizon`` bounds the redelivery state (see ``jobs.first_deliveries``).
     """
     work = work_dir or scratch_path(spark, "side-counts")
-    sink = jobs.ChangelogSink(f"{work}/batches", lambda b: _slot_counts(jobs.fresh_orders(b)),
-                              folder_per="slot_start")
-    jobs.run_stream(jobs.first_deliveries(_valid_stream(spark, data_dir), horizon), sink,
-                    f"{work}/checkpoint", output_mode=jobs.first_delivery_mode(horizon))
-    changes = jobs.read_changelog(spark, f"{work}/batches", "slot_start timestamp, side string, orders bigint")
+    counts = jobs.ChangelogSink(f"{work}/counts", lambda b: _slot_counts(jobs.fresh_orders(b)))
+    folders = jobs.ChangelogSink(f"{work}/batches", folder_per="slot_start")
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        counts(batch, batch_id)
+        folders(spark.read.schema(_SLOT_COUNTS_DDL).parquet(f"{work}/counts/batch_id={batch_id}"), batch_id)
+
+    # Progress lies beside the counts, so that it never covers a batch without them.
+    jobs.run_stream(jobs.first_deliveries(_valid_stream(spark, data_dir), horizon), deliver,
+                    f"{work}/counts-checkpoint", output_mode=jobs.first_delivery_mode(horizon))
+    changes = jobs.read_changelog(spark, f"{work}/counts", _SLOT_COUNTS_DDL)
     return changes.groupBy("slot_start", "side").agg(F.sum("orders").cast("bigint").alias("orders"))
 
 

@@ -194,3 +194,22 @@ def test_small_batches_save_the_changes_of_few_state_partitions(spark, tmp_path)
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
     state = tmp_path / "work" / "checkpoint" / "state" / "0"
     assert len([p for p in state.iterdir() if p.name.isdigit()]) == 8 and list(state.glob("*/*.changelog"))
+
+
+def test_slot_counts_are_not_read_from_the_slot_folders(spark, tmp_path):
+    feed, work = str(tmp_path / "order_feed.parquet"), str(tmp_path / "work")
+
+    def arrive(*orders):
+        # made-up order lines for the test: (seconds, order id, side)
+        rows = [(dt.datetime(2026, 3, 2, 14) + dt.timedelta(seconds=s), f"2026-03-02 14:00:00,{i},7,KX,1,2.50,{side}") for s, i, side in orders]
+        spark.createDataFrame(rows, "arrived_at timestamp, line string").coalesce(1).write.mode("append").parquet(feed)
+        return trading.side_counts_per_slot(spark, str(tmp_path), work)
+
+    arrive(*[(5 * i, i, "B") for i in range(50)], (0, 50, "S"), (7, 0, "B"), (8, 51, "X"), (9, 52, ""))
+    # A restart: an order that came before, and one more in a slot that was counted already.
+    slots = arrive((3, 1, "B"), (4, 60, "B"), (600, 61, "S"))
+    got = {((r.slot_start - dt.datetime(2026, 3, 2, 14)).seconds, r.side): r.orders for r in slots.collect()}
+    assert got == {(5 * i, "BUYS"): 1 for i in range(50)} | {(0, "BUYS"): 2, (0, "SELLS"): 1, (600, "SELLS"): 1}
+    folders = list((tmp_path / "work" / "batches").glob("batch_id=*/slot_start=*"))
+    assert len(folders) == 52 and all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
+    assert len(slots.inputFiles()) < 25
