@@ -448,11 +448,13 @@ def live_trading_metrics(spark: SparkSession, data_dir: str, work_dir: str | Non
     if publish is None and metrics_topic:
         publish = kafka_publisher(servers, metrics_topic)
     records = stream_stored_topic(spark, f"{tables.table_path(data_dir, 'order_topic')[:-1]}[t]", max_files_per_trigger)
-    live.follow_topic(records, work, publish=publish)
+    if max_files_per_trigger:
+        # A tick in the first of several batches would close the slots of records that are still to come.
+        live.follow_topic(records, work, publish=publish)
     latest = tables.load(spark, data_dir, "order_topic").agg(F.max("record_time") + F.expr("interval 1 minute")).first()[0]
     if latest is not None:
         live.tick(spark, work, str(latest))
-        live.follow_topic(records, work, publish=publish)
+    live.follow_topic(records, work, publish=publish)
     return jobs.read_changelog(spark, f"{work}/metrics", live.METRICS).select("slot_end", "metric", "items")
 
 

@@ -64,6 +64,16 @@ def test_a_busy_topic_is_dealt_over_shards(spark, tmp_path):
     assert a.where("metric in ('BUYS', 'SELLS')").agg(F.sum(F.col("items")[0].cast("int"))).first()[0] == 600
 
 
+def test_whole_topic_takes_one_batch_of_records_and_one_that_closes_slots(spark, tmp_path):
+    topic = str(tmp_path / "order_topic.parquet")
+    # Repeated orders, and records that come before earlier ones.
+    put(spark, topic, [(i * 7 % 100, i, i % 50, i % 9, f"S{i % 4}", i % 5, "1.50", "BS"[i % 2]) for i in range(80)])
+    put(spark, topic, [(i, 100 + i, 60 + i, i % 9, "S1", 2, "1.50", "B") for i in (99, 3, 50)])
+    whole = trading.live_trading_metrics(spark, str(tmp_path), str(tmp_path / "whole"))
+    assert len(list((tmp_path / "whole" / "checkpoint" / "commits").glob("[0-9]*"))) == 2
+    assert_same_rows(whole, str(tmp_path), trading.LIVE_TRADING_METRICS_SQL)
+
+
 class CountedState:
     """State of one key in memory, for a step under test; counts how often it is used."""
 
