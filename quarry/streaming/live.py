trading_dashboard: hand each order to Python once and pass on sums

Symptom: Python took more CPU time than all of Spark's own work, most of it for turning rows into Python objects.
Evidence: Every order went to the keyed Python step three times, for clients, symbols and sides: 1,326,555 rows for 454,571 lines. That step handed on 382,368 rows, one for each second and share of the symbols, to a single task that dropped most of them as older than an hour.
Fix: An order now goes to its client's share once, and is summed up there for all three metrics chunk by chunk. Only seconds that the last hour may still hold are handed on. State of earlier runs stays valid.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1013 -> 768 s, shuffle 0.39 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 131 -> 50 s, peak JVM execution memory of a task 349 -> 168 MB; at 6 GB of input CPU 3364 -> 2336 s, shuffle 2.15 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 187 -> 151 s, peak JVM execution memory of a task 1007 -> 839 MB; with hot keys, at 1 GB of input CPU 1075 -> 722 s, shuffle 0.39 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 103 -> 44 s, peak JVM execution memory of a task 349 -> 168 MB.

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 import sys
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Iterator
 from decimal import Decimal
 from itertools import groupby
@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -264,6 +264,34 @@ def slot_metrics(valid: DataFrame, shards: int = 8, k: int = 5, window_seconds:
     return leaders.groupBy("board").transformWithStateInPandas(Board(k, window_seconds), METRICS, "append", "eventTime", eventTimeColumnName="slot_end")
 
 
+class BatchSums(Clients):
+    """A batch's orders of a share of the clients: the leading clients, the shares traded per second, and the sides.
+
+    Each row that comes to Python costs far more than summing it up, so every order comes once for all metrics.
+    """
+
+    def __init__(self, k: int, window_seconds: int):
+        super().__init__(k)
+        self.window = pd.Timedelta(seconds=window_seconds)
+
+    def recent(self, rows: pd.DataFrame) -> pd.DataFrame:
+        """Rows that the window may still hold; those of all shares end at this share's latest order or later."""
+        return rows[rows["order_time"] > rows["order_time"].max() - self.window]
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        totals, volumes, sides = [], [], Counter()
+        for new in rows:
+            new["order_time"] = utc(new["order_time"])
+            totals.append(new.groupby(["slot_end", "item"], as_index=False).agg(total=("total", "sum"), orders=("buy", "size")))
+            volumes.append(self.recent(new).groupby(["order_time", "symbol"], as_index=False).agg(volume=("amount", "sum"), orders=("buy", "size")))
+            sides.update(new["buy"].tolist())
+        yield from super().handleInputRows(key, iter(totals), timerValues)
+        volume = self.recent(pd.concat(volumes)).groupby(["order_time", "symbol"], as_index=False).sum().rename(columns={"order_time": "slot_end"})
+        out = [(end, "symbols", json.dumps([(s, str(v), n) for s, v, n in part])) for end, part in by_slot(volume, "symbol", "volume", "orders")]
+        out.append((out[-1][0], "sides", json.dumps([(str(buy), "0", n) for buy, n in sides.items()])))
+        yield pd.DataFrame(out, columns=["slot_end", "board", "items"]).assign(shard=key[1])[["slot_end", "board", "shard", "items"]]
+
+
 class LatestBoard(Board):
     """One row per metric and batch; the hour of the symbols ends at the latest order time so far."""
 
@@ -280,7 +308,8 @@ class LatestBoard(Board):
             parts = {part[0]: items[0] for part, items in self.parts.iterator()}
             before = dict(parts)
             for second, items in zip(new["slot_end"].astype(str), new["items"]):
-                parts[second] = json.dumps(json.loads(parts.get(second, "[]")) + json.loads(items))
+                volumes = self.add({}, [parts.get(second, "[]"), items])
+                parts[second] = json.dumps([(symbol, str(volume), n) for symbol, (volume, n) in volumes.items()])
             start = str(pd.Timestamp(max(parts)) - self.window)
             for part in [part for part in parts if part <= start]:
                 del parts[part]
@@ -299,15 +328,11 @@ def batch_metrics(orders: DataFrame, shards: int = 8, k: int = 5, window_seconds
 
     ``orders`` is a stream in which every order comes once.  The number of shards must not change between runs.
     """
-    def sums(board: str, shard: Column, item: str, total: Column, at: Column) -> Column:
-        return F.struct(at.alias("slot_end"), F.lit(board).alias("board"), F.pmod(shard, F.lit(shards)).cast("int").alias("shard"),
-                        F.col(item).cast("string").alias("item"), total.cast("decimal(38,2)").alias("total"), F.lit(1).cast("long").alias("orders"))
-
-    now = F.current_timestamp()
-    parts = orders.withColumn("side", F.initcap(F.col("buy").cast("string"))).select(F.inline(F.array(
-        sums("clients", F.col("client_id"), "client_id", traded_value(), now), sums("symbols", F.xxhash64("symbol"), "symbol", F.col("amount"), F.col("order_time")),
-        sums("sides", F.col("order_id"), "side", F.lit(0), now))))
-    leaders = parts.groupBy("board", "shard").transformWithStateInPandas(Clients(k), LEADERS, "append", "none")
+    parts = orders.select(
+        F.lit("clients").alias("board"), F.pmod("client_id", F.lit(shards)).cast("int").alias("shard"), F.current_timestamp().alias("slot_end"),
+        F.col("client_id").cast("string").alias("item"), traded_value().cast("decimal(38,2)").alias("total"), "order_time", "symbol",
+        F.col("amount").cast("long").alias("amount"), "buy")
+    leaders = parts.groupBy("board", "shard").transformWithStateInPandas(BatchSums(k, window_seconds), LEADERS, "append", "none")
     return leaders.groupBy("board").transformWithStateInPandas(LatestBoard(k, window_seconds), METRICS, "append", "none")
 
 
